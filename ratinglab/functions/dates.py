@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
+# Patterns end in \z: Java's $ would also accept a trailing line terminator.
 # 'Www Mmm dd HH:MM:SS +hhmm yyyy', e.g. 'Tue Jul 25 10:02:50 -0700 2017'.
-LONG_DATE = r"^[A-Za-z]{3} ([A-Za-z]{3}) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} ([0-9]{4})$"
+LONG_DATE = r"^[A-Za-z]{3} ([A-Za-z]{3}) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} ([0-9]{4})\z"
 # 'yyyy-mm-dd', e.g. '2015-03-02'.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-[0-9]{2}$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-[0-9]{2}\z"
 
 
 def added_month(c) -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from .text import strip_edges
 
+# Patterns end in \z, not $: Java's $ also matches before a final line terminator.
 # Optional sign, digits, then optionally a dot and any digits; group 1 is the whole part.
-INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c):

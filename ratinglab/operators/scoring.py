@@ -24,7 +24,7 @@ def min_max_normalize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
         degenerate = lo.isNull() | (hi == lo)
         normalised[name] = F.when(degenerate, F.lit(0.0)).otherwise(
-            (F.col(c) - lo).cast("double") / (hi - lo).cast("double")
+            (F.col(c).cast("double") - lo.cast("double")) / (hi.cast("double") - lo.cast("double"))
         )
     return with_bounds.withColumns(normalised).drop(
         *[f"_min_{c}" for c in columns], *[f"_max_{c}" for c in columns]
