@@ -304,3 +304,41 @@ UNION ALL SELECT 'raw_reviews', count(*) FROM reviews_raw
 UNION ALL SELECT 'clean_reviews', count(*) FROM clean_reviews
 UNION ALL SELECT 'analytic_reviews', count(*) FROM analytic_reviews
 UNION ALL SELECT 'enriched_reviews', count(*) FROM enriched"""
+
+
+def _draw(salt: str) -> str:
+    """The partition-independent draw of a rating row for ``salt`` and seed 42."""
+    return (
+        f"(CAST(('0x' || substr(md5('{salt}:42:' || user_id || ':' || book_id), 1, 8)) AS BIGINT)"
+        " / CAST(4294967296 AS DOUBLE))"
+    )
+
+
+TRAINING_CTES = BASE + """,
+prepared AS (
+  SELECT user_id, book_id, CAST(rating AS FLOAT) AS rating FROM clean_reviews
+  WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND rating BETWEEN 1 AND 5
+),
+user_dictionary AS (
+  SELECT user_id, CAST(row_number() OVER (ORDER BY n DESC, user_id) - 1 AS INTEGER) AS user_index
+  FROM (SELECT user_id, count(*) AS n FROM prepared GROUP BY user_id)
+),
+book_dictionary AS (
+  SELECT book_id, CAST(row_number() OVER (ORDER BY n DESC, book_id) - 1 AS INTEGER) AS book_index
+  FROM (SELECT book_id, count(*) AS n FROM prepared GROUP BY book_id)
+),
+indexed AS (
+  SELECT p.user_id, p.book_id, u.user_index, b.book_index, p.rating
+  FROM prepared p JOIN user_dictionary u ON p.user_id = u.user_id JOIN book_dictionary b ON p.book_id = b.book_id
+)"""
+
+PREPARE_RATINGS_SQL = TRAINING_CTES + "\nSELECT * FROM prepared"
+SAMPLE_RATINGS_SQL = TRAINING_CTES + f"\nSELECT * FROM prepared WHERE {_draw('sample')} < 0.1"
+INDEX_IDS_SQL = TRAINING_CTES + "\nSELECT * FROM indexed"
+SPLIT_RATINGS_SQL = TRAINING_CTES + f"""
+SELECT *, CASE WHEN {_draw('split')} < 0.8 THEN 'train' ELSE 'test' END AS split FROM indexed"""
+ITEM_INDEX_MAP_SQL = TRAINING_CTES + """
+SELECT d.book_id, d.book_index, b.title, b.average_rating, b.ratings_count, b.publication_year
+FROM book_dictionary d LEFT JOIN analytic_books b ON d.book_id = b.book_id"""
+RECOMMENDATION_USERS_SQL = TRAINING_CTES + """
+SELECT user_index, user_id FROM user_dictionary WHERE user_index < 100"""

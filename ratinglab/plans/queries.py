@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, enrich, reports
+from ..operators import cleaning, enrich, recommend, reports, training
 from ..sources import tables
+from ..sources.models import ModelBundle, load_model, save_model
 from ..sources.storage import output_dir
 from . import stages
+from . import training as training_plans
 from .analytic import analytic_tables
 
 
@@ -175,3 +177,141 @@ def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.reviews_raw(spark, tables_dir),
         output_dir(spark, tables_dir, "analytics"),
     )
+
+
+# Training --------------------------------------------------------------------------------
+
+def _prepared(spark, tables_dir):
+    return training.prepare_ratings(analytic_tables(spark, tables_dir).clean_reviews)
+
+
+def _split_all(spark, tables_dir):
+    """Indexed and split ratings over all prepared ratings (no sample)."""
+    indexed, users, books = training.index_ids(_prepared(spark, tables_dir))
+    return training.split_ratings(indexed), users, books
+
+
+def _fit_all(spark, tables_dir):
+    split, _, _ = _split_all(spark, tables_dir)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    return training.train_als(train), train, test
+
+
+def prepare_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prepared(spark, tables_dir)
+
+
+def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.sample_ratings(_prepared(spark, tables_dir), 0.10)
+
+
+def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.index_ids(_prepared(spark, tables_dir))[0]
+
+
+def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _split_all(spark, tables_dir)[0]
+
+
+def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit ALS on the training split of all prepared ratings, save it, return both factor tables."""
+    model, _, _ = _fit_all(spark, tables_dir)
+    model.write().overwrite().save(output_dir(spark, tables_dir, "train_als", "model"))
+    return training.factor_table(model)
+
+
+def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, _, test = _fit_all(spark, tables_dir)
+    return training.predict_ratings(model, test).select("user_index", "book_index", "rating", "prediction")
+
+
+def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, train, test = _fit_all(spark, tables_dir)
+    return training.evaluate_rmse(training.predict_ratings(model, test), train)
+
+
+def item_index_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = analytic_tables(spark, tables_dir)
+    books_dict = training.frequency_dictionary(
+        training.prepare_ratings(t.clean_reviews), "book_id", "book_index"
+    )
+    return training.item_index_map(books_dict, t.books)
+
+
+def recommendation_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users = training.frequency_dictionary(_prepared(spark, tables_dir), "user_id", "user_index")
+    return training.recommendation_users(users, 100)
+
+
+def _training_dir(spark, tables_dir):
+    return output_dir(spark, tables_dir, "recommender")
+
+
+def _run_training(spark, tables_dir):
+    t = analytic_tables(spark, tables_dir)
+    return training_plans.train_recommender(spark, t.clean_reviews, t.books, _training_dir(spark, tables_dir))
+
+
+def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on a hashed 10% sample, save model and serving exports, return the metrics row."""
+    return _run_training(spark, tables_dir)
+
+
+def _bundle(spark, tables_dir):
+    return training_plans.trained_bundle(
+        spark, _training_dir(spark, tables_dir), lambda: _run_training(spark, tables_dir)
+    )
+
+
+def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 books for the first 100 indexed users, from the saved model."""
+    bundle = _bundle(spark, tables_dir)
+    return training_plans.batch_recommendations(
+        spark, bundle, analytic_tables(spark, tables_dir).books,
+        output_dir(spark, tables_dir, "recommender", "batch_recommendations"),
+    )
+
+
+def recommendations_for_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch recommendations of the most active sampled reader (user index 0)."""
+    recs = batch_recommendations(spark, tables_dir)
+    first_user = _bundle(spark, tables_dir).user_dictionary.where(F.col("user_index") == 0)
+    return recommend.recommendations_for_users(recs, first_user)
+
+
+def all_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 books for every trained reader, from the saved model."""
+    return training_plans.all_user_recommendations(
+        spark, _bundle(spark, tables_dir),
+        output_dir(spark, tables_dir, "recommender", "all_user_recommendations"),
+    )
+
+
+def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a freshly trained model and its dictionaries, reload them, and predict with both."""
+    t = analytic_tables(spark, tables_dir)
+    sample = training.sample_ratings(training.prepare_ratings(t.clean_reviews), 0.10)
+    indexed, users, books_dict = training.index_ids(sample)
+    split = training.split_ratings(indexed)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    model = training.train_als(train)
+    path = output_dir(spark, tables_dir, "save_and_reload", "model")
+    save_model(ModelBundle(model, users, books_dict), path)
+    reloaded = load_model(spark, path)
+    before = training.predict_ratings(model, test, "prediction_before")
+    reindexed = (
+        before.select("user_id", "book_id", "rating", "prediction_before",
+                      F.col("user_index").alias("_user_before"), F.col("book_index").alias("_book_before"))
+        .join(reloaded.user_dictionary, "user_id")
+        .join(reloaded.book_dictionary, "book_id")
+    )
+    after = training.predict_ratings(reloaded.model, reindexed, "prediction_after")
+    return after.select(
+        F.col("_user_before").alias("user_index"),
+        F.col("_book_before").alias("book_index"),
+        "rating",
+        "prediction_before",
+        "prediction_after",
+    )
