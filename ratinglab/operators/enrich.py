@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from .joins import DEFAULT_HOT_FRACTION, skew_join
+from .joins import skew_join
 
 ENRICHED_COLUMNS = (
     "user_id", "book_id", "rating", "review_text", "date_added", "book_title", "book_authors",
@@ -28,14 +28,14 @@ def book_metadata(books: DataFrame) -> DataFrame:
     )
 
 
-def enrich_reviews(reviews: DataFrame, books: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+def enrich_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Every analytic review whose book is in the analytic catalogue, with that book's metadata.
 
-    Reviews of books missing from the catalogue drop out. The join splits off blockbuster
-    books (see :func:`~ratinglab.operators.joins.skew_join`), so no task receives all the
+    Reviews of books missing from the catalogue drop out. Blockbuster books are salted
+    (see :func:`~ratinglab.operators.joins.skew_join`), so no task receives all the
     reviews of one book.
     """
-    joined = skew_join(reviews, book_metadata(books), "book_id", "inner", hot_fraction)
+    joined = skew_join(reviews, book_metadata(books), "book_id", "inner")
     return joined.select(*ENRICHED_COLUMNS)
 
 

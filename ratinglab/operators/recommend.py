@@ -43,12 +43,12 @@ def describe_recommendations(
 ) -> DataFrame:
     """Map indexes back to ids and attach catalogue metadata.
 
-    A book without an analytic catalogue row is dropped, so a list can be shorter. Popular
-    books appear in many users' lists, so the joins on book split off hot keys.
+    A book without an analytic catalogue row is dropped, so a list can be shorter. Meant
+    for a batch of users; for every user, store the lists first and use :func:`with_ids`.
     """
-    with_ids = skew_join(flat, book_dictionary, "book_index", "inner")
+    with_ids = flat.join(book_dictionary, "book_index", "inner")
     meta = books.select("book_id", "title", "average_rating", "ratings_count", "publication_year")
-    described = skew_join(with_ids, meta, "book_id", "inner")
+    described = with_ids.join(meta, "book_id", "inner")
     with_user = described.join(user_dictionary, "user_index", "inner")
     return with_user.select(
         "user_id", "user_index", "book_index", "book_id", "predicted_rating", "title",
@@ -57,7 +57,11 @@ def describe_recommendations(
 
 
 def with_ids(flat: DataFrame, user_dictionary: DataFrame, book_dictionary: DataFrame) -> DataFrame:
-    """``(user_id, user_index, rank, book_index, book_id, predicted_rating)`` with no metadata join."""
+    """``(user_id, user_index, rank, book_index, book_id, predicted_rating)`` with no metadata join.
+
+    A popular book sits in a large share of all lists, so the book join is salted. ``flat``
+    is read twice (count and join), so pass stored lists rather than a model's output.
+    """
     joined = skew_join(flat, book_dictionary, "book_index", "inner").join(
         user_dictionary, "user_index", "inner"
     )

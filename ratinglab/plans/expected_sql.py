@@ -342,3 +342,69 @@ SELECT d.book_id, d.book_index, b.title, b.average_rating, b.ratings_count, b.pu
 FROM book_dictionary d LEFT JOIN analytic_books b ON d.book_id = b.book_id"""
 RECOMMENDATION_USERS_SQL = TRAINING_CTES + """
 SELECT user_index, user_id FROM user_dictionary WHERE user_index < 100"""
+
+
+COLD_START_CTES = """
+WITH
+parsed AS (SELECT book_index, TRY_CAST(features AS FLOAT[]) AS features FROM served_factors),
+usable AS (
+  SELECT * FROM parsed WHERE features IS NOT NULL AND len(features) = 20 AND list_count(features) = 20
+),
+title_dictionary AS (
+  SELECT title, arg_min(book_id, book_index) AS book_id, min(book_index) AS book_index
+  FROM served_book_map WHERE title IS NOT NULL GROUP BY title
+),
+resolved AS (
+  SELECT p.profile_id, p.title, p.rating, t.book_id, t.book_index
+  FROM new_user_picks p JOIN title_dictionary t ON p.title = t.title
+  WHERE p.rating IS NOT NULL
+),
+with_factors AS (
+  SELECT r.profile_id, r.rating, f.features FROM resolved r JOIN usable f ON r.book_index = f.book_index
+),
+components AS (
+  SELECT profile_id, k, sum(rating * CAST(features[k] AS DOUBLE)) AS s
+  FROM with_factors, range(1, 21) t(k) GROUP BY profile_id, k
+),
+weights AS (SELECT profile_id, sum(rating) AS w FROM with_factors GROUP BY profile_id),
+vectors AS (
+  SELECT c.profile_id, list(c.s / greatest(w.w, 1.0) ORDER BY c.k) AS features
+  FROM components c JOIN weights w ON c.profile_id = w.profile_id GROUP BY c.profile_id
+),
+scored AS (
+  SELECT v.profile_id, f.book_index,
+         list_dot_product(v.features, CAST(f.features AS DOUBLE[])) AS score
+  FROM vectors v, usable f
+),
+map_per_index AS (
+  SELECT book_index, book_id, title, average_rating, ratings_count, publication_year FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_index ORDER BY title ASC NULLS LAST,
+      book_id ASC NULLS FIRST, average_rating ASC NULLS FIRST, ratings_count ASC NULLS FIRST,
+      publication_year ASC NULLS FIRST) AS rn
+    FROM served_book_map) WHERE rn = 1
+),
+kept AS (
+  SELECT s.profile_id, m.book_id, m.title, s.score, m.average_rating, m.ratings_count,
+         m.publication_year, s.book_index
+  FROM scored s JOIN map_per_index m ON s.book_index = m.book_index
+  WHERE NOT EXISTS (SELECT 1 FROM resolved r WHERE r.profile_id = s.profile_id AND r.book_id = m.book_id)
+),
+excluded AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY profile_id, book_id ORDER BY score DESC, book_index) AS rn
+    FROM kept) WHERE rn = 1
+)"""
+
+LOAD_SERVING_TABLES_SQL = COLD_START_CTES + "\nSELECT book_index, features FROM parsed"
+RESOLVE_TITLES_SQL = COLD_START_CTES + "\nSELECT * FROM resolved"
+PROFILE_VECTORS_SQL = COLD_START_CTES + "\nSELECT * FROM vectors"
+SCORE_ITEMS_SQL = COLD_START_CTES + "\nSELECT * FROM scored"
+EXCLUDE_RATED_SQL = COLD_START_CTES + """
+SELECT profile_id, book_id, title, score, average_rating, ratings_count, publication_year FROM excluded"""
+NEW_USER_RECOMMENDATIONS_SQL = COLD_START_CTES + """
+SELECT profile_id, CAST(rank AS INTEGER) AS rank, book_id, title, score, average_rating, ratings_count,
+       publication_year
+FROM (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, book_id) AS rank FROM excluded)
+WHERE rank <= 10"""
+PICKABLE_TITLES_SQL = """
+SELECT DISTINCT title FROM served_book_map WHERE title IS NOT NULL ORDER BY title"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, enrich, recommend, reports, training
-from ..sources import tables
+from ..operators import cleaning, cold_start, enrich, recommend, reports, training
+from ..sources import serving, tables
 from ..sources.models import ModelBundle, load_model, save_model
 from ..sources.storage import output_dir
 from . import stages
@@ -315,3 +315,56 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prediction_before",
         "prediction_after",
     )
+
+
+# New readers -----------------------------------------------------------------------------
+
+def _served(spark, tables_dir):
+    book_map = tables.read_table(spark, tables_dir, "served_book_map")
+    factors = serving.parse_factors(tables.read_table(spark, tables_dir, "served_factors"))
+    return book_map, factors
+
+
+def load_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served item factors with each vector's list text parsed into 32-bit floats."""
+    return _served(spark, tables_dir)[1]
+
+
+def resolve_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    book_map, _ = _served(spark, tables_dir)
+    return cold_start.resolve_titles(tables.read_table(spark, tables_dir, "new_user_picks"), book_map)
+
+
+def _vectors(spark, tables_dir):
+    book_map, factors = _served(spark, tables_dir)
+    picks = tables.read_table(spark, tables_dir, "new_user_picks")
+    resolved = cold_start.resolve_titles(picks, book_map, factors)
+    return cold_start.profile_vectors(resolved), resolved, book_map, factors
+
+
+def profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _vectors(spark, tables_dir)[0]
+
+
+def score_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vectors, _, _, factors = _vectors(spark, tables_dir)
+    return cold_start.score_items(vectors, factors)
+
+
+def exclude_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vectors, resolved, book_map, factors = _vectors(spark, tables_dir)
+    scored = cold_start.score_items(vectors, factors)
+    return cold_start.exclude_rated(scored, resolved, book_map)
+
+
+def new_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 books for every new-reader profile, written as a table and returned as stored."""
+    book_map, factors = _served(spark, tables_dir)
+    picks = tables.read_table(spark, tables_dir, "new_user_picks")
+    path = output_dir(spark, tables_dir, "new_user_recommendations")
+    cold_start.recommend_new_users(picks, book_map, factors, 10).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def pickable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cold_start.pickable_titles(tables.read_table(spark, tables_dir, "served_book_map"))

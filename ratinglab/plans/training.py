@@ -110,8 +110,14 @@ def batch_recommendations(
 
 
 def all_user_recommendations(spark: SparkSession, bundle: ModelBundle, out_path: str, n: int = 10) -> DataFrame:
-    """Top ``n`` books for every trained user, with ids and no metadata join; written, then returned."""
-    flat = recommend.recommend_for_all_users(bundle.model, n)
+    """Top ``n`` books for every trained user, with ids and no metadata join; written, then returned.
+
+    The model's lists are stored first, so the id join reads stored rows instead of
+    scoring the catalogue twice.
+    """
+    staged = out_path.rstrip("/") + "_lists"
+    recommend.recommend_for_all_users(bundle.model, n).write.mode("overwrite").parquet(staged)
+    flat = spark.read.parquet(staged)
     recommend.with_ids(flat, bundle.user_dictionary, bundle.book_dictionary).write.mode(
         "overwrite"
     ).parquet(out_path)
