@@ -135,6 +135,19 @@ def dedup_reviews(clean: DataFrame) -> DataFrame:
     return kept.groupBy(*REVIEW_KEY).agg(F.max("rating").alias("rating")).select(*REVIEW_COLUMNS)
 
 
+def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """``(stage, row_count)`` for each named DataFrame, in the given order; repeated rows count.
+
+    Each count is a one-row aggregate; shared upstream work is planned once per stage and
+    reused where Spark finds identical exchanges.
+    """
+    rows = None
+    for name, df in stages.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def audit_control_chars(df: DataFrame, col: str = "publication_year") -> DataFrame:
     """Distinct values of ``col`` holding a code point U+0000 to U+001F, with their row counts.
 

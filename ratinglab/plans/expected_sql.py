@@ -296,14 +296,6 @@ SELECT CAST(p AS DOUBLE) AS percentile, review_length
 FROM ps, total, ranked WHERE total.n > 0 AND ranked.r = CAST(ceil(p * total.n) AS BIGINT)
 ORDER BY percentile"""
 
-STAGE_COUNTS_CORE = BASE + """
-SELECT 'raw_books' AS stage, count(*) AS row_count FROM books_raw
-UNION ALL SELECT 'clean_books', count(*) FROM clean_books
-UNION ALL SELECT 'analytic_books', count(*) FROM analytic_books
-UNION ALL SELECT 'raw_reviews', count(*) FROM reviews_raw
-UNION ALL SELECT 'clean_reviews', count(*) FROM clean_reviews
-UNION ALL SELECT 'analytic_reviews', count(*) FROM analytic_reviews
-UNION ALL SELECT 'enriched_reviews', count(*) FROM enriched"""
 
 
 def _draw(salt: str) -> str:
@@ -408,3 +400,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY score DESC,
 WHERE rank <= 10"""
 PICKABLE_TITLES_SQL = """
 SELECT DISTINCT title FROM served_book_map WHERE title IS NOT NULL ORDER BY title"""
+
+STAGE_COUNTS_SQL = TRAINING_CTES + f"""
+SELECT 'raw_books' AS stage, count(*) AS row_count FROM books_raw
+UNION ALL SELECT 'clean_books', count(*) FROM clean_books
+UNION ALL SELECT 'analytic_books', count(*) FROM analytic_books
+UNION ALL SELECT 'raw_reviews', count(*) FROM reviews_raw
+UNION ALL SELECT 'clean_reviews', count(*) FROM clean_reviews
+UNION ALL SELECT 'analytic_reviews', count(*) FROM analytic_reviews
+UNION ALL SELECT 'enriched_reviews', count(*) FROM enriched
+UNION ALL SELECT 'prepared_ratings', count(*) FROM prepared
+UNION ALL SELECT 'sampled_ratings', count(*) FROM prepared WHERE {_draw('sample')} < 0.1"""
+
+CSV_ROUND_TRIP_REVIEWS_SQL = CLEAN_REVIEWS_SQL
+STREAMING_CLEAN_REVIEWS_SQL = DEDUP_REVIEWS_SQL
+STREAMING_BOOK_REVIEW_COUNTS_SQL = BOOK_REVIEW_STATS_SQL.replace(
+    "SELECT * FROM stats", "SELECT book_id, review_count, avg_user_rating FROM stats"
+)
+STREAMING_MONTHLY_REVIEWS_SQL = REVIEWS_BY_MONTH_SQL
+UPSERT_CLEAN_BOOKS_SQL = DEDUP_BOOKS_SQL
+READ_RESULT_FOLDER_SQL = REVIEW_COUNT_VS_RATING_SQL
+READ_BOOKS_JSON_SQL = "SELECT * FROM books_raw"

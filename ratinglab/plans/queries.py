@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, cold_start, enrich, recommend, reports, training
-from ..sources import serving, tables
+from ..schemas import CLEAN_REVIEWS
+from ..sources import files, serving, tables
 from ..sources.models import ModelBundle, load_model, save_model
 from ..sources.storage import output_dir
 from . import stages
@@ -368,3 +369,31 @@ def new_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pickable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cold_start.pickable_titles(tables.read_table(spark, tables_dir, "served_book_map"))
+
+
+# Stage counts and exports ------------------------------------------------------------------
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts from the raw tables through cleaning, deduplication, enrichment and sampling."""
+    t = analytic_tables(spark, tables_dir)
+    prepared = training.prepare_ratings(t.clean_reviews)
+    return cleaning.stage_counts(
+        {
+            "raw_books": t.books_raw,
+            "clean_books": t.clean_books,
+            "analytic_books": t.books,
+            "raw_reviews": t.reviews_raw,
+            "clean_reviews": t.clean_reviews,
+            "analytic_reviews": t.reviews,
+            "enriched_reviews": t.enriched,
+            "prepared_ratings": prepared,
+            "sampled_ratings": training.sample_ratings(prepared, 0.10),
+        }
+    )
+
+
+def csv_round_trip_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean reviews as a headed CSV folder (replacing it) and read it back with its schema."""
+    path = output_dir(spark, tables_dir, "exports", "clean_reviews_csv")
+    files.write_csv(analytic_tables(spark, tables_dir).clean_reviews, path)
+    return files.read_csv(spark, path, CLEAN_REVIEWS)

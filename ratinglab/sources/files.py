@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 from .storage import list_names, path_exists
 
 # Options that make a CSV folder round-trip text exactly: quotes are escaped by doubling,
-# NULL is written as \N so it stays distinct from '', and no white space is trimmed.
+# NULL is written as \N and '' as "" so the two stay distinct, and no white space is
+# trimmed. Text consisting of exactly \N reads back as NULL, as with any NULL marker.
 LOSSLESS_CSV = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

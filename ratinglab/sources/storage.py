@@ -127,9 +127,48 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, note: str = "") -> int:
         """Write ``df`` as the next version and commit it; returns the new version number."""
+        return self._commit(lambda base: df.write.mode("overwrite").parquet(base), note)
+
+    def commit_tables(self, tables: dict[str, DataFrame], note: str = "") -> int:
+        """Write several named tables as one new version, committed together by one marker."""
+
+        def write(base):
+            for name, df in tables.items():
+                df.write.mode("overwrite").parquet(join(base, name))
+
+        return self._commit(write, note)
+
+    def read_part(self, name: str, schema=None) -> DataFrame | None:
+        """One named table of the current version written by :meth:`commit_tables`."""
+        version = self.current_version()
+        if version is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(join(self.version_path(version), name))
+
+    def note(self) -> str | None:
+        """The note stored with the current version's commit marker."""
+        version = self.current_version()
+        if version is None:
+            return None
+        fs, hpath, _ = _hadoop_fs(self.spark, join(self.path, "_committed", str(version)))
+        stream = fs.open(hpath)
+        try:
+            data = bytearray()
+            buf = bytearray(4096)
+            while True:
+                n = stream.read(buf)
+                if n is None or n <= 0:
+                    break
+                data.extend(buf[:n])
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
+
+    def _commit(self, write, note: str) -> int:
         current = self.current_version()
         version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        write(self.version_path(version))
         if not create_marker(self.spark, join(self.path, "_committed", str(version)), note):
             raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
         return version
