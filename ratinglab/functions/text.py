@@ -16,9 +16,16 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same 33 code points as one string, for Spark's character-set trim.
+EDGE_CHAR_SET = "".join(chr(code) for code in range(0x21))
+
+
 def strip_edges(c) -> Column:
-    """Remove code points U+0000 to U+0020 from both ends of the text; inner text is kept."""
-    return F.regexp_replace(_col(c), rf"^{EDGE_CHARS}+|{EDGE_CHARS}+\z", "")
+    """Remove code points U+0000 to U+0020 from both ends of the text; inner text is kept.
+
+    A character-set trim, not a regular expression: it touches only the edge characters.
+    """
+    return F.btrim(_col(c), F.lit(EDGE_CHAR_SET))
 
 
 def strip_edges_or_null(c) -> Column:

@@ -28,14 +28,16 @@ def book_metadata(books: DataFrame) -> DataFrame:
     )
 
 
-def enrich_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
+def enrich_reviews(reviews: DataFrame, books: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every analytic review whose book is in the analytic catalogue, with that book's metadata.
 
     Reviews of books missing from the catalogue drop out. Blockbuster books are salted
     (see :func:`~ratinglab.operators.joins.skew_join`), so no task receives all the
-    reviews of one book.
+    reviews of one book. ``hot`` may give the hot book ids (see
+    :func:`~ratinglab.operators.joins.hot_keys`) counted on a cheaper source, such as the
+    raw reviews' id column, so the deduplicated reviews are not aggregated a second time.
     """
-    joined = skew_join(reviews, book_metadata(books), "book_id", "inner")
+    joined = skew_join(reviews, book_metadata(books), "book_id", "inner", hot=hot)
     return joined.select(*ENRICHED_COLUMNS)
 
 

@@ -74,21 +74,27 @@ def review_length_categories(enriched: DataFrame) -> DataFrame:
 def review_length_histogram(enriched: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width histogram of review length with every bin present, empty ones included.
 
-    Bounds come from a one-row aggregate; bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)`` and
-    the last bin also holds the maximum. A constant input is widened by 0.5 each way. The
-    per-bin counts are aggregated map-side, so the shuffle carries at most ``bins`` rows
-    per task. Empty input gives no rows.
+    Bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)`` with ``w = (hi - lo) / bins``; the last bin
+    also holds the maximum, and a constant input is widened by 0.5 each way. The reviews
+    are read once: rows are counted per distinct length (combined map-side), and bounds and
+    bins are computed from that small table, whose size is bounded by the longest review.
+    Empty input gives no rows.
     """
-    lengths = with_review_length(enriched).select(F.col("review_length").cast("double").alias("x"))
-    raw = lengths.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
+    per_length = (
+        with_review_length(enriched)
+        .groupBy(F.col("review_length").cast("double").alias("x"))
+        .agg(_count().alias("_n"))
+    )
+    raw = per_length.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     bounds = raw.where(F.col("mn").isNotNull()).select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    binned = lengths.crossJoin(F.broadcast(bounds)).select(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1)).alias("bin")
+    binned = per_length.crossJoin(F.broadcast(bounds)).select(
+        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1)).alias("bin"),
+        "_n",
     )
-    counts = binned.groupBy("bin").agg(_count().alias("review_count"))
+    counts = binned.groupBy("bin").agg(F.sum("_n").alias("review_count"))
     all_bins = bounds.select("lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (
         all_bins.join(F.broadcast(counts), "bin", "left")
@@ -96,7 +102,7 @@ def review_length_histogram(enriched: DataFrame, bins: int = 30) -> DataFrame:
             "bin",
             (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
             (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"),
-            F.coalesce(F.col("review_count"), F.lit(0).cast("long")).alias("review_count"),
+            F.coalesce(F.col("review_count"), F.lit(0)).cast("long").alias("review_count"),
         )
         .orderBy("bin")
     )
@@ -274,9 +280,12 @@ def yearly_review_length(enriched: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_
     )
 
 
-def orphan_reviews(reviews: DataFrame, books: DataFrame) -> DataFrame:
-    """Reviewed book ids absent from the analytic catalogue, with their reviews and readers."""
-    orphans = skew_join(reviews, books.select("book_id"), "book_id", "left_anti")
+def orphan_reviews(reviews: DataFrame, books: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Reviewed book ids absent from the analytic catalogue, with their reviews and readers.
+
+    ``hot`` may give hot book ids counted on a cheaper source (see ``enrich_reviews``).
+    """
+    orphans = skew_join(reviews, books.select("book_id"), "book_id", "left_anti", hot=hot)
     return orphans.groupBy("book_id").agg(
         _count().alias("review_count"), F.countDistinct("user_id").alias("reader_count")
     )

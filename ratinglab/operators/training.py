@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
 from ..sources.storage import ensure_checkpoint_dir
-from .joins import skew_join
+from .joins import hot_keys, skew_join
 
 SEED = 42
 SAMPLE_SALT = "sample"
@@ -72,9 +72,12 @@ def frequency_dictionary(df: DataFrame, col: str, index_col: str) -> DataFrame:
     )
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, col: str) -> DataFrame:
-    """Attach a dictionary's index to every row; rows whose id is unseen or NULL are skipped."""
-    return skew_join(df, dictionary, col, "inner")
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, col: str, hot: DataFrame | None = None) -> DataFrame:
+    """Attach a dictionary's index to every row; rows whose id is unseen or NULL are skipped.
+
+    Frequent ids are salted in the join; ``hot`` may give them, counted on a cheaper source.
+    """
+    return skew_join(df, dictionary, col, "inner", hot=hot)
 
 
 def index_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -85,7 +88,8 @@ def index_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     users = frequency_dictionary(ratings, "user_id", "user_index")
     books = frequency_dictionary(ratings, "book_id", "book_index")
-    indexed = apply_dictionary(apply_dictionary(ratings, users, "user_id"), books, "book_id")
+    with_users = apply_dictionary(ratings, users, "user_id", hot_keys(ratings, ["user_id"]))
+    indexed = apply_dictionary(with_users, books, "book_id", hot_keys(ratings, ["book_id"]))
     return indexed.select("user_id", "book_id", "user_index", "book_index", "rating"), users, books
 
 

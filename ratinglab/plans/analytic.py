@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, enrich
+from ..operators import cleaning, enrich, joins
 from ..sources import tables
 
 
@@ -33,9 +33,14 @@ class AnalyticTables:
     def reviews(self) -> DataFrame:
         return cleaning.dedup_reviews(self.clean_reviews)
 
+    @property
+    def hot_books(self) -> DataFrame:
+        """Hot book ids counted on the raw reviews' id column; a superset of the analytic ones."""
+        return joins.hot_keys(self.reviews_raw.select("book_id"), ["book_id"])
+
     @property
     def enriched(self) -> DataFrame:
-        return enrich.enrich_reviews(self.reviews, self.books)
+        return enrich.enrich_reviews(self.reviews, self.books, hot=self.hot_books)
 
 
 def analytic_tables(spark: SparkSession, tables_dir: str) -> AnalyticTables:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import unit_hash
 from ..operators import cleaning, cold_start, enrich, recommend, reports, training
+from ..operators.joins import skew_join
 from ..schemas import CLEAN_REVIEWS
 from ..sources import files, serving, tables
 from ..sources.models import ModelBundle, load_model, save_model
@@ -151,7 +153,7 @@ def yearly_review_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = analytic_tables(spark, tables_dir)
-    return reports.orphan_reviews(t.reviews, t.books)
+    return reports.orphan_reviews(t.reviews, t.books, hot=t.hot_books)
 
 
 def reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,22 +376,39 @@ def pickable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stage counts and exports ------------------------------------------------------------------
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts from the raw tables through cleaning, deduplication, enrichment and sampling."""
+    """Row counts from the raw tables through cleaning, deduplication, enrichment and sampling.
+
+    Stages that are filters of one table are counted together in one pass with
+    conditional counts (the review pass reads only ids and ratings, never the text), and
+    the analytic and enriched review counts share one deduplication, so the job scans each
+    raw table about twice instead of once per stage.
+    """
     t = analytic_tables(spark, tables_dir)
-    prepared = training.prepare_ratings(t.clean_reviews)
-    return cleaning.stage_counts(
-        {
-            "raw_books": t.books_raw,
-            "clean_books": t.clean_books,
-            "analytic_books": t.books,
-            "raw_reviews": t.reviews_raw,
-            "clean_reviews": t.clean_reviews,
-            "analytic_reviews": t.reviews,
-            "enriched_reviews": t.enriched,
-            "prepared_ratings": prepared,
-            "sampled_ratings": training.sample_ratings(prepared, 0.10),
-        }
+    raw_books = t.books_raw.agg(
+        F.count(F.lit(1)).alias("raw_books"),
+        F.count(F.when(F.col("book_id").isNotNull() & F.col("title").isNotNull(), 1)).alias("clean_books"),
+    )
+    analytic_books = t.books.agg(F.count(F.lit(1)).alias("analytic_books"))
+    rated = F.col("user_id").isNotNull() & F.col("book_id").isNotNull() & F.col("rating").between(1, 5)
+    sampled = rated & (unit_hash(training.SAMPLE_SALT, training.SEED, "user_id", "book_id") < F.lit(0.10))
+    raw_reviews = t.reviews_raw.agg(
+        F.count(F.lit(1)).alias("raw_reviews"),
+        F.count(F.when(rated, 1)).alias("clean_reviews"),
+        F.count(F.when(rated, 1)).alias("prepared_ratings"),
+        F.count(F.when(sampled, 1)).alias("sampled_ratings"),
+    )
+    marked = skew_join(
+        t.reviews, t.books.select("book_id", F.lit(1).alias("_in_catalogue")), "book_id", "left", hot=t.hot_books
+    )
+    reviews = marked.agg(
+        F.count(F.lit(1)).alias("analytic_reviews"),
+        F.count("_in_catalogue").alias("enriched_reviews"),
     )
+    wide = raw_books.crossJoin(analytic_books).crossJoin(raw_reviews).crossJoin(reviews)
+    order = ["raw_books", "clean_books", "analytic_books", "raw_reviews", "clean_reviews",
+             "analytic_reviews", "enriched_reviews", "prepared_ratings", "sampled_ratings"]
+    pairs = F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("row_count")) for n in order])
+    return wide.select(F.inline(pairs))
 
 
 def csv_round_trip_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

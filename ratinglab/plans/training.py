@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import recommend, training
+from ..operators.joins import hot_keys
 from ..sources.models import ModelBundle, load_model, model_exists, save_model
 from ..sources.serving import export_serving_tables
 from ..sources.storage import join
@@ -41,8 +42,9 @@ def train_recommender(
     books_dict.write.mode("overwrite").parquet(join(out_dir, "stage", "book_dictionary"))
     users = spark.read.parquet(join(out_dir, "stage", "user_dictionary"))
     books_dict = spark.read.parquet(join(out_dir, "stage", "book_dictionary"))
+    with_users = training.apply_dictionary(sample, users, "user_id", hot_keys(sample, ["user_id"]))
     indexed = training.apply_dictionary(
-        training.apply_dictionary(sample, users, "user_id"), books_dict, "book_id"
+        with_users, books_dict, "book_id", hot_keys(sample, ["book_id"])
     ).select("user_id", "book_id", "user_index", "book_index", "rating")
     indexed.write.mode("overwrite").parquet(join(out_dir, "indexed_ratings"))
     indexed = spark.read.parquet(join(out_dir, "indexed_ratings"))
