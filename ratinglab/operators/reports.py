@@ -343,3 +343,20 @@ def distinct_reviewers_per_year(
         .groupBy("publication_year")
         .agg(F.approx_count_distinct("user_id", rsd).alias("distinct_readers"))
     )
+
+
+def top_books_per_genre(enriched: DataFrame, books_raw: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most reviewed books of each shelf genre, ranked 1 to ``n``, ties by ``book_id``.
+
+    Reviews are counted per book first; the ranking filter on ``row_number`` is planned
+    with a partial per-genre limit before the shuffle, so even a genre holding most of the
+    catalogue sends only ``n`` rows per task.
+    """
+    per_book = enriched.groupBy("book_id", "book_title").agg(_count().alias("review_count"))
+    joined = per_book.join(shelf_genres(books_raw), "book_id", "inner")
+    ranked = Window.partitionBy("genre").orderBy(F.desc("review_count"), F.asc("book_id"))
+    return (
+        joined.withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= n)
+        .select("genre", F.col("rank").cast("int").alias("rank"), "book_id", "book_title", "review_count")
+    )

@@ -421,3 +421,16 @@ STREAMING_MONTHLY_REVIEWS_SQL = REVIEWS_BY_MONTH_SQL
 UPSERT_CLEAN_BOOKS_SQL = DEDUP_BOOKS_SQL
 READ_RESULT_FOLDER_SQL = REVIEW_COUNT_VS_RATING_SQL
 READ_BOOKS_JSON_SQL = "SELECT * FROM books_raw"
+
+TOP_BOOKS_PER_GENRE_SQL = BASE + """,
+per_book AS (SELECT book_id, book_title, count(*) AS review_count FROM enriched GROUP BY book_id, book_title),
+links AS (
+  SELECT DISTINCT book_id, genre FROM (SELECT book_id, unnest(genres) AS genre FROM books_raw)
+  WHERE genre IS NOT NULL
+),
+ranked AS (
+  SELECT l.genre, p.book_id, p.book_title, p.review_count,
+         row_number() OVER (PARTITION BY l.genre ORDER BY p.review_count DESC, p.book_id) AS rank
+  FROM per_book p JOIN links l ON p.book_id = l.book_id
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, book_id, book_title, review_count FROM ranked WHERE rank <= 5"""

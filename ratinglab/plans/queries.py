@@ -416,3 +416,14 @@ def csv_round_trip_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_dir(spark, tables_dir, "exports", "clean_reviews_csv")
     files.write_csv(analytic_tables(spark, tables_dir).clean_reviews, path)
     return files.read_csv(spark, path, CLEAN_REVIEWS)
+
+
+def top_books_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most reviewed books of each shelf genre."""
+    t = analytic_tables(spark, tables_dir)
+    return reports.top_books_per_genre(t.enriched, t.books_raw, 5)
+
+
+def recommended_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct readers who have batch recommendations."""
+    return recommend.distinct_values(batch_recommendations(spark, tables_dir), "user_id")
