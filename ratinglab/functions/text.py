@@ -60,6 +60,17 @@ def word_count(c) -> Column:
     return F.coalesce(F.regexp_count(_col(c), F.lit(WORD_CHARS)), F.lit(0))
 
 
+def collapse_whitespace(c) -> Column:
+    """NULL or blank text becomes ``''``; otherwise trim and turn white-space runs into one space.
+
+    White space is the six ASCII characters space, tab, newline, vertical tab, form feed
+    and carriage return.
+    """
+    c = _col(c)
+    squeezed = F.regexp_replace(c, r"[ \t\n\x0B\f\r]+", " ")
+    return F.coalesce(F.btrim(squeezed, F.lit(" ")), F.lit(""))
+
+
 def length_category(length, short: int = 20, medium: int = 50) -> Column:
     """``Short`` up to ``short`` words (0 included), ``Medium`` up to ``medium``, else ``Long``."""
     length = _col(length)

@@ -92,3 +92,8 @@ def test_vector_text_round_trip(spark):
 def test_dot_sums_in_double(spark):
     df = spark.createDataFrame([([1.0, 2.0], [0.5, 0.25])], "a array<double>, b array<float>")
     assert df.select(vectors.dot("a", "b")).first()[0] == 1.0
+
+
+def test_collapse_whitespace(spark):
+    got = col_values(spark, [None, "   ", " a \n\t b  ", "x"], text.collapse_whitespace)
+    assert got == ["", "", "a b", "x"]

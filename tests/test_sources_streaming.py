@@ -112,3 +112,15 @@ def test_stream_resumes_from_its_checkpoint(spark, small_tables, scratch):
     want = cleaning.dedup_reviews(cleaning.clean_reviews(raw))
     got = review_stream.analytic_reviews(spark, out)
     assert canonical(spark_rows(got), got.columns) == canonical(spark_rows(want), want.columns)
+
+
+def test_tolerant_csv_drops_malformed_records(spark, scratch):
+    path = scratch + "/tolerant"
+    os.makedirs(path)
+    with open(path + "/part-0.csv", "w") as fh:
+        # Made-up rows: one multi-line record with an escaped quote, one with a bad number.
+        fh.write('book_id,title,review_count\n1,"two\nlines \\"quoted\\"",3\n2,plain,not-a-number\n3,ok,4\n')
+    schema = "book_id string, title string, review_count int"
+    from pyspark.sql.types import _parse_datatype_string
+    got = files.read_csv_tolerant(spark, path, _parse_datatype_string(schema)).collect()
+    assert sorted((r.book_id, r.title, r.review_count) for r in got) == [("1", 'two\nlines "quoted"', 3), ("3", "ok", 4)]
