@@ -5,9 +5,10 @@ delivered so far: the merge keeps, per book, the greatest row under the same ord
 ``dedup_books``. That choice is associative, commutative and idempotent, so batches can
 arrive in any order, and a batch delivered twice changes nothing.
 
-Each merge writes a complete new version and commits it with a marker file (see
-:class:`~ratinglab.sources.storage.VersionedTable`), so a merge that dies half-way leaves
-the last committed table untouched and can simply be rerun.
+The table is laid out in hash buckets of ``book_id`` (see
+:class:`~ratinglab.sources.storage.VersionedTables`). A batch reads and rewrites only the
+buckets its books fall in, and commits them with a marker file, so a merge that dies
+half-way leaves the last committed table untouched and can simply be rerun.
 """
 
 from __future__ import annotations
@@ -16,19 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning
 from ..schemas import CLEAN_BOOKS
-from ..sources.storage import VersionedTable
+from ..sources.storage import BUCKET, VersionedTables, with_bucket
 
+TABLE = "books"
+DEFAULT_BUCKETS = 64
 
-def merge_books_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> int:
-    """Clean ``raw_batch`` (raw catalogue records) and merge it into the table; returns the new version."""
-    table = VersionedTable(spark, table_path)
-    incoming = cleaning.clean_books(raw_batch)
-    current = table.read(CLEAN_BOOKS)
-    combined = incoming if current is None else current.unionByName(incoming)
-    return table.commit(cleaning.dedup_books(combined), note="books batch")
+
+def merge_books_batch(
+    spark: SparkSession, table_path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> int:
+    """Clean ``raw_batch`` (raw catalogue records) and merge it into the table; returns the new version.
+
+    ``buckets`` applies when the table is created; later merges keep its layout. Only the
+    distinct bucket numbers of the batch (at most ``buckets`` integers) reach the driver.
+    """
+    store = VersionedTables(spark, table_path)
+    buckets = store.buckets(TABLE) or buckets
+    incoming = with_bucket(cleaning.clean_books(raw_batch), ["book_id"], buckets)
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    current = store.read(TABLE, CLEAN_BOOKS, touched)
+    combined = incoming.drop(BUCKET)
+    if current is not None:
+        combined = current.unionByName(combined)
+    merged = with_bucket(cleaning.dedup_books(combined), ["book_id"], buckets)
+    return store.commit({TABLE: merged}, {TABLE: buckets}, note="books batch")
 
 
 def read_books_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The analytic books table as last committed; an empty table if nothing was merged yet."""
-    df = VersionedTable(spark, table_path).read(CLEAN_BOOKS)
+    df = VersionedTables(spark, table_path).read(TABLE, CLEAN_BOOKS)
     return df if df is not None else spark.createDataFrame([], CLEAN_BOOKS)

@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs, and a crash-safe copy-on-write table.
+"""Where jobs keep their outputs, and crash-safe versioned tables for incremental merges.
 
 Outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``, so every
 executor and a restarted driver see the same files. The setting is read from the session;
@@ -8,8 +8,10 @@ nothing here invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,87 +90,112 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
-class VersionedTable:
-    """A Parquet table whose every change is a complete new version, committed by a marker.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
-    ``commit(df)`` writes ``df`` to ``v<n>/`` and only then creates the marker
-    ``_committed/<n>``; readers take the highest committed version. A job that dies during
-    a write leaves an uncommitted folder that readers never see, so a failed merge can be
-    rerun from the last committed state with no partial batch. Earlier versions stay for
-    audit and time travel.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
-    def _committed(self) -> list[int]:
-        names = list_names(self.spark, join(self.path, "_committed"))
-        return sorted(int(n) for n in names if n.isdigit())
 
-    def current_version(self) -> int | None:
-        versions = self._committed()
-        return versions[-1] if versions else None
+BUCKET = "_bucket"
 
-    def version_path(self, version: int) -> str:
-        return join(self.path, f"v{version:08d}")
 
-    def exists(self) -> bool:
-        return self.current_version() is not None
+def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Add the hash bucket ``pmod(xxhash64(keys), buckets)`` used to lay out a versioned table."""
+    from pyspark.sql import functions as F
 
-    def read(self, schema=None) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.version_path(version))
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next version and commit it; returns the new version number."""
-        return self._commit(lambda base: df.write.mode("overwrite").parquet(base), note)
 
-    def commit_tables(self, tables: dict[str, DataFrame], note: str = "") -> int:
-        """Write several named tables as one new version, committed together by one marker."""
+class VersionedTables:
+    """A set of Parquet tables changed together in committed versions, one hash bucket at a time.
 
-        def write(base):
-            for name, df in tables.items():
-                df.write.mode("overwrite").parquet(join(base, name))
+    Each table is either bucketed (rows carry a ``_bucket`` column, written as
+    ``_bucket=<b>`` folders) or whole. A commit writes only the buckets it changes, into a
+    fresh attempt folder, then a manifest naming, for every bucket of every table, the
+    folder that holds its current rows, and finally the marker ``_committed/<n>``. Readers
+    take the highest committed version, so a write that dies half-way is never seen, and a
+    merge touching a few keys rewrites a few buckets rather than the whole table. Nothing
+    is ever deleted: earlier versions stay readable.
+    """
 
-        return self._commit(write, note)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
 
-    def read_part(self, name: str, schema=None) -> DataFrame | None:
-        """One named table of the current version written by :meth:`commit_tables`."""
+    def current_version(self) -> int | None:
+        names = list_names(self.spark, join(self.path, "_committed"))
+        versions = sorted(int(n) for n in names if n.isdigit())
+        return versions[-1] if versions else None
+
+    def manifest(self) -> dict:
         version = self.current_version()
         if version is None:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(join(self.version_path(version), name))
+            return {"version": None, "note": None, "tables": {}}
+        return json.loads(read_text(self.spark, join(self.path, "_manifest", f"{version}.json")))
 
     def note(self) -> str | None:
-        """The note stored with the current version's commit marker."""
-        version = self.current_version()
-        if version is None:
+        return self.manifest()["note"]
+
+    def buckets(self, name: str) -> int | None:
+        table = self.manifest()["tables"].get(name)
+        return None if table is None else table["buckets"]
+
+    def read(self, name: str, schema, buckets=None) -> DataFrame | None:
+        """Rows of table ``name`` (all buckets, or only ``buckets``); None if it was never written."""
+        table = self.manifest()["tables"].get(name)
+        if table is None:
             return None
-        fs, hpath, _ = _hadoop_fs(self.spark, join(self.path, "_committed", str(version)))
-        stream = fs.open(hpath)
-        try:
-            data = bytearray()
-            buf = bytearray(4096)
-            while True:
-                n = stream.read(buf)
-                if n is None or n <= 0:
-                    break
-                data.extend(buf[:n])
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8")
-
-    def _commit(self, write, note: str) -> int:
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        write(self.version_path(version))
-        if not create_marker(self.spark, join(self.path, "_committed", str(version)), note):
+        if table["buckets"]:
+            wanted = None if buckets is None else {int(b) for b in buckets}
+            paths = [
+                join(self.path, folder, name, f"{BUCKET}={b}")
+                for b, folder in table["parts"].items()
+                if wanted is None or int(b) in wanted
+            ]
+        else:
+            paths = [join(self.path, table["parts"]["*"], name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, changes: dict[str, DataFrame], buckets: dict[str, int], note: str = "") -> int:
+        """Write the changed tables (bucketed ones only for the buckets present) and commit.
+
+        ``buckets[name]`` is the bucket count of a bucketed table (its rows carry
+        ``_bucket``) or 0 for a table written whole. Returns the committed version.
+        """
+        previous = self.manifest()
+        version = 0 if previous["version"] is None else previous["version"] + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        tables = {name: dict(t, parts=dict(t["parts"])) for name, t in previous["tables"].items()}
+        for name, df in changes.items():
+            target = join(self.path, folder, name)
+            count = buckets.get(name, 0)
+            if count:
+                df.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+                written = [n.split("=", 1)[1] for n in list_names(self.spark, target) if n.startswith(BUCKET + "=")]
+                parts = tables.get(name, {"parts": {}})["parts"]
+                parts.update({b: folder for b in written})
+                tables[name] = {"buckets": count, "parts": parts}
+            else:
+                df.write.mode("errorifexists").parquet(target)
+                tables[name] = {"buckets": 0, "parts": {"*": folder}}
+        manifest = {"version": version, "note": note, "tables": tables}
+        write_text(self.spark, join(self.path, "_manifest", f"{version}.json"), json.dumps(manifest))
+        if not create_marker(self.spark, join(self.path, "_committed", str(version)), folder):
             raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
         return version

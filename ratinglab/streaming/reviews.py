@@ -4,10 +4,12 @@ Raw reviews are read as a stream with a fixed schema. Each micro-batch is cleane
 the batch job, reduced to its best rating per review key, and merged into the analytic
 reviews table, which keeps the highest rating per key however late a copy arrives. The
 same merge yields exact deltas (a new key adds one review; a higher rating for a known
-key changes only the rating sum), which update per-book and per-month rollups. The three
-tables are committed together as one version, and the commit marker records the
-micro-batch id, so a batch replayed after a failure is recognised and skipped: restarts
-neither lose nor repeat rows. Stream progress is checkpointed under the output folder.
+key changes only the rating sum), which update per-book and per-month rollups. The
+review table and the per-book rollup are laid out in hash buckets, so a micro-batch reads
+and rewrites only the buckets it touches. The three tables are committed together as
+one version whose manifest records the micro-batch id, so a batch replayed after a
+failure is recognised and skipped: restarts neither lose nor repeat rows. Stream
+progress is checkpointed under the output folder.
 
 Late rows are never dropped, so no watermark bounds the state; the analytic table itself
 is the state.
@@ -24,9 +26,10 @@ from pyspark.sql import types as T
 from ..functions.dates import added_month
 from ..operators import cleaning
 from ..schemas import CLEAN_REVIEWS, REVIEWS_RAW
-from ..sources.storage import VersionedTable, join
+from ..sources.storage import BUCKET, VersionedTables, join, with_bucket
 
 KEY = list(cleaning.REVIEW_KEY)
+DEFAULT_BUCKETS = 64
 
 BOOK_COUNTS = T.StructType(
     [
@@ -75,23 +78,34 @@ def _add_counts(current: DataFrame | None, delta: DataFrame, key: str) -> DataFr
     ).where(F.col("review_count") > 0)
 
 
+def _touched(df: DataFrame) -> list[int]:
+    """Distinct bucket numbers of ``df``: at most the table's bucket count of integers."""
+    return [r[0] for r in df.select(BUCKET).distinct().collect()]
+
+
 def merge_review_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
-                       books: DataFrame | None = None) -> None:
+                       books: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of raw reviews into the analytic table and its rollups.
 
-    Skipped when the committed state already includes ``batch_id``.
+    Only the hash buckets holding the batch's review keys (and, for the per-book rollup,
+    its books) are read and rewritten. Skipped when the committed state already includes
+    ``batch_id``.
     """
-    outputs = ReviewStreamOutputs(out_dir)
-    table = VersionedTable(spark, outputs.tables)
-    note = table.note()
+    store = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables)
+    note = store.note()
     if note is not None and note.isdigit() and int(note) >= batch_id:
         return
-    incoming = cleaning.dedup_reviews(cleaning.clean_reviews(batch))
-    current = table.read_part("reviews", CLEAN_REVIEWS)
+    review_buckets = store.buckets("reviews") or buckets
+    book_buckets = store.buckets("book_counts") or buckets
+    incoming = with_bucket(
+        cleaning.dedup_reviews(cleaning.clean_reviews(batch)), KEY, review_buckets
+    )
+    touched = _touched(incoming)
+    current = store.read("reviews", CLEAN_REVIEWS, touched)
     if current is None:
         current = spark.createDataFrame([], CLEAN_REVIEWS)
     old = current.alias("o")
-    new = incoming.alias("n")
+    new = incoming.drop(BUCKET).alias("n")
     paired = new.join(old, _key_match("n", "o"), "left").select(
         *[F.col(f"n.{k}").alias(k) for k in KEY],
         F.col("n.rating").alias("new_rating"),
@@ -104,24 +118,30 @@ def merge_review_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batc
         F.when(F.col("old_rating").isNull(), 1).otherwise(0).cast("long").alias("review_count"),
         (F.col("new_rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("rating_sum"),
     )
-    merged = cleaning.dedup_reviews(current.unionByName(incoming))
+    merged = with_bucket(cleaning.dedup_reviews(current.unionByName(incoming.drop(BUCKET))), KEY, review_buckets)
     book_delta = delta
     if books is not None:
         book_delta = delta.join(books.select("book_id").distinct(), "book_id", "left_semi")
-    book_counts = _add_counts(
-        table.read_part("book_counts", BOOK_COUNTS),
-        book_delta.select("book_id", "review_count", "rating_sum"),
-        "book_id",
+    book_delta = with_bucket(book_delta.select("book_id", "review_count", "rating_sum"), ["book_id"], book_buckets)
+    book_counts = with_bucket(
+        _add_counts(
+            store.read("book_counts", BOOK_COUNTS, _touched(book_delta)),
+            book_delta.drop(BUCKET),
+            "book_id",
+        ),
+        ["book_id"],
+        book_buckets,
     )
     month_counts = _add_counts(
-        table.read_part("month_counts", MONTH_COUNTS),
+        store.read("month_counts", MONTH_COUNTS),
         delta.select(added_month("date_added").alias("month"), "review_count", "rating_sum").where(
             F.col("month").isNotNull()
         ),
         "month",
     )
-    table.commit_tables(
+    store.commit(
         {"reviews": merged, "book_counts": book_counts, "month_counts": month_counts},
+        {"reviews": review_buckets, "book_counts": book_buckets, "month_counts": 0},
         note=str(batch_id),
     )
 
@@ -133,6 +153,7 @@ def run_review_stream(
     books: DataFrame | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start the stream over the Parquet files arriving in ``source_dir``; returns the query.
 
@@ -148,7 +169,7 @@ def run_review_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_review_batch(spark, out_dir, batch, batch_id, books)
+        merge_review_batch(spark, out_dir, batch, batch_id, books, buckets)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", outputs.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -156,19 +177,19 @@ def run_review_stream(
 
 
 def analytic_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = VersionedTable(spark, ReviewStreamOutputs(out_dir).tables).read_part("reviews", CLEAN_REVIEWS)
+    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("reviews", CLEAN_REVIEWS)
     return df if df is not None else spark.createDataFrame([], CLEAN_REVIEWS)
 
 
 def book_review_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(book_id, review_count, avg_user_rating)`` of the reviews merged so far."""
-    df = VersionedTable(spark, ReviewStreamOutputs(out_dir).tables).read_part("book_counts", BOOK_COUNTS)
+    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("book_counts", BOOK_COUNTS)
     df = df if df is not None else spark.createDataFrame([], BOOK_COUNTS)
     return df.select("book_id", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_user_rating"))
 
 
 def monthly_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(month, review_count, average_rating)`` of the reviews merged so far."""
-    df = VersionedTable(spark, ReviewStreamOutputs(out_dir).tables).read_part("month_counts", MONTH_COUNTS)
+    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("month_counts", MONTH_COUNTS)
     df = df if df is not None else spark.createDataFrame([], MONTH_COUNTS)
     return df.select("month", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("average_rating"))

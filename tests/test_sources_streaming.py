@@ -8,7 +8,7 @@ from ratinglab.operators import cleaning
 from ratinglab.plans import upsert
 from ratinglab.schemas import BOOKS_RAW, CLEAN_REVIEWS, REVIEWS_RAW
 from ratinglab.sources import files, serving, tables
-from ratinglab.sources.storage import VersionedTable, output_dir
+from ratinglab.sources.storage import VersionedTables, with_bucket
 from ratinglab.streaming import reviews as review_stream
 
 from .conftest import canonical, spark_rows
@@ -60,14 +60,22 @@ def test_serving_export_round_trip_and_missing_tables(spark, scratch):
         serving.load_serving_tables(spark, scratch + "/s/book_map", scratch + "/s/absent")
 
 
-def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
-    table = VersionedTable(spark, scratch + "/t")
-    assert table.read() is None
-    table.commit(spark.createDataFrame([(1,)], "x int"))
-    spark.createDataFrame([(9,)], "x int").write.parquet(table.version_path(1))
-    assert [r.x for r in table.read().collect()] == [1]
-    table.commit(spark.createDataFrame([(2,)], "x int"))
-    assert [r.x for r in table.read().collect()] == [2]
+def test_versioned_tables_rewrite_only_touched_buckets(spark, scratch):
+    store = VersionedTables(spark, scratch + "/t")
+    assert store.read("t", "k int, v int") is None
+    first = with_bucket(spark.createDataFrame([(k, 0) for k in range(20)], "k int, v int"), ["k"], 4)
+    store.commit({"t": first}, {"t": 4})
+    parts_before = dict(store.manifest()["tables"]["t"]["parts"])
+    change = with_bucket(spark.createDataFrame([(3, 1)], "k int, v int"), ["k"], 4)
+    touched = change.first()._bucket
+    old_rows = store.read("t", "k int, v int", [touched]).where("k != 3")
+    store.commit({"t": old_rows.unionByName(change.drop("_bucket")).transform(lambda d: with_bucket(d, ["k"], 4))}, {"t": 4})
+    parts_after = store.manifest()["tables"]["t"]["parts"]
+    assert [b for b in parts_after if parts_after[b] != parts_before[b]] == [str(touched)]
+    assert sorted(tuple(r) for r in store.read("t", "k int, v int").collect()) == sorted([(k, 1 if k == 3 else 0) for k in range(20)])
+    # An attempt that wrote data but never committed stays invisible.
+    spark.createDataFrame([(99, 9)], "k int, v int").write.parquet(scratch + "/t/v00000002-crashed/t/_bucket=0")
+    assert store.current_version() == 1 and store.read("t", "k int, v int").count() == 20
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, small_tables, scratch):
@@ -91,7 +99,9 @@ def test_stream_merge_keeps_late_higher_rating_and_skips_replays(spark, scratch)
     books = spark.createDataFrame([("b",)], "book_id string")
     review_stream.merge_review_batch(spark, out, spark.createDataFrame(rows1, REVIEWS_RAW), 0, books)
     review_stream.merge_review_batch(spark, out, spark.createDataFrame(rows2, REVIEWS_RAW), 1, books)
-    review_stream.merge_review_batch(spark, out, spark.createDataFrame(rows2, REVIEWS_RAW), 1, books)
+    # A different batch under an id already committed is a replay and must be skipped.
+    replay = [("z", "b", "r9", 5, "t", "2015-03-02", None)]
+    review_stream.merge_review_batch(spark, out, spark.createDataFrame(replay, REVIEWS_RAW), 1, books)
     got = sorted((r.user_id, r.rating) for r in review_stream.analytic_reviews(spark, out).collect())
     assert got == [("u", 5.0), ("v", 4.0)]
     counts = review_stream.book_review_counts(spark, out).collect()
