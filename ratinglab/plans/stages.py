@@ -8,6 +8,7 @@ lineage is cut at each stage boundary and a lost executor only recomputes from t
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def read_clean_reviews(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_REVIEWS).parquet(path)
 
 
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent actions (writes) as concurrent Spark jobs; returns each task's result.
+
+    Small jobs rarely fill a cluster alone, so submitting independent ones together keeps
+    executors busy. Errors propagate.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_analytics(
     spark: SparkSession, books_raw: DataFrame, reviews_raw: DataFrame, out_dir: str
 ) -> DataFrame:
@@ -68,12 +80,16 @@ def run_analytics(
     enriched reviews once, then writes the seven report tables from that single copy
     (replacing earlier ones). Returns ``(report, row_count)`` as read back from storage.
     """
-    write_clean_books(spark, books_raw, join(out_dir, "clean_books"))
-    write_clean_reviews(spark, reviews_raw, join(out_dir, "clean_reviews"))
+    run_concurrently({
+        "books": lambda: write_clean_books(spark, books_raw, join(out_dir, "clean_books")),
+        "reviews": lambda: write_clean_reviews(spark, reviews_raw, join(out_dir, "clean_reviews")),
+    })
     books = cleaning.dedup_books(read_clean_books(spark, join(out_dir, "clean_books")))
     reviews = cleaning.dedup_reviews(read_clean_reviews(spark, join(out_dir, "clean_reviews")))
-    books.write.mode("overwrite").parquet(join(out_dir, "analytic_books"))
-    reviews.write.mode("overwrite").parquet(join(out_dir, "analytic_reviews"))
+    run_concurrently({
+        "books": lambda: books.write.mode("overwrite").parquet(join(out_dir, "analytic_books")),
+        "reviews": lambda: reviews.write.mode("overwrite").parquet(join(out_dir, "analytic_reviews")),
+    })
     books = spark.read.parquet(join(out_dir, "analytic_books"))
     reviews = spark.read.parquet(join(out_dir, "analytic_reviews"))
     enrich.enrich_reviews(reviews, books).write.mode("overwrite").parquet(join(out_dir, "enriched_reviews"))
@@ -88,13 +104,16 @@ def run_analytics(
         "publication_year_trends": lambda: reports.publication_year_trends(enriched),
         "top_rateable_books": lambda: reports.top_rateable_books(enriched),
     }
+
+    def write_report(name):
+        return lambda: builders[name]().write.mode("overwrite").parquet(join(out_dir, "reports", name))
+
+    run_concurrently({name: write_report(name) for name in REPORTS})
     counts = None
     for name in REPORTS:
-        path = join(out_dir, "reports", name)
-        builders[name]().write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report"), "row_count"
-        )
+        written = spark.read.parquet(join(out_dir, "reports", name)).agg(
+            F.count(F.lit(1)).alias("row_count")
+        ).select(F.lit(name).alias("report"), "row_count")
         counts = written if counts is None else counts.unionByName(written)
     return counts
 

@@ -16,6 +16,7 @@ from ..operators.joins import hot_keys
 from ..sources.models import ModelBundle, load_model, model_exists, save_model
 from ..sources.serving import export_serving_tables
 from ..sources.storage import join
+from .stages import run_concurrently
 
 MODEL_NAME = "ALS collaborative filtering"
 
@@ -38,8 +39,10 @@ def train_recommender(
     sample = training.sample_ratings(prepared, fraction, seed)
     users = training.frequency_dictionary(sample, "user_id", "user_index")
     books_dict = training.frequency_dictionary(sample, "book_id", "book_index")
-    users.write.mode("overwrite").parquet(join(out_dir, "stage", "user_dictionary"))
-    books_dict.write.mode("overwrite").parquet(join(out_dir, "stage", "book_dictionary"))
+    run_concurrently({
+        "users": lambda: users.write.mode("overwrite").parquet(join(out_dir, "stage", "user_dictionary")),
+        "books": lambda: books_dict.write.mode("overwrite").parquet(join(out_dir, "stage", "book_dictionary")),
+    })
     users = spark.read.parquet(join(out_dir, "stage", "user_dictionary"))
     books_dict = spark.read.parquet(join(out_dir, "stage", "book_dictionary"))
     with_users = training.apply_dictionary(sample, users, "user_id", hot_keys(sample, ["user_id"]))
@@ -53,16 +56,8 @@ def train_recommender(
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = training.train_als(train, seed=seed)
-    save_model(ModelBundle(model, users, books_dict), join(out_dir, "model"))
 
     item_map = training.item_index_map(books_dict, books)
-    item_map.write.mode("overwrite").parquet(join(out_dir, "item_index_map"))
-    export_serving_tables(
-        spark.read.parquet(join(out_dir, "item_index_map")),
-        training.item_factors(model),
-        join(out_dir, "serving"),
-    )
-
     scored = training.predict_ratings(model, test)
     quality = training.evaluate_rmse(scored, train)
     counts = split.agg(
@@ -81,7 +76,14 @@ def train_recommender(
         "rmse",
         F.lit(MODEL_NAME).alias("model"),
     )
-    metrics.write.mode("overwrite").parquet(join(out_dir, "metrics"))
+    # The outputs depend only on the fitted model and stored tables, so they are
+    # written as concurrent jobs.
+    run_concurrently({
+        "model": lambda: save_model(ModelBundle(model, users, books_dict), join(out_dir, "model")),
+        "item_index_map": lambda: item_map.write.mode("overwrite").parquet(join(out_dir, "item_index_map")),
+        "serving": lambda: export_serving_tables(item_map, training.item_factors(model), join(out_dir, "serving")),
+        "metrics": lambda: metrics.write.mode("overwrite").parquet(join(out_dir, "metrics")),
+    })
     return spark.read.parquet(join(out_dir, "metrics"))
 
 
