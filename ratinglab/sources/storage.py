@@ -12,6 +12,7 @@ import json
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -182,17 +183,27 @@ class VersionedTables:
         version = 0 if previous["version"] is None else previous["version"] + 1
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         tables = {name: dict(t, parts=dict(t["parts"])) for name, t in previous["tables"].items()}
-        for name, df in changes.items():
+
+        def write(name: str, df: DataFrame) -> None:
             target = join(self.path, folder, name)
+            if buckets.get(name, 0):
+                df.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+            else:
+                df.write.mode("errorifexists").parquet(target)
+
+        # The tables of one version are independent, so they are written as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(changes))) as pool:
+            for future in [pool.submit(write, name, df) for name, df in changes.items()]:
+                future.result()
+        for name in changes:
             count = buckets.get(name, 0)
             if count:
-                df.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+                target = join(self.path, folder, name)
                 written = [n.split("=", 1)[1] for n in list_names(self.spark, target) if n.startswith(BUCKET + "=")]
                 parts = tables.get(name, {"parts": {}})["parts"]
                 parts.update({b: folder for b in written})
                 tables[name] = {"buckets": count, "parts": parts}
             else:
-                df.write.mode("errorifexists").parquet(target)
                 tables[name] = {"buckets": 0, "parts": {"*": folder}}
         manifest = {"version": version, "note": note, "tables": tables}
         write_text(self.spark, join(self.path, "_manifest", f"{version}.json"), json.dumps(manifest))

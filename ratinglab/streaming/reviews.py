@@ -78,18 +78,15 @@ def _add_counts(current: DataFrame | None, delta: DataFrame, key: str) -> DataFr
     ).where(F.col("review_count") > 0)
 
 
-def _touched(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers of ``df``: at most the table's bucket count of integers."""
-    return [r[0] for r in df.select(BUCKET).distinct().collect()]
-
-
 def merge_review_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
                        books: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of raw reviews into the analytic table and its rollups.
 
-    Only the hash buckets holding the batch's review keys (and, for the per-book rollup,
-    its books) are read and rewritten. Skipped when the committed state already includes
-    ``batch_id``.
+    Only the hash buckets holding the batch's review keys, and for the per-book rollup
+    the buckets of its books, are read and rewritten; both bucket lists (at most the
+    bucket counts of integers) come from one job over the batch. The cleaned batch is
+    persisted while it is merged, since it feeds several steps. Skipped when the committed
+    state already includes ``batch_id``.
     """
     store = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables)
     note = store.note()
@@ -99,51 +96,54 @@ def merge_review_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batc
     book_buckets = store.buckets("book_counts") or buckets
     incoming = with_bucket(
         cleaning.dedup_reviews(cleaning.clean_reviews(batch)), KEY, review_buckets
-    )
-    touched = _touched(incoming)
-    current = store.read("reviews", CLEAN_REVIEWS, touched)
-    if current is None:
-        current = spark.createDataFrame([], CLEAN_REVIEWS)
-    old = current.alias("o")
-    new = incoming.drop(BUCKET).alias("n")
-    paired = new.join(old, _key_match("n", "o"), "left").select(
-        *[F.col(f"n.{k}").alias(k) for k in KEY],
-        F.col("n.rating").alias("new_rating"),
-        F.col("o.rating").alias("old_rating"),
-    )
-    changes = paired.where(F.col("old_rating").isNull() | (F.col("new_rating") > F.col("old_rating")))
-    delta = changes.select(
-        "book_id",
-        "date_added",
-        F.when(F.col("old_rating").isNull(), 1).otherwise(0).cast("long").alias("review_count"),
-        (F.col("new_rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("rating_sum"),
-    )
-    merged = with_bucket(cleaning.dedup_reviews(current.unionByName(incoming.drop(BUCKET))), KEY, review_buckets)
-    book_delta = delta
-    if books is not None:
-        book_delta = delta.join(books.select("book_id").distinct(), "book_id", "left_semi")
-    book_delta = with_bucket(book_delta.select("book_id", "review_count", "rating_sum"), ["book_id"], book_buckets)
-    book_counts = with_bucket(
-        _add_counts(
-            store.read("book_counts", BOOK_COUNTS, _touched(book_delta)),
-            book_delta.drop(BUCKET),
+    ).persist()
+    try:
+        book_bucket = F.pmod(F.xxhash64("book_id"), F.lit(book_buckets)).cast("int")
+        lists = incoming.agg(
+            F.collect_set(BUCKET).alias("reviews"), F.collect_set(book_bucket).alias("books")
+        ).first()
+        current = store.read("reviews", CLEAN_REVIEWS, lists["reviews"])
+        if current is None:
+            current = spark.createDataFrame([], CLEAN_REVIEWS)
+        old = current.alias("o")
+        new = incoming.drop(BUCKET).alias("n")
+        paired = new.join(old, _key_match("n", "o"), "left").select(
+            *[F.col(f"n.{k}").alias(k) for k in KEY],
+            F.col("n.rating").alias("new_rating"),
+            F.col("o.rating").alias("old_rating"),
+        )
+        changes = paired.where(F.col("old_rating").isNull() | (F.col("new_rating") > F.col("old_rating")))
+        delta = changes.select(
             "book_id",
-        ),
-        ["book_id"],
-        book_buckets,
-    )
-    month_counts = _add_counts(
-        store.read("month_counts", MONTH_COUNTS),
-        delta.select(added_month("date_added").alias("month"), "review_count", "rating_sum").where(
-            F.col("month").isNotNull()
-        ),
-        "month",
-    )
-    store.commit(
-        {"reviews": merged, "book_counts": book_counts, "month_counts": month_counts},
-        {"reviews": review_buckets, "book_counts": book_buckets, "month_counts": 0},
-        note=str(batch_id),
-    )
+            "date_added",
+            F.when(F.col("old_rating").isNull(), 1).otherwise(0).cast("long").alias("review_count"),
+            (F.col("new_rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("rating_sum"),
+        )
+        merged = with_bucket(
+            cleaning.dedup_reviews(current.unionByName(incoming.drop(BUCKET))), KEY, review_buckets
+        )
+        book_delta = delta.select("book_id", "review_count", "rating_sum")
+        if books is not None:
+            book_delta = book_delta.join(books.select("book_id").distinct(), "book_id", "left_semi")
+        book_counts = with_bucket(
+            _add_counts(store.read("book_counts", BOOK_COUNTS, lists["books"]), book_delta, "book_id"),
+            ["book_id"],
+            book_buckets,
+        )
+        month_counts = _add_counts(
+            store.read("month_counts", MONTH_COUNTS),
+            delta.select(added_month("date_added").alias("month"), "review_count", "rating_sum").where(
+                F.col("month").isNotNull()
+            ),
+            "month",
+        )
+        store.commit(
+            {"reviews": merged, "book_counts": book_counts, "month_counts": month_counts},
+            {"reviews": review_buckets, "book_counts": book_buckets, "month_counts": 0},
+            note=str(batch_id),
+        )
+    finally:
+        incoming.unpersist()
 
 
 def run_review_stream(
