@@ -73,20 +73,40 @@ def _enriched(spark, tables_dir):
     return analytic_tables(spark, tables_dir).enriched
 
 
+def _store_report(spark, tables_dir, name, df, *order):
+    """Write a report table (replacing it) under ``reports/<name>`` and return it as stored, in order.
+
+    Parquet does not keep row order across files, so the report's order is applied again
+    on the stored rows.
+    """
+    path = output_dir(spark, tables_dir, "reports", name)
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.orderBy(*order) if order else stored
+
+
 def book_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.book_review_stats(_enriched(spark, tables_dir))
 
 
 def top_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_reviewed_books(_enriched(spark, tables_dir))
+    """The ten most reviewed books, written as a report table."""
+    return _store_report(spark, tables_dir, "top_reviewed_books",
+                         reports.top_reviewed_books(_enriched(spark, tables_dir)),
+                         F.desc("review_count"), F.asc("book_id"))
 
 
 def review_length_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.review_length_summary(_enriched(spark, tables_dir))
+    """One-row review length summary, written as a report table."""
+    return _store_report(spark, tables_dir, "review_length_summary",
+                         reports.review_length_summary(_enriched(spark, tables_dir)))
 
 
 def review_length_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.review_length_categories(_enriched(spark, tables_dir))
+    """Reviews per length category, written as a report table."""
+    return _store_report(spark, tables_dir, "review_length_categories",
+                         reports.review_length_categories(_enriched(spark, tables_dir)),
+                         F.desc("count"), F.asc("review_length_category"))
 
 
 def review_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,11 +114,17 @@ def review_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_count_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.review_count_vs_rating(_enriched(spark, tables_dir))
+    """Review count and mean reader rating per book, written as a report table."""
+    return _store_report(spark, tables_dir, "review_count_vs_rating",
+                         reports.review_count_vs_rating(_enriched(spark, tables_dir)),
+                         F.desc("review_count"), F.asc("book_id"))
 
 
 def publication_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.publication_year_trends(_enriched(spark, tables_dir))
+    """Reviews and mean reader rating per publication year, written as a report table."""
+    return _store_report(spark, tables_dir, "publication_year_trends",
+                         reports.publication_year_trends(_enriched(spark, tables_dir)),
+                         F.asc("publication_year"))
 
 
 def rateability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +132,10 @@ def rateability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rateable_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_rateable_books(_enriched(spark, tables_dir))
+    """The ten highest rateability scores, written as a report table."""
+    return _store_report(spark, tables_dir, "top_rateable_books",
+                         reports.top_rateable_books(_enriched(spark, tables_dir)),
+                         F.desc("weighted_rateability_score"), F.asc("book_id"))
 
 
 def book_popularity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +143,10 @@ def book_popularity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.most_active_users(analytic_tables(spark, tables_dir).reviews)
+    """The ten most active readers, written as a report table."""
+    return _store_report(spark, tables_dir, "most_active_users",
+                         reports.most_active_users(analytic_tables(spark, tables_dir).reviews),
+                         F.desc("total_reviews"), F.asc("user_id"))
 
 
 def user_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
