@@ -93,11 +93,21 @@ def index_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return indexed.select("user_id", "book_id", "user_index", "book_index", "rating"), users, books
 
 
-def split_ratings(indexed: DataFrame, train_fraction: float = 0.8, seed: int = SEED) -> DataFrame:
-    """Label each row ``train`` or ``test`` by its own draw with the ``split`` salt.
+def split_ratings(
+    indexed: DataFrame, train_fraction: float = 0.8, seed: int = SEED, method: str = "hash"
+) -> DataFrame:
+    """Label each row ``train`` or ``test``.
 
-    The salt differs from the sampling salt, so a hash sample is split 80/20 as well.
+    ``method='hash'`` uses the row's own draw with the ``split`` salt: reproducible on any
+    partitioning, with all copies of a pair on one side. The salt differs from the
+    sampling salt, so a hash sample is split 80/20 as well. ``method='random'`` uses
+    Spark's seeded ``randomSplit``, which depends on partitioning.
     """
+    if method == "random":
+        train, test = indexed.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     draw = unit_hash(SPLIT_SALT, seed, "user_id", "book_id")
     return indexed.withColumn("split", F.when(draw < F.lit(train_fraction), "train").otherwise("test"))
 

@@ -75,3 +75,11 @@ def test_als_on_unsampled_ratings(spark, small_tables, scratch):
         worst_kept = min(r.predicted_rating for r in mine)
         kept = {r.book_index for r in mine}
         assert all(s <= worst_kept + 1e-4 for s, i in scores if i not in kept)
+
+
+def test_random_split_and_sample_are_disjoint_and_complete(spark):
+    rows = [("u%d" % i, "b", 4.0, 0, 0) for i in range(500)]
+    df = spark.createDataFrame(rows, "user_id string, book_id string, rating float, user_index int, book_index int")
+    split = training.split_ratings(df, method="random")
+    assert split.count() == 500 and split.select("user_id").distinct().count() == 500
+    assert 0 < training.sample_ratings(df.drop("user_index", "book_index"), method="random").count() < 500
