@@ -40,30 +40,37 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_book_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue's numeric text fields as typed numbers; blank or unparsable text becomes NULL."""
     return cleaning.coerce_book_numbers(tables.books_raw(spark, tables_dir))
 
 
 def dedup_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic catalogue: clean books with a non-blank id and title, one deterministic row per book."""
     return analytic_tables(spark, tables_dir).books
 
 
 def dedup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic reviews: one row per reader, book, text and date, keeping the highest rating."""
     return analytic_tables(spark, tables_dir).reviews
 
 
 def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic reviews of catalogue books with the book's metadata; orphan reviews drop out."""
     return analytic_tables(spark, tables_dir).enriched
 
 
 def display_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each analytic book's title with control characters removed, for charts and lists."""
     return cleaning.display_titles(analytic_tables(spark, tables_dir).books)
 
 
 def review_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enriched review's length in words and its Short/Medium/Long category."""
     return enrich.review_lengths(analytic_tables(spark, tables_dir).enriched)
 
 
 def audit_control_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw publication-year values holding control characters, with their row counts."""
     return cleaning.audit_control_chars(tables.books_raw(spark, tables_dir), "publication_year")
 
 
@@ -86,6 +93,7 @@ def _store_report(spark, tables_dir, name, df, *order):
 
 
 def book_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed book: catalogue metadata, review count and unrounded mean reader rating."""
     return reports.book_review_stats(_enriched(spark, tables_dir))
 
 
@@ -110,6 +118,7 @@ def review_length_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram of enriched review lengths in 30 bins, empty bins included."""
     return reports.review_length_histogram(_enriched(spark, tables_dir))
 
 
@@ -128,6 +137,7 @@ def publication_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rateability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reviewed book scored by the weighted rateability formula."""
     return reports.rateability_scores(_enriched(spark, tables_dir))
 
 
@@ -139,6 +149,7 @@ def top_rateable_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_popularity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reviewed book scored by volume alone, in [0, 1]."""
     return reports.book_popularity_score(_enriched(spark, tables_dir))
 
 
@@ -150,57 +161,70 @@ def most_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reader: analytic review count and mean rating, orphan reviews included."""
     return reports.user_review_stats(analytic_tables(spark, tables_dir).reviews)
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic reviews at each star rating."""
     return reports.rating_distribution(analytic_tables(spark, tables_dir).reviews)
 
 
 def books_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic books published in each year from 1800 to 2025."""
     return reports.books_by_year(analytic_tables(spark, tables_dir).books)
 
 
 def author_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credited author: reviewed books, reviews and mean reader rating."""
     t = analytic_tables(spark, tables_dir)
     return reports.author_review_stats(t.enriched, t.books_raw)
 
 
 def genre_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shelf genre: reviewed books, reviews and mean reader rating."""
     t = analytic_tables(spark, tables_dir)
     return reports.genre_review_stats(t.enriched, t.books_raw)
 
 
 def catalogue_vs_reader_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed book: catalogue rating against the mean reader rating, and their gap."""
     return reports.catalogue_vs_reader_rating(_enriched(spark, tables_dir))
 
 
 def rating_by_length_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched reviews cross-tabulated by length category and star rating."""
     return reports.rating_by_length_category(_enriched(spark, tables_dir))
 
 
 def yearly_review_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication year from 1800 to 2025: review count, mean and longest review length."""
     return reports.yearly_review_length(_enriched(spark, tables_dir))
 
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed book ids missing from the analytic catalogue, with their reviews and readers."""
     t = analytic_tables(spark, tables_dir)
     return reports.orphan_reviews(t.reviews, t.books, hot=t.hot_books)
 
 
 def reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume and mean rating of analytic reviews by month added."""
     return reports.reviews_by_month(analytic_tables(spark, tables_dir).reviews)
 
 
 def reviews_per_user_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many readers wrote each number of analytic reviews."""
     return reports.reviews_per_user_distribution(analytic_tables(spark, tables_dir).reviews)
 
 
 def review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review length at the 25th, 50th, 75th, 90th and 99th percentiles, exactly."""
     return reports.review_length_quantiles(_enriched(spark, tables_dir))
 
 
 def distinct_reviewers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct readers per publication year from 1800 to 2025."""
     return reports.distinct_reviewers_per_year(_enriched(spark, tables_dir))
 
 
@@ -234,18 +258,22 @@ def _fit_all(spark, tables_dir):
 
 
 def prepare_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training ratings: every clean review's reader, book and rating as a float."""
     return _prepared(spark, tables_dir)
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible, partition-independent 10% sample of the training ratings."""
     return training.sample_ratings(_prepared(spark, tables_dir), 0.10)
 
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training ratings with dense frequency-ordered reader and book indexes."""
     return training.index_ids(_prepared(spark, tables_dir))[0]
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed ratings labelled train or test, 80 to 20, reproducibly."""
     return _split_all(spark, tables_dir)[0]
 
 
@@ -257,16 +285,19 @@ def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out predictions of ALS trained on the training split; untrained pairs drop out."""
     model, _, test = _fit_all(spark, tables_dir)
     return training.predict_ratings(model, test).select("user_index", "book_index", "rating", "prediction")
 
 
 def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out RMSE beside the number of scored pairs and a mean-rating baseline."""
     model, train, test = _fit_all(spark, tables_dir)
     return training.evaluate_rmse(training.predict_ratings(model, test), train)
 
 
 def item_index_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each indexed book with its catalogue metadata, books without a catalogue row kept."""
     t = analytic_tables(spark, tables_dir)
     books_dict = training.frequency_dictionary(
         training.prepare_ratings(t.clean_reviews), "book_id", "book_index"
@@ -275,6 +306,7 @@ def item_index_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readers to recommend for in a batch: the 100 smallest user indexes."""
     users = training.frequency_dictionary(_prepared(spark, tables_dir), "user_id", "user_index")
     return training.recommendation_users(users, 100)
 
@@ -366,6 +398,7 @@ def load_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new reader's picks matched exactly to one served book each."""
     book_map, _ = _served(spark, tables_dir)
     return cold_start.resolve_titles(tables.read_table(spark, tables_dir, "new_user_picks"), book_map)
 
@@ -378,15 +411,18 @@ def _vectors(spark, tables_dir):
 
 
 def profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new reader's taste vector: the rating-weighted mean of the picked books' factors."""
     return _vectors(spark, tables_dir)[0]
 
 
 def score_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every served book scored for every new reader by the dot product with the taste vector."""
     vectors, _, _, factors = _vectors(spark, tables_dir)
     return cold_start.score_items(vectors, factors)
 
 
 def exclude_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored books with served metadata, minus each reader's own picks, one row per book id."""
     vectors, resolved, book_map, factors = _vectors(spark, tables_dir)
     scored = cold_start.score_items(vectors, factors)
     return cold_start.exclude_rated(scored, resolved, book_map)
@@ -402,6 +438,7 @@ def new_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pickable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The titles a new reader can pick from: sorted distinct served titles."""
     return cold_start.pickable_titles(tables.read_table(spark, tables_dir, "served_book_map"))
 
 
