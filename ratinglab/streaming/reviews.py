@@ -1,165 +1,89 @@
 """Cleaning, deduplicating and rolling up reviews as they arrive.
 
-Raw reviews are read as a stream with a fixed schema. Each micro-batch is cleaned like
-the batch job, reduced to its best rating per review key, and merged into the analytic
-reviews table, which keeps the highest rating per key however late a copy arrives. The
-same merge yields exact deltas (a new key adds one review; a higher rating for a known
-key changes only the rating sum), which update per-book and per-month rollups. The
-review table and the per-book rollup are laid out in hash buckets, so a micro-batch reads
-and rewrites only the buckets it touches. The three tables are committed together as
-one version whose manifest records the micro-batch id, so a batch replayed after a
-failure is recognised and skipped: restarts neither lose nor repeat rows. Stream
-progress is checkpointed under the output folder.
-
-Late rows are never dropped, so no watermark bounds the state; the analytic table itself
-is the state.
+Raw reviews are read as a stream with a fixed schema and cleaned like the batch job. A
+streaming aggregation keeps, in Spark's checkpointed state store, the highest rating seen
+for every review key (reader, book, text, date), however late a copy arrives; in update
+mode each micro-batch emits only the keys whose best rating it created or raised. Those
+rows are appended to a change log, one folder per micro-batch, made visible by a marker
+file named after the batch id, so a batch replayed after a failure is recognised and
+skipped: restarts neither lose nor repeat rows.
+
+The analytic reviews table is the log reduced to the highest rating per key, and the
+per-book and per-month rollups are aggregates over it. A micro-batch therefore costs work
+in proportion to its own size, not to the table's. Late rows are never dropped, so no
+watermark bounds the state; at scale the RocksDB state store provider keeps it on disk.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import added_month
 from ..operators import cleaning
+from ..operators.joins import hot_keys, skew_join
 from ..schemas import CLEAN_REVIEWS, REVIEWS_RAW
-from ..sources.storage import BUCKET, VersionedTables, join, with_bucket
+from ..sources.storage import create_marker, join, list_names, path_exists, read_text
 
 KEY = list(cleaning.REVIEW_KEY)
-DEFAULT_BUCKETS = 64
-
-BOOK_COUNTS = T.StructType(
-    [
-        T.StructField("book_id", T.StringType()),
-        T.StructField("review_count", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-    ]
-)
-MONTH_COUNTS = T.StructType(
-    [
-        T.StructField("month", T.StringType()),
-        T.StructField("review_count", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-    ]
-)
 
 
 @dataclass
 class ReviewStreamOutputs:
-    """Where a review stream keeps its tables and its checkpoint."""
+    """Where a review stream keeps its change log and its checkpoint."""
 
     out_dir: str
 
     @property
-    def tables(self) -> str:
-        return join(self.out_dir, "tables")
+    def log(self) -> str:
+        return join(self.out_dir, "changes")
+
+    @property
+    def committed(self) -> str:
+        return join(self.log, "_committed")
 
     @property
     def checkpoint(self) -> str:
         return join(self.out_dir, "checkpoint")
 
 
-def _key_match(left: str, right: str):
-    cond = None
-    for k in KEY:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
+def best_ratings(raw_reviews: DataFrame) -> DataFrame:
+    """Clean reviews with non-blank ids reduced to the highest rating per review key."""
+    kept = cleaning.require_nonblank(cleaning.clean_reviews(raw_reviews), ["user_id", "book_id"])
+    return kept.groupBy(*KEY).agg(F.max("rating").alias("rating")).select(*cleaning.REVIEW_COLUMNS)
 
-def _add_counts(current: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
-    combined = delta if current is None else current.unionByName(delta)
-    return combined.groupBy(key).agg(
-        F.sum("review_count").cast("long").alias("review_count"),
-        F.sum("rating_sum").alias("rating_sum"),
-    ).where(F.col("review_count") > 0)
 
+def append_changes(spark: SparkSession, out_dir: str, changes: DataFrame, batch_id: int) -> bool:
+    """Append one micro-batch of changed keys to the log; False if that batch is already committed.
 
-def merge_review_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int,
-                       books: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of raw reviews into the analytic table and its rollups.
-
-    Only the hash buckets holding the batch's review keys, and for the per-book rollup
-    the buckets of its books, are read and rewritten; both bucket lists (at most the
-    bucket counts of integers) come from one job over the batch. The cleaned batch is
-    persisted while it is merged, since it feeds several steps. Skipped when the committed
-    state already includes ``batch_id``.
+    The rows go to a fresh folder first; the marker ``_committed/<batch_id>`` naming the
+    folder is created last, so a batch that dies half-way stays invisible and its replay
+    writes a new folder.
     """
-    store = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables)
-    note = store.note()
-    if note is not None and note.isdigit() and int(note) >= batch_id:
-        return
-    review_buckets = store.buckets("reviews") or buckets
-    book_buckets = store.buckets("book_counts") or buckets
-    incoming = with_bucket(
-        cleaning.dedup_reviews(cleaning.clean_reviews(batch)), KEY, review_buckets
-    ).persist()
-    try:
-        book_bucket = F.pmod(F.xxhash64("book_id"), F.lit(book_buckets)).cast("int")
-        lists = incoming.agg(
-            F.collect_set(BUCKET).alias("reviews"), F.collect_set(book_bucket).alias("books")
-        ).first()
-        current = store.read("reviews", CLEAN_REVIEWS, lists["reviews"])
-        if current is None:
-            current = spark.createDataFrame([], CLEAN_REVIEWS)
-        old = current.alias("o")
-        new = incoming.drop(BUCKET).alias("n")
-        paired = new.join(old, _key_match("n", "o"), "left").select(
-            *[F.col(f"n.{k}").alias(k) for k in KEY],
-            F.col("n.rating").alias("new_rating"),
-            F.col("o.rating").alias("old_rating"),
-        )
-        changes = paired.where(F.col("old_rating").isNull() | (F.col("new_rating") > F.col("old_rating")))
-        delta = changes.select(
-            "book_id",
-            "date_added",
-            F.when(F.col("old_rating").isNull(), 1).otherwise(0).cast("long").alias("review_count"),
-            (F.col("new_rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("rating_sum"),
-        )
-        merged = with_bucket(
-            cleaning.dedup_reviews(current.unionByName(incoming.drop(BUCKET))), KEY, review_buckets
-        )
-        book_delta = delta.select("book_id", "review_count", "rating_sum")
-        if books is not None:
-            book_delta = book_delta.join(books.select("book_id").distinct(), "book_id", "left_semi")
-        book_counts = with_bucket(
-            _add_counts(store.read("book_counts", BOOK_COUNTS, lists["books"]), book_delta, "book_id"),
-            ["book_id"],
-            book_buckets,
-        )
-        month_counts = _add_counts(
-            store.read("month_counts", MONTH_COUNTS),
-            delta.select(added_month("date_added").alias("month"), "review_count", "rating_sum").where(
-                F.col("month").isNotNull()
-            ),
-            "month",
-        )
-        store.commit(
-            {"reviews": merged, "book_counts": book_counts, "month_counts": month_counts},
-            {"reviews": review_buckets, "book_counts": book_buckets, "month_counts": 0},
-            note=str(batch_id),
-        )
-    finally:
-        incoming.unpersist()
+    outputs = ReviewStreamOutputs(out_dir)
+    marker = join(outputs.committed, str(batch_id))
+    if path_exists(spark, marker):
+        return False
+    folder = f"batch={batch_id:010d}-{uuid.uuid4().hex[:12]}"
+    changes.select(*cleaning.REVIEW_COLUMNS).write.mode("errorifexists").parquet(join(outputs.log, folder))
+    return create_marker(spark, marker, folder)
 
 
 def run_review_stream(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    books: DataFrame | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start the stream over the Parquet files arriving in ``source_dir``; returns the query.
 
     With ``available_now`` the query processes everything present, in micro-batches of
     ``max_files_per_trigger`` files, and stops; rerunning it later resumes from the
-    checkpoint. ``books`` (the analytic catalogue) limits the per-book rollup to books in it.
+    checkpoint, state included.
     """
     outputs = ReviewStreamOutputs(out_dir)
     stream = (
@@ -168,28 +92,51 @@ def run_review_stream(
         .parquet(source_dir)
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_review_batch(spark, out_dir, batch, batch_id, books, buckets)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_changes(spark, out_dir, batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", outputs.checkpoint)
+    writer = (
+        best_ratings(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", outputs.checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def change_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every committed change row; a key appears once per batch that raised its rating."""
+    outputs = ReviewStreamOutputs(out_dir)
+    batches = [n for n in list_names(spark, outputs.committed) if n.isdigit()]
+    folders = [read_text(spark, join(outputs.committed, n)) for n in batches]
+    if not folders:
+        return spark.createDataFrame([], CLEAN_REVIEWS)
+    return spark.read.schema(CLEAN_REVIEWS).parquet(*[join(outputs.log, f) for f in folders])
+
+
 def analytic_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("reviews", CLEAN_REVIEWS)
-    return df if df is not None else spark.createDataFrame([], CLEAN_REVIEWS)
+    """The analytic reviews as of the last committed micro-batch: highest rating per key."""
+    return change_log(spark, out_dir).groupBy(*KEY).agg(F.max("rating").alias("rating")).select(
+        *cleaning.REVIEW_COLUMNS
+    )
 
 
-def book_review_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(book_id, review_count, avg_user_rating)`` of the reviews merged so far."""
-    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("book_counts", BOOK_COUNTS)
-    df = df if df is not None else spark.createDataFrame([], BOOK_COUNTS)
-    return df.select("book_id", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_user_rating"))
+def book_review_counts(spark: SparkSession, out_dir: str, books: DataFrame) -> DataFrame:
+    """``(book_id, review_count, avg_user_rating)`` over reviews of books in ``books``."""
+    reviews = analytic_reviews(spark, out_dir)
+    hot = hot_keys(change_log(spark, out_dir).select("book_id"), ["book_id"])
+    enriched = skew_join(reviews, books.select("book_id").distinct(), "book_id", "left_semi", hot=hot)
+    return enriched.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_user_rating")
+    )
 
 
 def monthly_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(month, review_count, average_rating)`` of the reviews merged so far."""
-    df = VersionedTables(spark, ReviewStreamOutputs(out_dir).tables).read("month_counts", MONTH_COUNTS)
-    df = df if df is not None else spark.createDataFrame([], MONTH_COUNTS)
-    return df.select("month", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("average_rating"))
+    """``(month, review_count, average_rating)`` by the month each review was added."""
+    reviews = analytic_reviews(spark, out_dir).withColumn("month", added_month("date_added"))
+    return (
+        reviews.where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("average_rating"))
+    )

@@ -92,22 +92,24 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_tables, scratch
         assert canonical(spark_rows(got), got.columns) == canonical(spark_rows(want), want.columns)
 
 
-def test_stream_merge_keeps_late_higher_rating_and_skips_replays(spark, scratch):
+def test_change_log_keeps_late_higher_rating_and_skips_replays(spark, scratch):
     out = scratch + "/stream"
-    rows1 = [("u", "b", "r1", 2, "t", "2015-03-02", None), ("v", "b", "r2", 4, None, "Tue Jul 25 10:02:50 -0700 2017", None)]
+    rows1 = [("u", "b", "r1", 2, "t", "2015-03-02", None), ("v", "b", "r2", 4, None, "Tue Jul 25 10:02:50 -0700 2017", None),
+             ("x", "gone", "r4", 3, "t", "2015-03-02", None)]
     rows2 = [("u", "b", "r1", 5, "t", "2015-03-02", None), ("w", "b", "r3", 0, "t", "2015-03-02", None)]
     books = spark.createDataFrame([("b",)], "book_id string")
-    review_stream.merge_review_batch(spark, out, spark.createDataFrame(rows1, REVIEWS_RAW), 0, books)
-    review_stream.merge_review_batch(spark, out, spark.createDataFrame(rows2, REVIEWS_RAW), 1, books)
+    changes = lambda rows: review_stream.best_ratings(spark.createDataFrame(rows, REVIEWS_RAW))
+    assert review_stream.append_changes(spark, out, changes(rows1), 0)
+    assert review_stream.append_changes(spark, out, changes(rows2), 1)
     # A different batch under an id already committed is a replay and must be skipped.
     replay = [("z", "b", "r9", 5, "t", "2015-03-02", None)]
-    review_stream.merge_review_batch(spark, out, spark.createDataFrame(replay, REVIEWS_RAW), 1, books)
+    assert not review_stream.append_changes(spark, out, changes(replay), 1)
     got = sorted((r.user_id, r.rating) for r in review_stream.analytic_reviews(spark, out).collect())
-    assert got == [("u", 5.0), ("v", 4.0)]
-    counts = review_stream.book_review_counts(spark, out).collect()
+    assert got == [("u", 5.0), ("v", 4.0), ("x", 3.0)]
+    counts = review_stream.book_review_counts(spark, out, books).collect()
     assert [(r.book_id, r.review_count, r.avg_user_rating) for r in counts] == [("b", 2, 4.5)]
     months = sorted((r.month, r.review_count, r.average_rating) for r in review_stream.monthly_reviews(spark, out).collect())
-    assert months == [("2015-03", 1, 5.0), ("2017-07", 1, 4.0)]
+    assert months == [("2015-03", 2, 4.0), ("2017-07", 1, 4.0)]
 
 
 def test_stream_resumes_from_its_checkpoint(spark, small_tables, scratch):
