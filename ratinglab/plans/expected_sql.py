@@ -434,3 +434,22 @@ ranked AS (
   FROM per_book p JOIN links l ON p.book_id = l.book_id
 )
 SELECT genre, CAST(rank AS INTEGER) AS rank, book_id, book_title, review_count FROM ranked WHERE rank <= 5"""
+
+
+def _count_of(name: str, statement: str) -> str:
+    return f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({statement})"
+
+
+# Row counts of the seven report tables the reporting stage writes.
+ANALYTICS_REPORTS_SQL = "\nUNION ALL\n".join(
+    _count_of(name, statement)
+    for name, statement in [
+        ("top_reviewed_books", TOP_REVIEWED_BOOKS_SQL),
+        ("review_length_summary", REVIEW_LENGTH_SUMMARY_SQL),
+        ("review_length_categories", REVIEW_LENGTH_CATEGORIES_SQL),
+        ("review_count_vs_rating", REVIEW_COUNT_VS_RATING_SQL),
+        ("most_active_users", MOST_ACTIVE_USERS_SQL),
+        ("publication_year_trends", PUBLICATION_YEAR_TRENDS_SQL),
+        ("top_rateable_books", TOP_RATEABLE_BOOKS_SQL),
+    ]
+)

@@ -61,6 +61,7 @@ CASES = {
     "stage_counts": (q.stage_counts, sql.STAGE_COUNTS_SQL),
     "csv_round_trip_reviews": (q.csv_round_trip_reviews, sql.CSV_ROUND_TRIP_REVIEWS_SQL),
     "top_books_per_genre": (q.top_books_per_genre, sql.TOP_BOOKS_PER_GENRE_SQL),
+    "analytics_reports": (q.analytics_reports, sql.ANALYTICS_REPORTS_SQL),
 }
 
 
