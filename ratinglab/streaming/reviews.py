@@ -26,7 +26,7 @@ from ..functions.dates import added_month
 from ..operators import cleaning
 from ..operators.joins import hot_keys, skew_join
 from ..schemas import CLEAN_REVIEWS, REVIEWS_RAW
-from ..sources.storage import create_marker, join, list_names, path_exists, read_text
+from ..sources.storage import create_marker, join, list_names
 
 KEY = list(cleaning.REVIEW_KEY)
 
@@ -56,20 +56,27 @@ def best_ratings(raw_reviews: DataFrame) -> DataFrame:
     return kept.groupBy(*KEY).agg(F.max("rating").alias("rating")).select(*cleaning.REVIEW_COLUMNS)
 
 
+def _batch_tag(batch_id: int) -> str:
+    return f"{batch_id:010d}"
+
+
 def append_changes(spark: SparkSession, out_dir: str, changes: DataFrame, batch_id: int) -> bool:
     """Append one micro-batch of changed keys to the log; False if that batch is already committed.
 
-    The rows go to a fresh folder first; the marker ``_committed/<batch_id>`` naming the
-    folder is created last, so a batch that dies half-way stays invisible and its replay
-    writes a new folder.
+    The rows go to a fresh folder ``batch=<id>-<attempt>`` first; the empty marker
+    ``_committed/<id>-<attempt>`` is created last, so a batch that dies half-way stays
+    invisible and its replay writes a new folder. Readers find every committed folder
+    with one listing of the markers.
     """
     outputs = ReviewStreamOutputs(out_dir)
-    marker = join(outputs.committed, str(batch_id))
-    if path_exists(spark, marker):
+    tag = _batch_tag(batch_id)
+    if any(n.startswith(tag + "-") for n in list_names(spark, outputs.committed)):
         return False
-    folder = f"batch={batch_id:010d}-{uuid.uuid4().hex[:12]}"
-    changes.select(*cleaning.REVIEW_COLUMNS).write.mode("errorifexists").parquet(join(outputs.log, folder))
-    return create_marker(spark, marker, folder)
+    attempt = f"{tag}-{uuid.uuid4().hex[:12]}"
+    changes.select(*cleaning.REVIEW_COLUMNS).write.mode("errorifexists").parquet(
+        join(outputs.log, f"batch={attempt}")
+    )
+    return create_marker(spark, join(outputs.committed, attempt))
 
 
 def run_review_stream(
@@ -108,11 +115,10 @@ def run_review_stream(
 def change_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every committed change row; a key appears once per batch that raised its rating."""
     outputs = ReviewStreamOutputs(out_dir)
-    batches = [n for n in list_names(spark, outputs.committed) if n.isdigit()]
-    folders = [read_text(spark, join(outputs.committed, n)) for n in batches]
-    if not folders:
+    attempts = [n for n in list_names(spark, outputs.committed) if not n.startswith(".")]
+    if not attempts:
         return spark.createDataFrame([], CLEAN_REVIEWS)
-    return spark.read.schema(CLEAN_REVIEWS).parquet(*[join(outputs.log, f) for f in folders])
+    return spark.read.schema(CLEAN_REVIEWS).parquet(*[join(outputs.log, f"batch={a}") for a in attempts])
 
 
 def analytic_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
