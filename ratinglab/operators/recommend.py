@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .blocks import score_blocks
 from .joins import skew_join
 
 
@@ -23,19 +24,53 @@ def flatten_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
+def top_books(user_factors: DataFrame, item_factors: DataFrame, n: int = 10, dim: int | None = None) -> DataFrame:
+    """For each user factor row, the ``n`` trained books with the highest dot product.
+
+    Ties go to the smaller ``book_index``. Scoring runs in blocks of users and books (see
+    :func:`~ratinglab.operators.blocks.score_blocks`), so only each user's best candidates
+    per book block are shuffled. Returns ``(user_index, rank, book_index, predicted_rating)``
+    with the dot product as a 32-bit float, like the model's own predictions. ``dim`` is
+    the factor length (the model's rank); it is read from the data when not given.
+    """
+    queries = user_factors.select(
+        F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("vector")
+    )
+    items = item_factors.select(
+        F.col("id").cast("long").alias("book_index"),
+        F.lpad(F.col("id").cast("string"), 10, "0").alias("book_id"),
+        "features",
+    )
+    if dim is None:
+        first = user_factors.select(F.size("features")).first()
+        if first is None:
+            return user_factors.sparkSession.createDataFrame(
+                [], "user_index int, rank int, book_index int, predicted_rating float"
+            )
+        dim = int(first[0])
+    top = score_blocks(queries, items, dim, k=n)
+    return top.select(
+        F.col("qid").cast("int").alias("user_index"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("book_index").cast("int").alias("book_index"),
+        F.col("score").cast("float").alias("predicted_rating"),
+    )
+
+
 def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring trained books for each given user, books already rated included.
 
-    Users without trained factors give no rows. Scoring is MLlib's blocked product of the
-    factor tables with a bounded top-k per user.
+    Users without trained factors give no rows; ties go to the smaller book index.
     """
-    recs = model.recommendForUserSubset(users.select("user_index"), n)
-    return flatten_recommendations(recs)
+    chosen = model.userFactors.join(
+        users.select(F.col("user_index").alias("id")).distinct(), "id", "left_semi"
+    )
+    return top_books(chosen, model.itemFactors, n, model.rank)
 
 
 def recommend_for_all_users(model: ALSModel, n: int = 10) -> DataFrame:
-    """The ``n`` highest-scoring trained books for every trained user."""
-    return flatten_recommendations(model.recommendForAllUsers(n))
+    """The ``n`` highest-scoring trained books for every trained user; ties to the smaller index."""
+    return top_books(model.userFactors, model.itemFactors, n, model.rank)
 
 
 def describe_recommendations(

@@ -83,3 +83,16 @@ def test_random_split_and_sample_are_disjoint_and_complete(spark):
     split = training.split_ratings(df, method="random")
     assert split.count() == 500 and split.select("user_id").distinct().count() == 500
     assert 0 < training.sample_ratings(df.drop("user_index", "book_index"), method="random").count() < 500
+
+
+def test_top_books_breaks_ties_by_smaller_index(spark):
+    users = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "id int, features array<float>")
+    items = spark.createDataFrame(
+        [(4, [1.0, 0.0]), (2, [1.0, 0.0]), (7, [0.5, 0.5]), (3, [0.0, 2.0]), (9, [1.0, 0.0])],
+        "id int, features array<float>",
+    )
+    got = recommend.top_books(users, items, n=3).orderBy("user_index", "rank").collect()
+    assert [(r.user_index, r["rank"], r.book_index, r.predicted_rating) for r in got] == [
+        (0, 1, 2, 1.0), (0, 2, 4, 1.0), (0, 3, 9, 1.0),
+        (1, 1, 3, 2.0), (1, 2, 7, 0.5), (1, 3, 2, 0.0),
+    ]
