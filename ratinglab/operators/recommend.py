@@ -124,3 +124,14 @@ def recommendations_for_user(recs: DataFrame, user_id: str) -> DataFrame:
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Sorted distinct non-NULL values of ``col``."""
     return df.select(col).dropna().distinct().orderBy(col)
+
+
+def book_recommendation_counts(lists: DataFrame) -> DataFrame:
+    """Per book: in how many readers' lists it appears and its mean predicted rating there.
+
+    ``lists`` holds one row per (reader, book) recommendation; the count is combined
+    map-side, so a book in every list costs one partial row per task.
+    """
+    return lists.groupBy("book_index", "book_id").agg(
+        F.count(F.lit(1)).alias("reader_count"), F.avg("predicted_rating").alias("mean_predicted_rating")
+    )

@@ -360,3 +360,21 @@ def top_books_per_genre(enriched: DataFrame, books_raw: DataFrame, n: int = 5) -
         .where(F.col("rank") <= n)
         .select("genre", F.col("rank").cast("int").alias("rank"), "book_id", "book_title", "review_count")
     )
+
+
+def reader_rating_bias(enriched: DataFrame) -> DataFrame:
+    """Per reader: mean own rating, mean catalogue rating of the books reviewed, and the gap.
+
+    A positive ``rating_bias`` marks a generous reader, a negative one a harsh reader.
+    Books without a catalogue rating are left out of the catalogue mean; the bias is NULL
+    when none of the reader's books has one. One grouped pass over the enriched reviews.
+    """
+    return (
+        enriched.groupBy("user_id")
+        .agg(
+            _count().alias("review_count"),
+            F.avg("rating").alias("reader_mean"),
+            F.avg("average_rating").alias("catalogue_mean"),
+        )
+        .withColumn("rating_bias", F.col("reader_mean") - F.col("catalogue_mean"))
+    )

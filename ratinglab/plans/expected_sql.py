@@ -453,3 +453,8 @@ ANALYTICS_REPORTS_SQL = "\nUNION ALL\n".join(
         ("top_rateable_books", TOP_RATEABLE_BOOKS_SQL),
     ]
 )
+
+READER_RATING_BIAS_SQL = BASE + """
+SELECT user_id, count(*) AS review_count, avg(rating) AS reader_mean, avg(average_rating) AS catalogue_mean,
+       avg(rating) - avg(average_rating) AS rating_bias
+FROM enriched GROUP BY user_id"""

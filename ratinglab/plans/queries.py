@@ -496,3 +496,13 @@ def top_books_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommended_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct readers who have batch recommendations."""
     return recommend.distinct_values(batch_recommendations(spark, tables_dir), "user_id")
+
+
+def reader_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reader: mean own rating against the catalogue rating of the books reviewed."""
+    return reports.reader_rating_bias(_enriched(spark, tables_dir))
+
+
+def book_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book: how many trained readers have it in their top 10, from the stored lists."""
+    return recommend.book_recommendation_counts(all_user_recommendations(spark, tables_dir))

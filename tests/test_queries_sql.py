@@ -94,3 +94,21 @@ def test_top_k_reports_are_ordered(spark, data_root):
     assert keys == sorted(keys) and len(rows) == 10
     users = q.most_active_users(spark, path).collect()
     assert [(-r.total_reviews, r.user_id) for r in users] == sorted((-r.total_reviews, r.user_id) for r in users)
+
+
+def test_reader_rating_bias_matches_sql_within_rounding(spark, folder):
+    # Means of the same values summed in another order differ in the last bits, and a gap
+    # of two equal means can come out as a tiny non-zero number, so compare absolutely.
+    path, con = folder
+    got = {r.user_id: r for r in q.reader_rating_bias(spark, path).collect()}
+    want = con.sql(sql.READER_RATING_BIAS_SQL).df()
+    assert len(got) == len(want)
+    for row in want.itertuples(index=False):
+        mine = got[row.user_id]
+        assert mine.review_count == row.review_count
+        for name in ("reader_mean", "catalogue_mean", "rating_bias"):
+            a, b = getattr(mine, name), getattr(row, name)
+            if b is None or b != b:
+                assert a is None
+            else:
+                assert abs(a - b) <= 1e-9
