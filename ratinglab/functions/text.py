@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points U+0000 to U+0020: control characters and the space.
-EDGE_CHARS = r"[\x00-\x20]"
 # Code points U+0000 to U+001F: control characters only; DEL (U+007F) is kept.
 CONTROL_CHARS = r"[\x00-\x1F]"
 # The six ASCII white-space characters that separate words in review text:
@@ -16,7 +14,8 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-# The same 33 code points as one string, for Spark's character-set trim.
+# Code points U+0000 to U+0020 (control characters and the space) as one string, for
+# Spark's character-set trim.
 EDGE_CHAR_SET = "".join(chr(code) for code in range(0x21))
 
 
