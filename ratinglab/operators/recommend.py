@@ -48,7 +48,7 @@ def top_books(user_factors: DataFrame, item_factors: DataFrame, n: int = 10, dim
                 [], "user_index int, rank int, book_index int, predicted_rating float"
             )
         dim = int(first[0])
-    top = score_blocks(queries, items, dim, k=n)
+    top = score_blocks(queries, items, dim, k=n, unique_ids=True)
     return top.select(
         F.col("qid").cast("int").alias("user_index"),
         F.col("rank").cast("int").alias("rank"),
