@@ -246,7 +246,7 @@ def _prepared(spark, tables_dir):
 
 def _split_all(spark, tables_dir):
     """Indexed and split ratings over all prepared ratings (no sample)."""
-    indexed, users, books = training.index_ids(_prepared(spark, tables_dir))
+    indexed, users, books = training_plans.indexed_ratings(_prepared(spark, tables_dir))
     return training.split_ratings(indexed), users, books
 
 
@@ -269,7 +269,7 @@ def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ratings with dense frequency-ordered reader and book indexes."""
-    return training.index_ids(_prepared(spark, tables_dir))[0]
+    return training_plans.indexed_ratings(_prepared(spark, tables_dir))[0]
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +359,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save a freshly trained model and its dictionaries, reload them, and predict with both."""
     t = analytic_tables(spark, tables_dir)
     sample = training.sample_ratings(training.prepare_ratings(t.clean_reviews), 0.10)
-    indexed, users, books_dict = training.index_ids(sample)
+    indexed, users, books_dict = training_plans.indexed_ratings(sample)
     split = training.split_ratings(indexed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

@@ -21,6 +21,23 @@ from .stages import run_concurrently
 MODEL_NAME = "ALS collaborative filtering"
 
 
+def dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reader and book dictionaries of ``ratings``, built as two concurrent Spark jobs."""
+    built = run_concurrently({
+        "users": lambda: training.frequency_dictionary(ratings, "user_id", "user_index"),
+        "books": lambda: training.frequency_dictionary(ratings, "book_id", "book_index"),
+    })
+    return built["users"], built["books"]
+
+
+def indexed_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(indexed, user_dictionary, book_dictionary)`` as ``training.index_ids``, dictionaries built concurrently."""
+    users, books = dictionaries(ratings)
+    with_users = training.apply_dictionary(ratings, users, "user_id", hot_keys(ratings, ["user_id"]))
+    indexed = training.apply_dictionary(with_users, books, "book_id", hot_keys(ratings, ["book_id"]))
+    return indexed.select("user_id", "book_id", "user_index", "book_index", "rating"), users, books
+
+
 def train_recommender(
     spark: SparkSession,
     clean_reviews: DataFrame,
@@ -37,8 +54,7 @@ def train_recommender(
     """
     prepared = training.prepare_ratings(clean_reviews)
     sample = training.sample_ratings(prepared, fraction, seed)
-    users = training.frequency_dictionary(sample, "user_id", "user_index")
-    books_dict = training.frequency_dictionary(sample, "book_id", "book_index")
+    users, books_dict = dictionaries(sample)
     run_concurrently({
         "users": lambda: users.write.mode("overwrite").parquet(join(out_dir, "stage", "user_dictionary")),
         "books": lambda: books_dict.write.mode("overwrite").parquet(join(out_dir, "stage", "book_dictionary")),
