@@ -1,0 +1,47 @@
+"""Connected components of a link table, entirely as DataFrame steps.
+
+Alternates two steps until nothing changes: every node hands its larger neighbours to its
+smallest neighbour, then hands its smaller neighbours and itself to the smallest of them.
+Each step keeps the components and never adds links, and the number of steps grows with the
+logarithm of their size. A node with very many links is spread over several tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..operators.joins import hot_keys_from_counts, shuffle_partitions, skew_join
+from .rows import frozen
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` with every ``a``'s smallest ``b`` (or ``a`` itself if smaller) as ``least``."""
+    nodes = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"), F.count(F.lit(1)).alias("n"))
+    hot = hot_keys_from_counts(nodes.select("a", "n"), ["a"], "n", shuffle_partitions(links))
+    return skew_join(links, nodes.select("a", "least"), "a", hot=hot)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a"))
+    return _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    told = _to_smallest(down)
+    return told.select("b", "least").union(told.select("a", "least")).toDF("a", "b").where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node but the roots.
+
+    ``links`` has two columns of one orderable type; direction, repeats and loops do not matter.
+    """
+    print_of = (F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40))))
+    links = frozen(links.toDF("a", "b").where("a <> b").distinct())
+    before, now = None, links.agg(*print_of).first()
+    while now != before and now[0]:
+        links = frozen(_small_star(_large_star(links)))
+        before, now = now, links.agg(*print_of).first()
+    return links.toDF("node", "root")
