@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import skew_join
+from ..sources.storage import output_dir
 from ..sources.tables import read_table
-from . import exact_dedup, mixing, pii, repeats, simhash, toxicity
+from . import exact_dedup, mixing, pii, repeats, simhash, toxicity, warc
+from .rows import frozen
 
 TOXIC_FROM = 0.3
 
@@ -63,3 +68,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once strings of an earlier document are removed."""
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and give, per page, what reading the archives back shows."""
+    path = output_dir(spark, tables_dir, "web_archives", uuid.uuid4().hex)
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    records = warc.read_archives(spark, path)
+    payloads = frozen(
+        warc.read_responses(records).select(
+            "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+        )
+    )
+    pages = records.where("kind <> 'continuation'").select("record_id", "kind", "refers_to", F.coalesce("refers_to", "record_id").alias("content_id"))
+    page_number = lambda urn: F.regexp_extract(urn, r":(-?\d+)>$", 1).cast("long")
+    return skew_join(pages, payloads.withColumnRenamed("record_id", "content_id"), "content_id").select(
+        page_number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("kind").alias("record_type"),
+        page_number("refers_to").alias("refers_to"),
+    )
