@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import skew_join
 from ..sources.storage import output_dir
 from ..sources.tables import read_table
-from . import exact_dedup, mixing, pii, repeats, simhash, toxicity, warc
+from . import decontaminate, exact_dedup, html_text, mixing, pii, repeats, simhash, toxicity, warc
 from .rows import frozen
 
 TOXIC_FROM = 0.3
@@ -89,3 +89,14 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         page_number("refers_to").alias("refers_to"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page, laid out as plain text."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or a paraphrase of one, with the item."""
+    leaks = decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return leaks.withColumnRenamed("id", "doc_id")
