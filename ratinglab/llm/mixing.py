@@ -129,3 +129,13 @@ def mix(
     extra = (F.col("place") <= F.col("total") % F.col("n")).cast("long")
     copies = F.floor(F.col("total") / F.col("n")) + extra
     return ranked.join(planned, same).select("id", "d.size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", copies_col: str = "copies", **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with their number of copies; rows without an id are left out.
+
+    A column of ``docs`` named like ``copies_col`` is replaced.
+    """
+    taken = mix(docs, id_col, **options).where("copies > 0").select(F.col("id").alias("_taken_id"), F.col("copies").alias("_taken_copies"))
+    joined = docs.join(taken, docs[id_col] == taken["_taken_id"])
+    return joined.withColumn(copies_col, F.col("_taken_copies")).drop("_taken_id", "_taken_copies")

@@ -16,11 +16,12 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import frozen, keyed_texts, map_texts
+from .rows import filled, frozen, keyed_texts, map_texts
 
 STEMS = (4, 5, 6)
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
@@ -171,3 +172,13 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id`` and ``score`` from 0 to 1."""
     return map_texts(keyed_texts(docs, id_col, text_col), lambda text: (model.score(text),), "score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more; texts are scored where they are read."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: model.score(text) < threshold).astype(bool)
+
+    return docs.where(clean(filled(text_col)))
