@@ -8,11 +8,13 @@ logarithm of their size. A node with very many links is spread over several task
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys_from_counts, shuffle_partitions, skew_join
-from .rows import frozen
+from ..sources.storage import join, remove_folder, shared_root
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -38,10 +40,18 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one orderable type; direction, repeats and loops do not matter.
     """
-    print_of = (F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40))))
-    links = frozen(links.toDF("a", "b").where("a <> b").distinct())
-    before, now = None, links.agg(*print_of).first()
+    spark, folder = links.sparkSession, join(shared_root(links.sparkSession), "ratinglab", "components", uuid.uuid4().hex)
+    state = (F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40))))
+
+    def stored(table: DataFrame, step: int) -> tuple[DataFrame, tuple]:
+        # A written table, unlike a checkpoint, also has its true size for the next plan.
+        table.write.parquet(join(folder, str(step)))
+        table = spark.read.schema(table.schema).parquet(join(folder, str(step)))
+        return table, tuple(table.agg(*state).first())
+
+    (links, now), before, step = stored(links.toDF("a", "b").where("a <> b").distinct(), 0), None, 0
     while now != before and now[0]:
-        links = frozen(_small_star(_large_star(links)))
-        before, now = now, links.agg(*print_of).first()
+        before, step = now, step + 1
+        links, now = stored(_small_star(_large_star(links)), step)
+        remove_folder(spark, join(folder, str(step - 1)))
     return links.toDF("node", "root")

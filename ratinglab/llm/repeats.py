@@ -33,7 +33,7 @@ from ..operators.joins import shuffle_partitions
 from .rows import filled
 
 LENGTH, GRAM = 50, 24
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 32 << 20
+BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 SLICE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
