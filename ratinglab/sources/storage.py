@@ -91,6 +91,12 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it."""
     fs, hpath, _ = _hadoop_fs(spark, path)
