@@ -91,7 +91,7 @@ def review_length_histogram(enriched: DataFrame, bins: int = 30) -> DataFrame:
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     binned = per_length.crossJoin(F.broadcast(bounds)).select(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1)).alias("bin"),
+        F.least(F.floor((F.col("x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int"), F.lit(bins - 1)).alias("bin"),
         "_n",
     )
     counts = binned.groupBy("bin").agg(F.sum("_n").alias("review_count"))

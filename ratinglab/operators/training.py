@@ -119,15 +119,13 @@ def train_als(
     reg: float = 0.1,
     nonnegative: bool = True,
     seed: int = SEED,
-    blocks: int | None = None,
+    blocks: int = 10,
 ) -> ALSModel:
     """Explicit-feedback ALS on ``user_index, book_index, rating``; always seeded.
 
-    ``blocks`` sets the user and item block counts (the solver's parallelism); by default
-    it follows the cluster's default parallelism, at least 10.
+    ``blocks`` sets the user and item block counts (the solver's parallelism). The model
+    depends on it, so it is fixed rather than taken from the cluster; raise it with the data.
     """
-    if blocks is None:
-        blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,

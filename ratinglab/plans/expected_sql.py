@@ -160,7 +160,7 @@ bounds AS (
   FROM raw_bounds WHERE mn IS NOT NULL
 ),
 b AS (SELECT lo, hi, (hi - lo) / CAST(30 AS DOUBLE) AS w FROM bounds),
-binned AS (SELECT least(CAST(floor((x - lo) / w) AS INTEGER), 29) AS bin FROM xs, b),
+binned AS (SELECT least(CAST(floor((x - lo) * 30 / (hi - lo)) AS INTEGER), 29) AS bin FROM xs, b),
 counts AS (SELECT bin, count(*) AS c FROM binned GROUP BY bin),
 all_bins AS (SELECT CAST(i AS INTEGER) AS bin, lo, w FROM b, range(30) t(i))
 SELECT a.bin, a.lo + a.bin * a.w AS bin_start, a.lo + (a.bin + 1) * a.w AS bin_end,

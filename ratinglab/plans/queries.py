@@ -97,10 +97,15 @@ def book_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.book_review_stats(_enriched(spark, tables_dir))
 
 
+def most_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most reviewed books, without writing a report table."""
+    return reports.top_reviewed_books(_enriched(spark, tables_dir))
+
+
 def top_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most reviewed books, written as a report table."""
     return _store_report(spark, tables_dir, "top_reviewed_books",
-                         reports.top_reviewed_books(_enriched(spark, tables_dir)),
+                         most_reviewed_books(spark, tables_dir),
                          F.desc("review_count"), F.asc("book_id"))
 
 
@@ -340,9 +345,11 @@ def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def recommendations_for_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch recommendations of the most active sampled reader (user index 0)."""
+def recommendations_for_user(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
+    """One reader's batch recommendations, best first; by default of the most active sampled reader."""
     recs = batch_recommendations(spark, tables_dir)
+    if user_id is not None:
+        return recommend.recommendations_for_user(recs, user_id)
     first_user = _bundle(spark, tables_dir).user_dictionary.where(F.col("user_index") == 0)
     return recommend.recommendations_for_users(recs, first_user)
 

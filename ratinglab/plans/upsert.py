@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning
 from ..schemas import CLEAN_BOOKS
-from ..sources.storage import BUCKET, VersionedTables, with_bucket
+from ..sources.storage import BUCKET, ConcurrentCommit, VersionedTables, with_bucket
 
 TABLE = "books"
 DEFAULT_BUCKETS = 64
@@ -32,15 +32,20 @@ def merge_books_batch(
     distinct bucket numbers of the batch (at most ``buckets`` integers) reach the driver.
     """
     store = VersionedTables(spark, table_path)
-    buckets = store.buckets(TABLE) or buckets
-    incoming = with_bucket(cleaning.clean_books(raw_batch), ["book_id"], buckets)
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    current = store.read(TABLE, CLEAN_BOOKS, touched)
-    combined = incoming.drop(BUCKET)
-    if current is not None:
-        combined = current.unionByName(combined)
-    merged = with_bucket(cleaning.dedup_books(combined), ["book_id"], buckets)
-    return store.commit({TABLE: merged}, {TABLE: buckets}, note="books batch")
+    while True:
+        version = store.manifest()
+        layout = version["tables"].get(TABLE, {}).get("buckets") or buckets
+        incoming = with_bucket(cleaning.clean_books(raw_batch), ["book_id"], layout)
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = store.read(TABLE, CLEAN_BOOKS, touched, version)
+        combined = incoming.drop(BUCKET)
+        if current is not None:
+            combined = current.unionByName(combined)
+        merged = with_bucket(cleaning.dedup_books(combined), ["book_id"], layout).repartition(BUCKET)
+        try:
+            return store.commit({TABLE: merged}, {TABLE: layout}, note="books batch", based_on=version)
+        except ConcurrentCommit:
+            continue  # merge again, on top of what the other writer committed
 
 
 def read_books_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -6,14 +6,17 @@ Every reader takes a fixed schema so no inference pass runs over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .storage import list_names, path_exists
 
 # Options that make a CSV folder round-trip text exactly: quotes are escaped by doubling,
 # NULL is written as \N and '' as "" so the two stay distinct, and no white space is
-# trimmed. Text consisting of exactly \N reads back as NULL, as with any NULL marker.
+# trimmed. A backslash at the start of a text is doubled, so the text \N is not NULL.
 LOSSLESS_CSV = {
     "header": "true",
     "quote": '"',
@@ -37,16 +40,26 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def _per_text(schema: T.StructType, change: Callable[[Column], Column]) -> list[Column]:
+    """All columns, with ``change`` applied to the text ones."""
+    return [change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in schema]
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    """Take off the backslash that :func:`write_csv` puts before a leading one, so that text ``\\N`` is not NULL."""
+    return df.select(_per_text(df.schema, lambda c: F.regexp_replace(c, r"^\\\\", r"\\")))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a headed CSV folder, replacing it, with options that keep text unchanged."""
     options = dict(LOSSLESS_CSV, header=str(header).lower())
-    df.write.mode("overwrite").options(**options).csv(path)
+    df.select(_per_text(df.schema, lambda c: F.regexp_replace(c, r"^\\", r"\\\\"))).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a schema; multi-line records allowed."""
     options = dict(LOSSLESS_CSV, header=str(header).lower(), multiLine="true", mode="PERMISSIVE")
-    return spark.read.schema(schema).options(**options).csv(path)
+    return _unescaped(spark.read.schema(schema).options(**options).csv(path))
 
 
 def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,4 +85,4 @@ def read_result_folder(spark: SparkSession, path: str, schema: T.StructType) ->
     if not path_exists(spark, path) or not csv_parts:
         return spark.createDataFrame([], schema)
     options = dict(LOSSLESS_CSV, multiLine="true", mode="PERMISSIVE", pathGlobFilter="*.csv")
-    return spark.read.schema(schema).options(**options).csv(path)
+    return _unescaped(spark.read.schema(schema).options(**options).csv(path))

@@ -117,6 +117,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Number and text of the newest version published in ``folder``."""
+    versions = [int(n) for n in list_names(spark, folder) if n.isdigit()]
+    return (max(versions), read_text(spark, join(folder, str(max(versions))))) if versions else None
+
+
+def publish_version(spark: SparkSession, folder: str, version: int, text: str) -> bool:
+    """Publish ``text`` as a version, whole or not at all; False if another writer has that number.
+
+    The text is written aside first and then renamed, which fails where the name is taken.
+    """
+    aside = join(folder, f"_writing-{uuid.uuid4().hex}")
+    write_text(spark, aside, text)
+    fs, source, jvm = _hadoop_fs(spark, aside)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    plain = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    target = join(folder, str(version))
+    try:
+        files.rename(source, jvm.org.apache.hadoop.fs.Path(target), plain)
+    except Exception:
+        fs.delete(source, False)
+        if path_exists(spark, target):
+            return False
+        raise
+    return True
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed the version that this one was based before."""
+
+
 BUCKET = "_bucket"
 
 
@@ -132,9 +163,10 @@ class VersionedTables:
 
     Each table is either bucketed (rows carry a ``_bucket`` column, written as
     ``_bucket=<b>`` folders) or whole. A commit writes only the buckets it changes, into a
-    fresh attempt folder, then a manifest naming, for every bucket of every table, the
-    folder that holds its current rows, and finally the marker ``_committed/<n>``. Readers
-    take the highest committed version, so a write that dies half-way is never seen, and a
+    fresh attempt folder, and then publishes ``_committed/<n>``: a manifest naming, for every
+    bucket of every table, the folder that holds its current rows. Of two writers that start
+    from one version, one publishes and the other gets ``ConcurrentCommit`` and has to merge
+    again. Readers take the highest committed version, so a write that dies half-way is never seen, and a
     merge touching a few keys rewrites a few buckets rather than the whole table. Nothing
     is ever deleted: earlier versions stay readable.
     """
@@ -144,15 +176,11 @@ class VersionedTables:
         self.path = path.rstrip("/")
 
     def current_version(self) -> int | None:
-        names = list_names(self.spark, join(self.path, "_committed"))
-        versions = sorted(int(n) for n in names if n.isdigit())
-        return versions[-1] if versions else None
+        return self.manifest()["version"]
 
     def manifest(self) -> dict:
-        version = self.current_version()
-        if version is None:
-            return {"version": None, "note": None, "tables": {}}
-        return json.loads(read_text(self.spark, join(self.path, "_manifest", f"{version}.json")))
+        latest = latest_version(self.spark, join(self.path, "_committed"))
+        return json.loads(latest[1]) if latest else {"version": None, "note": None, "tables": {}}
 
     def note(self) -> str | None:
         return self.manifest()["note"]
@@ -161,9 +189,12 @@ class VersionedTables:
         table = self.manifest()["tables"].get(name)
         return None if table is None else table["buckets"]
 
-    def read(self, name: str, schema, buckets=None) -> DataFrame | None:
-        """Rows of table ``name`` (all buckets, or only ``buckets``); None if it was never written."""
-        table = self.manifest()["tables"].get(name)
+    def read(self, name: str, schema, buckets=None, manifest: dict | None = None) -> DataFrame | None:
+        """Rows of table ``name`` (all buckets, or only ``buckets``); None if it was never written.
+
+        ``manifest`` may name an earlier version; the default is the current one.
+        """
+        table = (manifest or self.manifest())["tables"].get(name)
         if table is None:
             return None
         if table["buckets"]:
@@ -179,13 +210,16 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, changes: dict[str, DataFrame], buckets: dict[str, int], note: str = "") -> int:
+    def commit(
+        self, changes: dict[str, DataFrame], buckets: dict[str, int], note: str = "", based_on: dict | None = None
+    ) -> int:
         """Write the changed tables (bucketed ones only for the buckets present) and commit.
 
         ``buckets[name]`` is the bucket count of a bucketed table (its rows carry
-        ``_bucket``) or 0 for a table written whole. Returns the committed version.
+        ``_bucket``) or 0 for a table written whole. ``based_on`` is the manifest that the
+        changes were computed from, by default the current one. Returns the committed version.
         """
-        previous = self.manifest()
+        previous = based_on or self.manifest()
         version = 0 if previous["version"] is None else previous["version"] + 1
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         tables = {name: dict(t, parts=dict(t["parts"])) for name, t in previous["tables"].items()}
@@ -212,7 +246,6 @@ class VersionedTables:
             else:
                 tables[name] = {"buckets": 0, "parts": {"*": folder}}
         manifest = {"version": version, "note": note, "tables": tables}
-        write_text(self.spark, join(self.path, "_manifest", f"{version}.json"), json.dumps(manifest))
-        if not create_marker(self.spark, join(self.path, "_committed", str(version)), folder):
-            raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
+        if not publish_version(self.spark, join(self.path, "_committed"), version, json.dumps(manifest)):
+            raise ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
         return version
