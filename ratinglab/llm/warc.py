@@ -1,6 +1,6 @@
 """Web pages as WARC archives: writing, and reassembling what was split.
 
-Archives are uncompressed WARC 1.1 files of a bounded number of records. A page becomes a
+Archives are gzip-compressed WARC 1.1 files of a bounded number of records. A page becomes a
 ``response`` record whose HTTP body has chunked transfer framing. Long records are cut into
 segments: the first keeps the page's record id, ``continuation`` records name it as their
 origin and carry a segment number, and the last one the total length. A page whose payload
@@ -13,6 +13,7 @@ total length, and decodes the chunks. Records in one piece are decoded where the
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -100,7 +101,7 @@ def write_archives(
                 yield pa.RecordBatch.from_arrays([pa.array(page_records(*page, date), pa.string())], names=["value"])
 
     written = rows.join(revisits, "id", "left").select("id", "url", "html", "digest", "refers_to").mapInArrow(records, "value string")
-    written.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    written.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -126,14 +127,15 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             rows = []
-            for head, block in parse_archive(content.as_py()):
+            for head, block in parse_archive(gzip.decompress(content.as_py())):
                 own, total = head["warc-record-id"], head.get("warc-segment-total-length")
                 segment = head.get("warc-segment-number")
                 rows.append((
                     own, head.get("warc-segment-origin-id", own), head["warc-type"], segment and int(segment), total and int(total),
                     head.get("warc-payload-digest", "").removeprefix("sha1:"), head.get("warc-refers-to"), block,
                 ))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
 def payload_of(block: bytes) -> bytes:
