@@ -131,7 +131,7 @@ def test_common_subsequence(one, other):
     for i, a in enumerate(one):
         for j, b in enumerate(other):
             best[i + 1, j + 1] = best[i, j] + 1 if a == b else max(best[i, j + 1], best[i + 1, j])
-    assert decontaminate.common_subsequence(np.array(one, int), np.array(other, int)) == best[-1, -1]
+    assert decontaminate.common_subsequence(decontaminate.word_positions(np.array(one, int)), len(one), other) == best[-1, -1]
 
 
 def test_exact_copies_equal_brute_force(spark):
