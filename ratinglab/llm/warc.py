@@ -27,6 +27,8 @@ from .rows import filled, frozen
 REVISIT_BYTES = 1000
 SEGMENT_CHARS, CHUNK_CHARS = 1 << 16, 1 << 12
 RECORDS_PER_FILE = 500
+#: Records go to the file writer once they hold so much.
+BATCH_BYTES = 1 << 20
 VERSION, END = "WARC/1.1", "\r\n\r\n"
 URN = "<urn:page:%s>"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -96,12 +98,17 @@ def write_archives(
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, size = [], 0
             for row in range(len(batch)):
-                page = [column[row].as_py() for column in batch.columns]
-                yield pa.RecordBatch.from_arrays([pa.array(page_records(*page, date), pa.string())], names=["value"])
+                found += page_records(*[column[row].as_py() for column in batch.columns], date)
+                size += len(batch.column(2)[row].as_buffer())
+                if size >= BATCH_BYTES or row == len(batch) - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["value"])
+                    found, size = [], 0
 
     written = rows.join(revisits, "id", "left").select("id", "url", "html", "digest", "refers_to").mapInArrow(records, "value string")
-    written.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    archives = written.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    archives.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
