@@ -93,12 +93,15 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     on text and id together, a key that no two documents share.
     """
     text = normalised(text_col)
-    keys = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    hashes = frozen(keys.select("key"))
+    hashes = frozen(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("sha")))
     words = filter_words(hashes.count())
-    marked = mark_possible_copies(keys, frozen(repeat_filter(hashes, words)), words)
-    possible = marked.where("possible").withColumn("sha", F.sha2("text", 256))
-    first = possible.groupBy("sha").agg(F.min("id").alias("first_id"))
+    seen = frozen(repeat_filter(hashes, words))
+    first = mark_possible_copies(hashes, seen, words).where("possible").groupBy("sha").agg(F.min("id").alias("first_id"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text).alias("key")
+    )
+    marked = mark_possible_copies(rows, seen, words)
+    possible = marked.where("possible").withColumn("sha", F.sha2(normalised("text"), 256))
     left, right = possible.alias("p"), first.alias("f")
     kept = left.join(right, (F.col("p.sha") == F.col("f.sha")) & F.col("p.id").eqNullSafe(F.col("f.first_id")), "left_semi")
     return marked.where(~F.col("possible")).select("row.*").unionByName(kept.select("row.*"))
