@@ -23,6 +23,8 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure
 BLOCKS = PARAGRAPHS | frozenset(
     "html body div section article aside nav header footer main address form fieldset li dt dd tr figcaption details summary caption".split()
 )
+#: What may stand in a head; anything else ends it, as authors may leave out its end tag.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
 #: What a start tag ends if it is open, looking no further out than the tags beside it.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -64,6 +66,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self._end({"p"}, SCOPES)
         if tag in ENDS:
@@ -80,6 +84,8 @@ class TreeBuilder(HTMLParser):
         self._end({tag}, SCOPES - {tag} if tag not in ("table", "html", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -132,10 +138,29 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
+def _preformatted(flow: list) -> list[str]:
+    """Lines of a flow whose text stays as it is; finished blocks stand on lines of their own."""
+    text, gap, ended = [], 0, PARAGRAPH  # ended: line ends that the text so far closes with
+    for part in flow:
+        if part in (LINE, PARAGRAPH):
+            gap = max(gap, part)
+            continue
+        block = isinstance(part, list)
+        own = "\n".join(part) if block else "\n" if part == BREAK else part
+        if not own:
+            continue
+        missing = max(0, max(gap, LINE if block else 0) - ended)
+        text += ["\n" * missing, own]
+        closing = len(own) - len(own.rstrip("\n"))
+        ended = closing + (ended + missing if closing == len(own) else 0)
+        gap = LINE if block else 0
+    return "".join(text).strip("\n").split("\n")
+
+
 def _finished(node: Node, flow: list, items: int) -> object:
     """What an element that needs its own lines leaves in the flow around it."""
     if node.tag == "pre":
-        return "".join(p if isinstance(p, str) else "\n" for p in flow if not isinstance(p, list)).strip("\n").split("\n")
+        return _preformatted(flow)
     lines = _lines(flow)
     if node.tag == "li":
         marker = f"{items}. " if items else "- "
@@ -160,7 +185,9 @@ def visible_text(html: str) -> str:
             if not stack:
                 break
             outer = stack[-1][2]
-            if node.tag in ("td", "th") and rows is not None:
+            if node.tag in ("td", "th") and rows is None:
+                outer.append(" ")
+            elif node.tag in ("td", "th"):
                 span = node.attributes.get("colspan") or ""
                 rows[-1:] = [[*(rows[-1] if rows else []), _lines(flow), *[[]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)]]
             elif node.tag == "table":
@@ -176,7 +203,10 @@ def visible_text(html: str) -> str:
         elif child.visible():
             if child.tag in BLOCKS:
                 flow.append(PARAGRAPH if child.tag in PARAGRAPHS else LINE)
-            own = [] if child.tag in ("td", "th", "table", "li", "pre", "blockquote") else flow
+            # Cells outside a table are text like any other, apart from what stands beside them.
+            own = [] if child.tag in ("table", "li", "pre", "blockquote") or child.tag in ("td", "th") and rows is not None else flow
+            if child.tag in ("td", "th") and rows is None:
+                flow.append(" ")
             if child.tag == "table":
                 rows = []
             elif child.tag == "tr" and rows is not None:

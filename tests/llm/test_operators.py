@@ -76,6 +76,19 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>no</title><meta charset=utf-8><body><p>one</html>", "one"),
+    ("<head><style>no</style><p>one</p><title>no</title>", "one"),
+    ("<head><title>no</title> one", "one"),
+    ("<td>one<td>two</td><tr><th>three <b>four</b></th></tr>", "one two\nthree four"),
+    ("<td><ul><li>one</ul>two", "- one\n\ntwo"),
+    ("<pre> a\n  b<ul><li>one<li>two</ul><table><tr><td>1<td>2</table><blockquote>three</blockquote>  c", " a\n  b\n\n- one\n- two\n\n1  2\n\n> three\n\n  c"),
+    ("<pre>a<br><br>b<div>c</div><div>d</div>", "a\n\nb\nc\nd"),
+])
+def test_text_stays_where_tags_are_left_out(page, text):
+    assert html_text.visible_text(page) == text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from(["<", ">", "/", "td", "tr", "table", "li", "ul", "p", "pre", " ", "x", "=", '"', "&", "!--", "<td>", "<tr>"]), max_size=60).map("".join))
 def test_malformed_pages_never_fail(page):
