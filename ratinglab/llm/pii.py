@@ -22,9 +22,25 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: Characters of a bank account number by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+        32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: The rest of an account number after its first four characters; in a country without a known size, as long as it gets.
+IBAN_REST = {size: re.compile(rf"(?:\x20?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])") for size in {*IBAN_SIZES.values()}}
+IBAN_REST[None] = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+
 #: Score of a confirmed span without context, and the words that raise it.
 KINDS = {
     "email": (0.9, ("mail", "contact", "write")),
@@ -67,6 +83,17 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _accounts(text: str) -> list[tuple[int, int]]:
+    """Bank accounts, each as long as its country has them, so that capitals or digits may follow after a space."""
+    found, free = [], 0
+    for match in IBAN_START.finditer(text):
+        rest = IBAN_REST[IBAN_SIZES.get(match[0][:2])].match(text, match.end()) if match.start() >= free else None
+        if rest and mod97((match[0] + rest[0]).replace(" ", "")):
+            found.append((match.start(), rest.end()))
+            free = rest.end()
+    return found
+
+
 def _proposed(text: str):
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
@@ -79,9 +106,7 @@ def _proposed(text: str):
     for match in PHONE.finditer(text) if "+" in text else ():
         if 8 <= len(_digits(match[0])) <= 15:
             yield "phone", *match.span()
-    for match in IBAN.finditer(text):
-        if mod97(match[0].replace(" ", "")):
-            yield "iban", *match.span()
+    yield from (("iban", *span) for span in _accounts(text))
     for match in NATIONAL_ID.finditer(text):
         yield "national_id", *match.span()
 

@@ -37,6 +37,15 @@ def test_personal_data_spans():
     assert pii.pii_spans("a@b.c@d.e") == [{"kind": "email", "start": 0, "end": 5, "score": 0.9}]
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # All accounts here are made up for the test or published as examples.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    found = lambda text: [text[s["start"] : s["end"]] for s in pii.pii_spans(text) if s["kind"] == "iban"]
+    assert found(f"{german} BIC: X") == found(f"{german} 2024") == found(f"AB12 {german}") == [german]
+    assert found(f"{german} {british} {german}") == [german, british, german]
+    assert found(f"{german}1") == found(f"{british}x") == []
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="a1.@+- (", max_size=40))
 def test_emails_and_addresses_equal_the_plain_patterns(text):
