@@ -146,6 +146,16 @@ def test_leaks_are_found_whole_and_paraphrased(spark):
     assert {r.kind for r in found if r.id == 46} == {"paraphrase"}
 
 
+def test_copies_of_short_items_are_found_among_rarer_words(spark):
+    # Each short item is common, and stands between words that weigh more.
+    short = ["one two three", "four five six seven", "one"]
+    long = [prose(24, 3000 + i) for i in range(20)]
+    texts = [f"{item[:60]} {short[i % 2]} {item[60:]}" for i, item in enumerate(long)]
+    found = decontaminate.find_leaks(table(spark, texts), table(spark, short + long).withColumnRenamed("doc_id", "item_id")).collect()
+    copies = {(r.id, r.item_id) for r in found if r.kind == "copy" and r.item_id < 3}
+    assert copies == {(i, i % 2) for i in range(20)} | {(i, 2) for i in range(0, 20, 2)}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=12), st.lists(st.integers(0, 4), max_size=12))
 def test_common_subsequence(one, other):
