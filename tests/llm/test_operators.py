@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,12 +57,7 @@ def test_emails_and_addresses_equal_the_plain_patterns(text):
     assert [(s["start"], s["end"]) for s in found if s["kind"] == "ip"] == addresses
 
 
-def test_repeats_equal_brute_force(spark):
-    shared, texts = prose(40, 1), []
-    for i in range(60):
-        own = prose(random.randint(0, 60), 100 + i)
-        texts.append(own + (" " + shared[random.randint(0, 60) : random.randint(80, 200)] + " é " + own[:30]) * (i % 3))
-    texts += [texts[3], shared[:50], shared[:49], ""]
+def without_repeats(texts):
     first, expected = {}, []
     for i, text in enumerate(texts):
         data = text.encode()
@@ -73,8 +69,34 @@ def test_repeats_equal_brute_force(spark):
         for window in own:
             first.setdefault(window, i)
         expected.append((i, len(data), sum(removed), bytes(b for b, r in zip(data, removed) if not r)))
+    return expected
+
+
+def test_repeats_equal_brute_force(spark):
+    shared, texts = prose(40, 1), []
+    for i in range(60):
+        own = prose(random.randint(0, 60), 100 + i)
+        texts.append(own + (" " + shared[random.randint(0, 60) : random.randint(80, 200)] + " é " + own[:30]) * (i % 3))
+    texts += [texts[3], shared[:50], shared[:49], ""]
     found = repeats.remove_repeats(table(spark, texts)).select("id", "n_bytes", "n_removed", "kept").orderBy("id").collect()
-    assert [(*r[:3], bytes(r[3])) for r in found] == expected
+    assert [(*r[:3], bytes(r[3])) for r in found] == without_repeats(texts)
+
+
+def test_edges_of_a_frequent_passage_spread_over_buckets(spark):
+    passage = prose(30, 1)
+    texts = [f"{prose(12, 100 + i % 390)} {passage} {prose(12, 600 + i % 380)}" for i in range(400)]
+    found = repeats.remove_repeats(table(spark, texts), split_bytes=2_000).select("id", "n_bytes", "n_removed", "kept").orderBy("id").collect()
+    assert [(*r[:3], bytes(r[3])) for r in found] == without_repeats(texts)
+
+    def largest_share(split_bytes, buckets=64):
+        block = pa.table({"order": pa.array(range(400), pa.int64()), "text": texts})
+        key = (pa.scalar(0),)
+        sent = repeats._send_hashes(buckets)(key, block)
+        answers = [repeats._find_shared(split_bytes)(key, sent.slice(i, 1)) for i in range(len(sent))]
+        sizes = [len(b) for b in repeats._send_segments(buckets)(key, block, pa.concat_tables(answers)).column("bytes").to_pylist()]
+        return max(sizes) / sum(sizes)
+
+    assert largest_share(2_000) < 0.05 < 0.2 < largest_share(1 << 30)
 
 
 def test_visible_text():
