@@ -3,24 +3,23 @@
 Every byte covered by a ``LENGTH``-byte string that also starts in a document with a smaller
 id is removed; the first document keeps it. Strings are judged on the input.
 
-This is a longest-previous-factor search over the suffixes of all documents, split up so
-that no task needs them all. The smallest hash among the ``GRAM``-byte strings inside a
+Only matches of ``LENGTH`` bytes matter, so windows of that length are sorted, not whole
+suffixes, and no task needs them all. The smallest hash among the ``GRAM``-byte strings inside a
 window is the same wherever the window occurs, so consecutive windows that share it (a
 *segment*, about 14 windows) can be looked up apart from the others:
 
 1. each block of documents sends four bytes of every such hash; those in two documents or
    more come back;
 2. each block sends its distinct segments under these hashes, with the first document that
-   has them. The suffixes starting at their windows are sorted; suffixes with a common
-   prefix of ``LENGTH`` bytes are neighbours there, and the previous smaller document in
-   that order is the earlier match;
+   has them. Their windows are sorted by their bytes, so equal ones are neighbours, and the
+   smallest id among these is the first document;
 3. each block gets back, for its segments, the first document of every window, and removes
    what belongs to an earlier one.
 
 A passage in very many documents is sent once a block, so it never meets in one task. Around
 its edges every document has segments of its own under the same hash; once these exceed
 ``SPLIT_BYTES``, they are cut into their windows, which are dealt out by their own bytes.
-Hashes only choose candidates and name segments (64 bits within a bucket); suffixes are
+Hashes only choose candidates and name segments (64 bits within a bucket); windows are
 compared by their bytes. Rows without an id come after all others.
 """
 
@@ -236,10 +235,7 @@ def _send_segments(buckets: int):
 
 
 def first_documents(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For the suffixes of ``data`` starting at ``at``, the smallest id with the same first ``LENGTH`` bytes.
-
-    With equal prefixes sorted by id, the chain of previous smaller ids ends at the first of them.
-    """
+    """For the windows of ``data`` starting at ``at``, the smallest id with the same ``LENGTH`` bytes."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     keys = [np.ascontiguousarray(words[at + shift]).view(">u8").ravel().astype(np.uint64) for shift in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
