@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from ..operators.joins import skew_join
 from ..sources.storage import output_dir
 from ..sources.tables import read_table
-from . import decontaminate, exact_dedup, html_text, mixing, pii, repeats, simhash, toxicity, warc
+from . import decontaminate, divergence, exact_dedup, html_text, mixing, pii, repeats, simhash, token_counts, toxicity, warc, whitening
 from .rows import frozen
 
 TOXIC_FROM = 0.3
+CONTEXT_TOKENS = 1024
 
 
 def _joined_spans(spans: str | Column) -> Column:
@@ -100,3 +102,23 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or a paraphrase of one, with the item."""
     leaks = decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return leaks.withColumnRenamed("id", "doc_id")
+
+
+def text_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it overflows a context of 1024 tokens.
+
+    ``tokenizer_dir`` holds the tokenizer files, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), path)
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use is from the other sources of its language, and its favoured terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finite embedding on the four whitened directions of most variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
