@@ -3,12 +3,12 @@
 Only terms that occur in enough documents of a language count. They are found by refining
 byte prefixes: each level doubles the length of the prefixes, counts the documents that hold
 each one, and drops the words of every prefix that too few documents hold. A word shorter
-than its level's prefix is complete. Rare long words, by far the most, thus leave after one or
-two levels without ever being counted one by one.
+than its level's prefix is complete. Rare long words thus leave after one or two levels without
+ever being counted one by one, and only the terms that remain are counted by source.
 
 What a level keeps is told to the next as a bit filter of at most ``FILTER_BITS`` bits. A
-word that the filter lets through by chance is counted exactly one level later, so the
-filter affects the work and never the result.
+word that the filter lets through by chance is counted exactly one level later, or dropped
+by a join at the end, so the filter affects the work and never the result.
 
 Every row of the table is a document, repeated rows too. Null texts, languages and sources
 count as empty ones; an empty table gives an empty result. Other columns may have any name.
@@ -16,6 +16,7 @@ count as empty ones; an empty table gives an empty result. Other columns may hav
 
 from __future__ import annotations
 
+import functools
 import itertools
 import uuid
 from collections import Counter, defaultdict
@@ -52,29 +53,51 @@ def _stored(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _count_prefixes(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per language, source and prefix: the documents that hold it and its occurrences there."""
+    """Per language and prefix: the documents that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, occurrences = defaultdict(Counter), defaultdict(Counter)
+        documents = defaultdict(Counter)
 
         def told() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counts in occurrences.items():
-                held = documents[lang, source]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(counts), pa.string()),
-                    "source": pa.array([source] * len(counts), pa.string()),
-                    "item": pa.array(list(counts), pa.binary()),
-                    "documents": pa.array([held[item] for item in counts], pa.int64()),
-                    "occurrences": pa.array(list(counts.values()), pa.int64()),
-                })
+            for lang, counts in documents.items():
+                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "item", "documents"])
             documents.clear()
+
+        for batch in batches:
+            for lang, words in zip(batch.column("lang").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                documents[lang].update({word[:level] for word in words.translate(TERM_BYTES).split()})
+            if sum(map(len, documents.values())) > HELD_COUNTS:
+                yield from told()
+        yield from told()
+
+    return run
+
+
+def _count_terms(kept: Callable[[str, bytes], bool]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per language, source and kept term: its occurrences."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        occurrences, known = defaultdict(Counter), {}
+
+        def told() -> Iterator[pa.RecordBatch]:
+            if len(known) > HELD_COUNTS:
+                known.clear()
+            for (lang, source), counts in occurrences.items():
+                stay = []
+                for term in counts:
+                    if (lang, term) not in known:
+                        known[lang, term] = kept(lang, term)
+                    if known[lang, term]:
+                        stay.append(term)
+                columns = [pa.array([lang] * len(stay), pa.string()), pa.array([source] * len(stay), pa.string()),
+                           pa.array(stay, pa.binary()), pa.array([counts[term] for term in stay], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "item", "occurrences"])
             occurrences.clear()
 
         for batch in batches:
             for lang, source, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found = [word[:level] for word in words.translate(TERM_BYTES).split()]
-                occurrences[lang, source].update(found)
-                documents[lang, source].update(set(found))
+                occurrences[lang, source].update(words.translate(TERM_BYTES).split())
             if sum(map(len, occurrences.values())) > HELD_COUNTS:
                 yield from told()
         yield from told()
@@ -108,14 +131,14 @@ def _keep_words(level: int, kept: Callable[[str, bytes], bool]) -> Callable[[Ite
     return run
 
 
-def _prefix_filter(prefixes: DataFrame) -> Callable[[str, bytes], bool] | None:
-    """Tells of a language and prefix whether it can be among ``prefixes``; None if there are none."""
-    size = prefixes.count()
+def _item_filter(items: DataFrame) -> Callable[[str, bytes], bool] | None:
+    """Tells of a language and prefix or term whether it can be among ``items``; None if there are none."""
+    size = items.count()
     if not size:
         return None
     bits = min(max(1 << (16 * size - 1).bit_length(), CHUNK_BITS), FILTER_BITS)
     place = F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "item")).bitwiseAND(F.lit(bits - 1))
-    placed = prefixes.select(F.floor(place / CHUNK_BITS).cast("long").alias("chunk"), (place % CHUNK_BITS).alias("bit"))
+    placed = items.select(F.floor(place / CHUNK_BITS).cast("long").alias("chunk"), (place % CHUNK_BITS).alias("bit"))
 
     def pack(key: tuple, chunk: pa.Table) -> pa.Table:
         marks = np.zeros(CHUNK_BITS, bool)
@@ -127,12 +150,12 @@ def _prefix_filter(prefixes: DataFrame) -> Callable[[str, bytes], bool] | None:
     for row in chunks:
         start = row.chunk * (CHUNK_BITS // 8)
         marks[start : start + CHUNK_BITS // 8] = row.marks
-    shared = prefixes.sparkSession.sparkContext.broadcast(bytes(marks))
+    shared = items.sparkSession.sparkContext.broadcast(bytes(marks))
 
-    def kept(lang: str, prefix: bytes) -> bool:
+    def kept(lang: str, item: bytes) -> bool:
         import xxhash
 
-        at = xxhash.xxh64_intdigest(lang.encode() + b"\0" + prefix, 42) & (bits - 1)
+        at = xxhash.xxh64_intdigest(lang.encode() + b"\0" + item, 42) & (bits - 1)
         return bool(shared.value[at >> 3] >> (at & 7) & 1)
 
     return kept
@@ -144,23 +167,22 @@ def frequent_terms(texts: DataFrame, min_documents: int = 30) -> DataFrame:
     ``texts`` has the columns ``lang``, ``source`` and ``text``, none null.
     """
     run, complete = uuid.uuid4().hex, []
-    words = texts.select("lang", "source", F.col("text").cast("binary").alias("words"))
+    whole_texts = texts.select("lang", "source", F.col("text").cast("binary").alias("words"))
+    words = whole_texts
     for step in itertools.count():
         level = FIRST_LEVEL << step
-        found = words.mapInArrow(_count_prefixes(level), "lang string, source string, item binary, documents long, occurrences long")
-        totals = found.groupBy("lang", "source", "item").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
-        totals = _stored(totals, run, f"prefixes-{level}")
-        often = totals.groupBy("lang", "item").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
-        whole = F.octet_length("item") < level
-        complete.append(totals.where(whole).join(often.where(whole).select("lang", "item"), ["lang", "item"]))
-        kept = _prefix_filter(often.where(~whole))
+        found = words.mapInArrow(_count_prefixes(level), "lang string, item binary, documents long").groupBy("lang", "item")
+        often = found.agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+        often = _stored(often.select("lang", "item"), run, f"prefixes-{level}")
+        complete.append(often.where(F.octet_length("item") < level))
+        kept = _item_filter(often.where(F.octet_length("item") == level))
         if kept is None:
             break
         words = _stored(words.mapInArrow(_keep_words(level, kept), words.schema), run, f"words-{level}")
-    terms = complete[0]
-    for more in complete[1:]:
-        terms = terms.unionByName(more)
-    return _stored(terms.select("lang", "source", F.col("item").cast("string").alias("term"), "occurrences"), run, "terms")
+    terms = functools.reduce(DataFrame.unionByName, complete)
+    counted = whole_texts.mapInArrow(_count_terms(_item_filter(terms) or (lambda lang, term: False)), "lang string, source string, item binary, occurrences long")
+    counted = counted.groupBy("lang", "source", "item").agg(F.sum("occurrences").alias("occurrences")).join(terms, ["lang", "item"])
+    return _stored(counted.select("lang", "source", F.col("item").cast("string").alias("term"), "occurrences"), run, "terms")
 
 
 def _smoothed(count: str | Column, total: str, terms: str, smoothing: int, scale: int) -> Column:

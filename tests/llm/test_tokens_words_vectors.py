@@ -1,6 +1,7 @@
 """Token counts, word use by source and whitened vectors against plain versions."""
 
 import collections
+import functools
 import os
 import random
 import re
@@ -18,8 +19,10 @@ BYTE_LEVEL = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
 CLASHING = "doc_id long, text string, lang string, source string, id long, item string, term string, `row` int"
 
 
-def plain_count(path, text):
-    return len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+@functools.cache
+def byte_level_counter():
+    with open(BYTE_LEVEL, "rb") as file:
+        return token_counts.load_counter("t.json", file.read())
 
 
 @settings(max_examples=300, deadline=None)
@@ -27,17 +30,12 @@ def plain_count(path, text):
 @given(st.lists(st.sampled_from(["a", " ", "\n", "'s", "'", "<|endoftext|>", "<|endof", "\t", "。", "字", "7", " ", " ", "\x1c", "é", "_"]), max_size=40))
 def test_pieces_have_as_many_tokens_as_the_text(parts):
     text = "".join(parts)
-    with open(BYTE_LEVEL, "rb") as file:
-        counter.setdefault("bytes", token_counts.load_counter("t.json", file.read()))
-    count, cuttable = counter["bytes"]
+    count, cuttable = byte_level_counter()
     cut = list(token_counts.pieces(text, 3))
     assert cuttable and "".join(cut) == text
     assert sum(count(cut)) == count([text])[0]
 
 
-counter = {}
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_library(spark, name):
     path = os.path.join(TOKENIZERS, name)
@@ -50,7 +48,8 @@ def test_token_counts_equal_the_library(spark, name):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         plain = lambda text: len(model.encode(text))
     else:
-        plain = lambda text: plain_count(path, text)
+        tokenizer = Tokenizer.from_file(path)
+        plain = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
     assert found == {i: (len((t or "").encode()), plain(t or "")) for i, t in enumerate(texts)}
     assert token_counts.count_tokens(docs.limit(0), path).collect() == []
 
