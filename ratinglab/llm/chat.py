@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from .rows import filled, map_texts
 
 OPEN, CLOSE = "### ", "</turn>"
-CONTROL = re.compile(r"(\\*)(###|</turn>)")
+#: Starts only where no backslash comes before, so a long run of them is read once.
+CONTROL = re.compile(r"(?<!\\)(\\*)(###|</turn>)")
 TURN = re.compile(r"### ([A-Z][a-z]*|<[0-9a-f]*>): (.*?)\n</turn>\n", re.DOTALL)
 TRAINED_ROLE = "assistant"
 

@@ -9,14 +9,15 @@ each over a histogram of document sizes, which is far smaller than the source it
 Rates become whole copies by carrying the rounding error from size to size.
 
 The size of a document is its number of words. Draws depend only on ids, so reruns agree.
-Rows without a source form a source of their own, weighed last.
+Rows without a source form a source of their own, weighed last. Repeated rows and rows that
+share an id each count as a document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .rows import WORD, filled, frozen
@@ -91,6 +92,47 @@ def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray, max_copi
     return copies
 
 
+def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``docs`` with what decides a row's copies: its source, size, draw and group of equal sizes."""
+    draw = F.xxhash64(F.lit("mix"), F.col(id_col))
+    return docs.withColumns({
+        "_mix_source": F.col(source_col),
+        "_mix_size": F.regexp_count(filled(text_col), F.lit(WORD)).cast("long"),
+        "_mix_draw": draw,
+        "_mix_slice": F.pmod(draw, F.lit(SLICES)).cast("int"),
+    })
+
+
+def _planned(placed: DataFrame, weights: tuple[float, ...], budget: float, max_copies: int) -> DataFrame:
+    """Per source, size and slice: the ``n`` documents and the ``total`` copies they get together."""
+    cells = placed.groupBy(F.col("_mix_source").alias("source"), F.col("_mix_size").alias("size"), F.col("_mix_slice").alias("slice"))
+    cells = frozen(cells.agg(F.count(F.lit(1)).alias("n")))
+    targets = source_targets(cells.select("source", (F.col("size") * F.col("n")).alias("size")), weights, budget, max_copies)
+
+    def balance(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["size", "slice"], ignore_index=True)
+        size, count = group["size"].to_numpy(float), group["n"].to_numpy(np.int64)
+        rate = tilted_rates(size, count, float(group["target"].iloc[0]), max_copies)
+        group["total"] = whole_copies(size, count, rate, max_copies)
+        return group[["source", "size", "slice", "n", "total", "source_size", "target"]]
+
+    targets = targets.withColumnRenamed("source", "aimed_source")
+    planned = cells.join(targets, F.col("source").eqNullSafe(F.col("aimed_source"))).drop("aimed_source")
+    schema = f"source {dict(cells.dtypes)['source']}, size long, slice int, n long, total long, source_size long, target double"
+    return planned.groupBy("source").applyInPandas(balance, schema)
+
+
+def _with_copies(placed: DataFrame, planned: DataFrame, ties: list[str | Column]) -> DataFrame:
+    """Every row of ``placed`` with its ``_mix_copies``: a cell's copies are dealt out by draw."""
+    cell = ["_mix_source", "_mix_size", "_mix_slice"]
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("_mix_draw", *ties))
+    plan = planned.select([F.col(c).alias(f"_plan_{c}") for c in planned.columns])
+    same = F.col("_mix_source").eqNullSafe(F.col("_plan_source")) & (F.col("_mix_size") == F.col("_plan_size")) & (F.col("_mix_slice") == F.col("_plan_slice"))
+    extra = (F.col("_mix_place") <= F.col("_plan_total") % F.col("_plan_n")).cast("long")
+    dealt = placed.withColumn("_mix_place", place).join(plan, same)
+    return dealt.withColumn("_mix_copies", F.floor(F.col("_plan_total") / F.col("_plan_n")) + extra)
+
+
 def mix(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -101,41 +143,28 @@ def mix(
     max_copies: int = 2,
 ) -> DataFrame:
     """One row per document: ``id``, ``size``, ``source_size``, ``target`` and ``copies`` in the mix."""
-    sizes = frozen(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            F.regexp_count(filled(text_col), F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.lit("mix"), F.col(id_col)).alias("draw"),
-        ).withColumn("slice", F.pmod("draw", F.lit(SLICES)).cast("int"))
-    )
-    targets = frozen(source_targets(sizes, weights, budget, max_copies))
-    cell = ["source", "size", "slice"]
-    cells = sizes.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
+    placed = _placed(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")), "id", "text", "source")
+    placed = frozen(placed.drop("text"))
+    dealt = _with_copies(placed, _planned(placed, weights, budget, max_copies), ["id"])
+    return dealt.select("id", F.col("_mix_size").alias("size"), *[F.col(f"_plan_{c}").alias(c) for c in ("source_size", "target")], F.col("_mix_copies").alias("copies"))
 
-    def balance(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "slice"], ignore_index=True)
-        size, count = group["size"].to_numpy(float), group["n"].to_numpy(np.int64)
-        rate = tilted_rates(size, count, float(group["target"].iloc[0]), max_copies)
-        group["total"] = whole_copies(size, count, rate, max_copies)
-        return group[["source", "size", "slice", "n", "total", "source_size", "target"]]
-
-    same_source = cells["source"].eqNullSafe(targets["source"])
-    planned = cells.join(targets, same_source).select(cells["source"], "size", "slice", "n", "source_size", "target")
-    schema = f"source {dict(sizes.dtypes)['source']}, size long, slice int, n long, total long, source_size long, target double"
-    planned = planned.groupBy("source").applyInPandas(balance, schema).alias("c")
-    ranked = sizes.withColumn("place", F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "id"))).alias("d")
-    same = F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("d.size") == F.col("c.size")) & (F.col("d.slice") == F.col("c.slice"))
-    extra = (F.col("place") <= F.col("total") % F.col("n")).cast("long")
-    copies = F.floor(F.col("total") / F.col("n")) + extra
-    return ranked.join(planned, same).select("id", "d.size", "source_size", "target", copies.alias("copies"))
 
+def mixed_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    copies_col: str = "copies",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    budget: float = 1.5,
+    max_copies: int = 2,
+) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with their number of copies.
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", copies_col: str = "copies", **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with their number of copies; rows without an id are left out.
-
-    A column of ``docs`` named like ``copies_col`` is replaced.
+    Each row counts by itself, so rows that share an id, or have none, are neither lost nor
+    multiplied. A column of ``docs`` named like ``copies_col`` is replaced.
     """
-    taken = mix(docs, id_col, **options).where("copies > 0").select(F.col("id").alias("_taken_id"), F.col("copies").alias("_taken_copies"))
-    joined = docs.join(taken, docs[id_col] == taken["_taken_id"])
-    return joined.withColumn(copies_col, F.col("_taken_copies")).drop("_taken_id", "_taken_copies")
+    placed = _placed(docs, id_col, text_col, source_col)
+    planned = frozen(_planned(placed, weights, budget, max_copies))
+    taken = _with_copies(placed, planned, [F.xxhash64(F.col(text_col))]).where("_mix_copies > 0")
+    return taken.withColumn(copies_col, F.col("_mix_copies")).select(*dict.fromkeys([*docs.columns, copies_col]))

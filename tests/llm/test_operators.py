@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -235,11 +236,28 @@ def test_components_of_a_path_and_a_star(spark):
 
 def test_mix_meets_its_targets(spark, data_root):
     mixed = queries.source_mix(spark, os.path.join(data_root, "sf0.01")).toPandas()
-    by_target = mixed.groupby("target").agg(taken=("taken", "sum"), sources=("source_size", "nunique"))
-    assert (abs(by_target.taken / by_target.sources / by_target.index - 1) < 0.5).all()
+    by_source = mixed.merge(spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "source").toPandas(), on="doc_id")
+    by_source = by_source.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
+    assert (abs(by_source.taken / by_source.target - 1) < 0.01).all()
     assert (mixed.taken <= 2 * mixed["size"]).all() and mixed.taken.sum() == pytest.approx(1.5 * mixed["size"].sum(), rel=0.01)
 
 
+def test_rows_that_share_an_id_are_not_multiplied(spark):
+    texts = [(i % 7, prose(5 + i % 3, i), "ab"[i % 2]) for i in range(60)] + [(None, prose(6, 99), None)] * 3
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    taken = collections.Counter((r.doc_id, r.text, r.source) for r in mixing.mixed_documents(docs).collect())
+    assert taken <= collections.Counter(texts)
+    words = sum(r.copies * len(r.text.split()) for r in mixing.mixed_documents(docs).collect())
+    assert words == pytest.approx(1.5 * sum(len(t.split()) for _, t, _ in texts), rel=0.03)
+
+
+def test_long_runs_of_backslashes_are_written_fast():
+    text = "\\" * 1_000_000 + "###" + "\\" * 999_999 + "</turn>"
+    start = time.perf_counter()
+    written, begin, end = chat.write_turn("user", text)
+    assert chat.unescape(written[begin:end]) == text and time.perf_counter() - start < 5
+
+
 def test_targets_share_again_what_ceilings_cut_off(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000), ("c", 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
