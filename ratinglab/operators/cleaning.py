@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import numbers, text
@@ -135,6 +135,25 @@ def dedup_reviews(clean: DataFrame) -> DataFrame:
     return kept.groupBy(*REVIEW_KEY).agg(F.max("rating").alias("rating")).select(*REVIEW_COLUMNS)
 
 
+def _first_reason(*reasons: tuple[Column, str]) -> Column:
+    return F.coalesce(*[F.when(applies, reason) for applies, reason in reasons])
+
+
+def book_rejection() -> Column:
+    """Why a raw catalogue record can't enter the analytic catalogue; NULL if it can."""
+    return _first_reason((text.is_blank("book_id"), "blank book_id"), (text.is_blank("title"), "blank title"))
+
+
+def review_rejection() -> Column:
+    """Why a raw review can't enter the analytic reviews; NULL if it can."""
+    return _first_reason(
+        (text.is_blank("user_id"), "blank user_id"),
+        (text.is_blank("book_id"), "blank book_id"),
+        (F.col("rating").isNull(), "no rating"),
+        (~F.col("rating").between(1, 5), "rating out of range"),
+    )
+
+
 def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
     """``(stage, row_count)`` for each named DataFrame, in the given order; repeated rows count.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import score_blocks
@@ -24,23 +24,34 @@ def flatten_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
-def top_books(user_factors: DataFrame, item_factors: DataFrame, n: int = 10, dim: int | None = None) -> DataFrame:
+def _id_text(index: str) -> Column:
+    """A book index as text of one length, which sorts like the number."""
+    return F.lpad(F.col(index).cast("string"), 10, "0")
+
+
+def top_books(
+    user_factors: DataFrame, item_factors: DataFrame, n: int = 10, dim: int | None = None, rated: DataFrame | None = None
+) -> DataFrame:
     """For each user factor row, the ``n`` trained books with the highest dot product.
 
     Ties go to the smaller ``book_index``. Scoring runs in blocks of users and books (see
     :func:`~ratinglab.operators.blocks.score_blocks`), so only each user's best candidates
     per book block are shuffled. Returns ``(user_index, rank, book_index, predicted_rating)``
     with the dot product as a 32-bit float, like the model's own predictions. ``dim`` is
-    the factor length (the model's rank); it is read from the data when not given.
+    the factor length (the model's rank); it is read from the data when not given. With
+    ``rated``, a table of ``user_index`` and ``book_index``, users don't get books listed there.
     """
     queries = user_factors.select(
         F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("vector")
     )
     items = item_factors.select(
         F.col("id").cast("long").alias("book_index"),
-        F.lpad(F.col("id").cast("string"), 10, "0").alias("book_id"),
+        _id_text("id").alias("book_id"),
         "features",
     )
+    if rated is not None:
+        own = rated.groupBy(F.col("user_index").cast("long").alias("qid")).agg(F.collect_set(_id_text("book_index")).alias("excluded"))
+        queries = queries.join(own, "qid", "left")
     if dim is None:
         first = user_factors.select(F.size("features")).first()
         if first is None:
@@ -135,3 +146,28 @@ def book_recommendation_counts(lists: DataFrame) -> DataFrame:
     return lists.groupBy("book_index", "book_id").agg(
         F.count(F.lit(1)).alias("reader_count"), F.avg("predicted_rating").alias("mean_predicted_rating")
     )
+
+
+def similar_books(factors: DataFrame, book_map: DataFrame, n: int = 10, dim: int = 20) -> DataFrame:
+    """``book_index, rank, similar_index, similar_book_id, similar_title, similarity`` of each served book's ``n`` closest.
+
+    Similarity is the cosine between item factors, rounded to six decimals before it is
+    ranked, so books that look equally similar are ordered by index. Only mapped books with a
+    complete, finite vector other than zero take part. A book under several map rows shows its
+    smallest id and title.
+    """
+    names = book_map.groupBy("book_index").agg(F.min("book_id").alias("similar_book_id"), F.min("title").alias("similar_title"))
+    entries = F.col("features").cast("array<double>")
+    finite = (F.size(entries) == dim) & F.forall(entries, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    length = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda total, x: total + x * x))
+    books = factors.where(F.col("features").isNotNull() & finite & (length > 0)).join(names, "book_index")
+    books = books.select(
+        F.col("book_index").cast("long").alias("book_index"), _id_text("book_index").alias("book_id"),
+        F.transform(entries, lambda x: x / length).alias("features"), "similar_book_id", "similar_title",
+    )
+    queries = books.select(F.col("book_index").alias("qid"), F.col("features").alias("vector"), F.array("book_id").alias("excluded"))
+    top = score_blocks(queries, books, dim, k=n, carry=("similar_book_id", "similar_title"), unique_ids=True, decimals=6)
+    return top.select(
+        F.col("qid").alias("book_index"), F.col("rank").cast("int").alias("rank"), F.col("book_index").alias("similar_index"),
+        "similar_book_id", "similar_title", F.col("score").alias("similarity"),
+    )

@@ -156,9 +156,17 @@ def item_factors(model: ALSModel) -> DataFrame:
 
 
 def predict_ratings(model: ALSModel, pairs: DataFrame, prediction_col: str = "prediction") -> DataFrame:
-    """Dot product of user and item factors for each pair; pairs with an untrained side are dropped."""
-    model = model.copy().setPredictionCol(prediction_col)
-    return model.transform(pairs)
+    """Dot product of user and item factors for each pair; pairs with an untrained side are dropped.
+
+    A book or reader that holds a large share of the pairs is spread over several tasks.
+    """
+    users = model.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("_user"))
+    books = model.itemFactors.select(F.col("id").alias("book_index"), F.col("features").alias("_book"))
+    known = skew_join(pairs, users, "user_index", hot=hot_keys(pairs, ["user_index"]))
+    known = skew_join(known, books, "book_index", hot=hot_keys(pairs, ["book_index"]))
+    products = F.zip_with("_user", "_book", lambda a, b: a.cast("double") * b)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, x: total + x).cast("float")
+    return known.select(*pairs.columns, dot.alias(prediction_col))
 
 
 def evaluate_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:

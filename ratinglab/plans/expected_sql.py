@@ -458,3 +458,34 @@ READER_RATING_BIAS_SQL = BASE + """
 SELECT user_id, count(*) AS review_count, avg(rating) AS reader_mean, avg(average_rating) AS catalogue_mean,
        avg(rating) - avg(average_rating) AS rating_bias
 FROM enriched GROUP BY user_id"""
+
+SUGGEST_TITLES_SQL = r"""
+WITH served AS (SELECT DISTINCT title FROM served_book_map WHERE title IS NOT NULL),
+typed AS (SELECT DISTINCT title FROM new_user_picks WHERE title IS NOT NULL AND title NOT IN (SELECT title FROM served)),
+both_sides AS (SELECT 'typed' AS side, title FROM typed UNION ALL SELECT 'served', title FROM served),
+words AS (SELECT side, title, trim(regexp_replace(lower(title), '[^\p{L}\p{M}\p{N}]+', ' ', 'g'), ' ') AS w FROM both_sides),
+parts AS (SELECT DISTINCT side, title, substr(' ' || w || ' ', CAST(i AS BIGINT), 3) AS part
+          FROM (SELECT side, title, w, unnest(range(1, length(w) + 1)) AS i FROM words WHERE w <> '')),
+sizes AS (SELECT side, title, count(*) AS n FROM parts GROUP BY side, title),
+shared AS (SELECT a.title AS typed_title, b.title AS suggested_title, count(*) AS n
+           FROM parts a JOIN parts b ON a.part = b.part AND a.side = 'typed' AND b.side = 'served' GROUP BY a.title, b.title),
+compared AS (SELECT typed_title, suggested_title, CAST(s.n AS DOUBLE) / (a.n + b.n - s.n) AS similarity
+             FROM shared s JOIN sizes a ON a.title = typed_title AND a.side = 'typed' JOIN sizes b ON b.title = suggested_title AND b.side = 'served'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY typed_title ORDER BY similarity DESC, suggested_title) AS rank
+           FROM compared WHERE similarity >= 0.3)
+SELECT typed_title, CAST(rank AS INTEGER) AS rank, suggested_title, similarity FROM ranked WHERE rank <= 5"""
+
+QUARANTINE_REJECTED_RECORDS_SQL = """
+SELECT * FROM (
+  SELECT 'books_raw' AS source, book_id AS record_id,
+         CASE WHEN trim(coalesce(book_id, ''), ' ') = '' THEN 'blank book_id'
+              WHEN trim(coalesce(title, ''), ' ') = '' THEN 'blank title' END AS reason
+  FROM books_raw
+  UNION ALL
+  SELECT 'reviews_raw', review_id,
+         CASE WHEN trim(coalesce(user_id, ''), ' ') = '' THEN 'blank user_id'
+              WHEN trim(coalesce(book_id, ''), ' ') = '' THEN 'blank book_id'
+              WHEN rating IS NULL THEN 'no rating'
+              WHEN rating < 1 OR rating > 5 THEN 'rating out of range' END
+  FROM reviews_raw)
+WHERE reason IS NOT NULL"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
-from ..operators import cleaning, cold_start, enrich, recommend, reports, training
+from ..operators import cleaning, cold_start, descriptions, enrich, recommend, reports, title_search, training
 from ..operators.joins import skew_join
 from ..schemas import CLEAN_REVIEWS
 from ..sources import files, serving, tables
@@ -69,6 +69,19 @@ def review_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.review_lengths(analytic_tables(spark, tables_dir).enriched)
 
 
+def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw book and review that cleaning turns away, with the reason; stored with all raw columns."""
+    def set_aside(name, id_col, rejection):
+        rejected = stages.quarantine(spark, tables.read_table(spark, tables_dir, name), rejection, output_dir(spark, tables_dir, "quarantine", name))
+        return rejected.select(F.lit(name).alias("source"), F.col(id_col).alias("record_id"), F.col("rejection").alias("reason"))
+
+    found = stages.run_concurrently({
+        "books": lambda: set_aside("books_raw", "book_id", cleaning.book_rejection()),
+        "reviews": lambda: set_aside("reviews_raw", "review_id", cleaning.review_rejection()),
+    })
+    return found["books"].unionByName(found["reviews"])
+
+
 def audit_control_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw publication-year values holding control characters, with their row counts."""
     return cleaning.audit_control_chars(tables.books_raw(spark, tables_dir), "publication_year")
@@ -301,6 +314,16 @@ def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.evaluate_rmse(training.predict_ratings(model, test), train)
 
 
+def evaluate_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many books that readers liked are in their top 10, by the model and by popularity alone."""
+    return training_plans.evaluate_top_n(spark, _split_all(spark, tables_dir)[0], output_dir(spark, tables_dir, "evaluate_top_n"))
+
+
+def tune_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of six model settings, and the test error of the chosen one."""
+    return training_plans.tune_recommender(spark, _split_all(spark, tables_dir)[0], output_dir(spark, tables_dir, "tune_recommender"))
+
+
 def item_index_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indexed book with its catalogue metadata, books without a catalogue row kept."""
     t = analytic_tables(spark, tables_dir)
@@ -449,6 +472,27 @@ def pickable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cold_start.pickable_titles(tables.read_table(spark, tables_dir, "served_book_map"))
 
 
+def similar_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar books for every served book, by readers' ratings."""
+    book_map, factors = _served(spark, tables_dir)
+    return recommend.similar_books(factors, book_map)
+
+
+def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five served titles for each title that new readers typed and no book matches."""
+    picks = tables.read_table(spark, tables_dir, "new_user_picks")
+    return title_search.suggest_titles(picks, tables.read_table(spark, tables_dir, "served_book_map"))
+
+
+def similar_books_by_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten books with the most similar descriptions for every catalogue book."""
+    path = output_dir(spark, tables_dir, "description_words")
+    descriptions.word_vectors(analytic_tables(spark, tables_dir).books).write.mode("overwrite").parquet(path)
+    vectors = spark.read.parquet(path)
+    near = descriptions.nearest_descriptions(vectors, vectors, 10)
+    return near.select(F.col("id").alias("book_id"), "rank", F.col("similar_id").alias("similar_book_id"), "similarity")
+
+
 # Stage counts and exports ------------------------------------------------------------------
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

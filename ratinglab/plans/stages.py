@@ -7,15 +7,17 @@ lineage is cut at each stage boundary and a lost executor only recomputes from t
 
 from __future__ import annotations
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, enrich, reports
-from ..schemas import CLEAN_BOOKS, CLEAN_REVIEWS
-from ..sources.storage import join
+from ..schemas import CLEAN_BOOKS, CLEAN_REVIEWS, REVIEWS_RAW
+from ..sources import files
+from ..sources.storage import join, write_text
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,12 @@ REPORTS = (
 )
 
 
+def report_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> None:
+    """Log row counts and keep them in a small JSON file beside the table at ``path``."""
+    log.info("%s: %s", path, counts)
+    write_text(spark, f"{path.rstrip('/')}_row_counts.json", json.dumps(counts))
+
+
 def _write_counted(raw: DataFrame, clean_fn, path: str, what: str) -> dict:
     """Clean ``raw`` and write it to ``path`` (replacing it); count raw and clean rows in the same job."""
     raw_obs = Observation(f"raw_{what}")
@@ -38,7 +46,7 @@ def _write_counted(raw: DataFrame, clean_fn, path: str, what: str) -> dict:
     cleaned = clean_fn(observed_raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
     cleaned.write.mode("overwrite").parquet(path)
     counts = {f"raw_{what}": raw_obs.get["rows"], f"clean_{what}": clean_obs.get["rows"]}
-    log.info("%s: %s", what, counts)
+    report_counts(raw.sparkSession, path, counts)
     return counts
 
 
@@ -60,6 +68,28 @@ def read_clean_reviews(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_REVIEWS).parquet(path)
 
 
+def import_reviews(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Load reviews delivered as CSV; rejected records are kept, counted, under ``out_path`` too."""
+    loaded, rejected = files.import_csv(spark, csv_path, REVIEWS_RAW, out_path)
+    report_counts(spark, out_path, {"loaded_records": loaded.count(), "rejected_records": rejected.count()})
+    return loaded
+
+
+def quarantine(spark: SparkSession, raw: DataFrame, rejection: Column, path: str) -> DataFrame:
+    """Route every raw row to ``outcome=accepted`` or ``outcome=rejected`` under ``path`` in one scan.
+
+    Rows keep all their columns unchanged and gain the ``rejection`` reason. Returns the
+    rejected ones as stored.
+    """
+    routed = raw.withColumn("rejection", rejection)
+    routed = routed.withColumn("outcome", F.when(F.col("rejection").isNull(), "accepted").otherwise("rejected"))
+    routed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(routed.schema).parquet(path)
+    counts = dict.fromkeys(("accepted", "rejected"), 0) | {r.outcome: r["count"] for r in stored.groupBy("outcome").count().collect()}
+    report_counts(spark, path, counts)
+    return stored.where(F.col("outcome") == "rejected").drop("outcome")
+
+
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     """Run independent actions (writes) as concurrent Spark jobs; returns each task's result.
 

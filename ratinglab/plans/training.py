@@ -8,10 +8,13 @@ ALS and evaluation start from stored data, not from a long lineage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import recommend, training
+from ..functions.hashing import unit_hash
+from ..operators import ranking, recommend, training
 from ..operators.joins import hot_keys
 from ..sources.models import ModelBundle, load_model, model_exists, save_model
 from ..sources.serving import export_serving_tables
@@ -19,6 +22,7 @@ from ..sources.storage import join
 from .stages import run_concurrently
 
 MODEL_NAME = "ALS collaborative filtering"
+TUNING_SALT = "tune"
 
 
 def dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,3 +146,52 @@ def all_user_recommendations(spark: SparkSession, bundle: ModelBundle, out_path:
         "overwrite"
     ).parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def _stored_parts(spark: SparkSession, rows: DataFrame, part: str, path: str) -> dict[str, DataFrame]:
+    """``rows`` written once by the values of column ``part``, and each value's rows as stored."""
+    rows.write.mode("overwrite").partitionBy(part).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return {name: stored.where(F.col(part) == name).drop(part) for name in ("train", "test", "fit", "validation")}
+
+
+def evaluate_top_n(spark: SparkSession, split: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
+    """Quality of the model's top ``n`` on held-out ratings, beside a list of the most rated books."""
+    parts = _stored_parts(spark, split, "split", join(out_dir, "split"))
+    train, test = parts["train"], parts["test"]
+    model = training.train_als(train)
+    relevant = ranking.relevant_books(train, test)
+    relevant.write.mode("overwrite").parquet(join(out_dir, "relevant"))
+    relevant = spark.read.schema(relevant.schema).parquet(join(out_dir, "relevant"))
+    hits = {"model": ranking.model_hits(model, train, relevant, n), "popular": ranking.popular_hits(train, relevant, n)}
+    return ranking.list_quality(hits, relevant, n)
+
+
+def tune_recommender(
+    spark: SparkSession,
+    split: DataFrame,
+    out_dir: str,
+    ranks: tuple[int, ...] = (10, 20),
+    penalties: tuple[float, ...] = (0.05, 0.1, 0.2),
+    fit_fraction: float = 0.8,
+    seed: int = training.SEED,
+) -> DataFrame:
+    """Train every setting on part of the training rows, choose by the rest, and test the chosen one.
+
+    The test rows of ``split`` are read once, after the choice. One row per setting; the
+    lowest validation error wins, then the smaller rank and the larger penalty.
+    """
+    fits = unit_hash(TUNING_SALT, seed, "user_id", "book_id") < F.lit(fit_fraction)
+    parts = _stored_parts(spark, split.withColumn("split", F.when(F.col("split") == "test", "test").when(fits, "fit").otherwise("validation")), "split", out_dir)
+
+    def error(rank: int, penalty: float, train: DataFrame, held_out: DataFrame) -> tuple[int, float | None]:
+        predicted = training.predict_ratings(training.train_als(train, rank=rank, reg=penalty, seed=seed), held_out)
+        apart = F.col("rating").cast("double") - F.col("prediction")
+        return tuple(predicted.agg(F.count(F.lit(1)), F.sqrt(F.avg(apart * apart))).first())
+
+    settings = [(rank, penalty) for rank in ranks for penalty in penalties]
+    scores = run_concurrently({s: lambda s=s: error(*s, parts["fit"], parts["validation"]) for s in settings})
+    chosen = min(settings, key=lambda s: (scores[s][1] if scores[s][1] is not None else math.inf, s[0], -s[1]))
+    _, test_error = error(*chosen, parts["fit"].unionByName(parts["validation"]), parts["test"])
+    rows = [(*s, *scores[s], s == chosen, test_error if s == chosen else None) for s in settings]
+    return spark.createDataFrame(rows, "rank int, reg_param double, scored_pairs long, validation_rmse double, chosen boolean, test_rmse double")

@@ -62,6 +62,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return _unescaped(spark.read.schema(schema).options(**options).csv(path))
 
 
+def import_csv(spark: SparkSession, path: str, schema: T.StructType, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load delivered CSV files and set malformed records aside instead of losing them.
+
+    The files have a header, quoted text with backslash escapes, and records that may span
+    lines. A record with too few or too many fields, or a value that does not fit its column's
+    type, is malformed. All records are parsed once and written to ``out_path``, replacing it;
+    returned are the well-formed records and the ``record`` text of the malformed ones, both as
+    stored. Empty fields and empty text are NULL. Deliver many files: one task reads each.
+    """
+    parsed = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("_record", T.StringType())]))
+        .options(header="true", multiLine="true", quote='"', escape="\\", nullValue="", mode="PERMISSIVE")
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", columnNameOfCorruptRecord="_record")
+        .csv(path)
+        .withColumn("_outcome", F.when(F.col("_record").isNull(), "loaded").otherwise("rejected"))
+    )
+    parsed.write.mode("overwrite").partitionBy("_outcome").parquet(out_path)
+    stored = spark.read.schema(parsed.schema).parquet(out_path)
+    loaded, rejected = (stored.where(F.col("_outcome") == name) for name in ("loaded", "rejected"))
+    return loaded.drop("_record", "_outcome"), rejected.select(F.col("_record").alias("record"))
+
+
 def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read multi-line, backslash-escaped CSV and drop records that do not fit the schema."""
     return (

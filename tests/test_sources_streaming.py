@@ -1,3 +1,5 @@
+import collections
+import json
 import os
 import uuid
 
@@ -5,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators import cleaning
+from ratinglab.plans import queries as q
 from ratinglab.plans import upsert
 from ratinglab.schemas import BOOKS_RAW, CLEAN_REVIEWS, REVIEWS_RAW
 from ratinglab.sources import files, serving, tables
-from ratinglab.sources.storage import VersionedTables, with_bucket
+from ratinglab.sources.storage import VersionedTables, output_dir, read_text, with_bucket
 from ratinglab.streaming import reviews as review_stream
 
 from .conftest import canonical, spark_rows
@@ -136,3 +139,30 @@ def test_tolerant_csv_drops_malformed_records(spark, scratch):
     from pyspark.sql.types import _parse_datatype_string
     got = files.read_csv_tolerant(spark, path, _parse_datatype_string(schema)).collect()
     assert sorted((r.book_id, r.title, r.review_count) for r in got) == [("1", 'two\nlines "quoted"', 3), ("3", "ok", 4)]
+
+
+def test_imported_csv_keeps_rejected_records(spark, scratch):
+    # The damaged records are made up for the test.
+    good = ['u1,b1,r1,5,"two\r\nlines, \\"quoted\\" \\\\ ",,', '"",b2,r2,,""," padded ",x']
+    bad = ["u3,b3,r3,four,t,d,d", "u4,b4,r4", "u5,b5,r5,1,t,d,d,more,fields", "u6,b6,r6,99999999999999999999,t,d,d"]
+    header = "user_id,book_id,review_id,rating,review_text,date_added,date_updated"
+    os.makedirs(f"{scratch}/in")
+    for name, records in (("a", [good[0], *bad, good[1]]), ("b", [bad[0]]), ("c", [])):
+        with open(f"{scratch}/in/{name}.csv", "w", newline="") as file:
+            file.write("\n".join([header, *records]) + "\n")
+    loaded, rejected = files.import_csv(spark, f"{scratch}/in", REVIEWS_RAW, f"{scratch}/out")
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted([
+        ("u1", "b1", "r1", 5, 'two\r\nlines, "quoted" \\ ', None, None), (None, "b2", "r2", None, None, " padded ", "x")], key=str)
+    assert sorted(r.record.strip() for r in rejected.collect()) == sorted([*bad, bad[0]])
+
+
+def test_quarantine_keeps_every_raw_row(spark, small_tables):
+    found = q.quarantine_rejected_records(spark, small_tables)
+    for name in ("books_raw", "reviews_raw"):
+        raw = spark.read.parquet(f"{small_tables}/{name}.parquet")
+        stored = spark.read.parquet(output_dir(spark, small_tables, "quarantine", name))
+        rows = lambda df, raw=raw: collections.Counter(map(str, df.select(raw.columns).collect()))
+        assert rows(stored) == rows(raw)
+        assert stored.where("outcome = 'rejected'").count() == found.where(f"source = '{name}'").count()
+        counts = json.loads(read_text(spark, output_dir(spark, small_tables, "quarantine", name) + "_row_counts.json"))
+        assert sum(counts.values()) == raw.count()
