@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import ensure_checkpoint_dir
 from .joins import skew_join
 
 NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -30,13 +31,14 @@ def title_parts(title: str | Column) -> Column:
 
 
 def _search_parts(titles: DataFrame, rarity: DataFrame, least: float) -> DataFrame:
-    """``title``, its number of parts, and the first ``part``s of which a similar title must share one."""
-    parts = titles.select("title", F.size("parts").alias("size"), F.explode("parts").alias("part"))
-    ranked = skew_join(parts, rarity, "part", "left").fillna(0, ["titles"]).groupBy("title", "size").agg(F.array_sort(F.collect_list(F.struct("titles", "part"))).alias("ordered"))
+    """``typed``, ``title``, its number of parts, and the first ``part``s of which a similar title must share one."""
+    parts = titles.select("typed", "title", F.size("parts").alias("size"), F.explode("parts").alias("part"))
+    ranked = skew_join(parts, rarity, "part", "left").fillna(0, ["titles"])
+    ranked = ranked.groupBy("typed", "title", "size").agg(F.array_sort(F.collect_list(F.struct("titles", "part"))).alias("ordered"))
     # Titles this similar share at least ``least * size`` parts, so one of them is not among the last few.
     shared = F.ceil(F.col("size") * least - 1e-9)
     first = F.slice("ordered", F.lit(1), (F.col("size") - shared + 1).cast("int"))
-    return ranked.select("title", "size", F.explode(first).alias("found")).select("title", "size", "found.part")
+    return ranked.select("typed", "title", "size", F.explode(first).alias("found")).select("typed", "title", "size", "found.part")
 
 
 def suggest_titles(typed: DataFrame, served: DataFrame, n: int = 5, least: float = 0.3) -> DataFrame:
@@ -46,16 +48,18 @@ def suggest_titles(typed: DataFrame, served: DataFrame, n: int = 5, least: float
     the number of parts two titles share over the number of parts in either, at least
     ``least``; ties go to the title that comes first by code point.
     """
-    served = served.select("title").where("title is not null").distinct()
-    typed = typed.select("title").where("title is not null").distinct().join(served, "title", "left_anti")
-    with_parts = lambda titles: titles.select("title", title_parts("title").alias("parts")).where(F.size("parts") > 0)
-    served, typed = with_parts(served), with_parts(typed)
-    rarity = served.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("titles"))
-    asked = _search_parts(typed, rarity, least).toDF("typed_title", "typed_size", "part")
-    listed = _search_parts(served, rarity, least).toDF("suggested_title", "size", "part")
+    ensure_checkpoint_dir(typed.sparkSession)
+    both = typed.select("title", F.lit(True).alias("typed")).unionByName(served.select("title", F.lit(False).alias("typed")))
+    titles = both.where("title is not null").groupBy("title").agg(F.min("typed").alias("typed"))
+    titles = titles.select("typed", "title", title_parts("title").alias("parts")).where(F.size("parts") > 0).checkpoint()
+    rarity = titles.where("not typed").select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("titles"))
+    search = _search_parts(titles, rarity, least).checkpoint()
+    asked, listed = search.where("typed").drop("typed"), search.where("not typed").drop("typed")
     near = (F.col("size") >= F.col("typed_size") * least - 1e-9) & (F.col("typed_size") >= F.col("size") * least - 1e-9)
-    pairs = skew_join(listed, asked, "part").where(near).select("typed_title", "suggested_title").distinct()
-    pairs = pairs.join(typed.toDF("typed_title", "typed_parts"), "typed_title").join(served.toDF("suggested_title", "parts"), "suggested_title")
+    pairs = skew_join(listed.toDF("suggested_title", "size", "part"), asked.toDF("typed_title", "typed_size", "part"), "part")
+    pairs = pairs.where(near).select("typed_title", "suggested_title").distinct()
+    parts_of = lambda side, *names: titles.where(side).select("title", "parts").toDF(*names)
+    pairs = pairs.join(parts_of("typed", "typed_title", "typed_parts"), "typed_title").join(parts_of("not typed", "suggested_title", "parts"), "suggested_title")
     shared = F.size(F.array_intersect("typed_parts", "parts"))
     compared = pairs.select("typed_title", "suggested_title", (shared / (F.size("typed_parts") + F.size("parts") - shared)).alias("similarity"))
     best = Window.partitionBy("typed_title").orderBy(F.desc("similarity"), "suggested_title")

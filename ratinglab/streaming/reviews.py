@@ -1,41 +1,46 @@
 """Cleaning, deduplicating and rolling up reviews as they arrive.
 
-Raw reviews are read as a stream with a fixed schema and cleaned like the batch job. A
-streaming aggregation keeps, in Spark's checkpointed state store, the highest rating seen
-for every review key (reader, book, text, date), however late a copy arrives; in update
-mode each micro-batch emits only the keys whose best rating it created or raised. Those
-rows are appended to a change log, one folder per micro-batch, made visible by a marker
-file named after the batch id, so a batch replayed after a failure is recognised and
-skipped: restarts neither lose nor repeat rows.
-
-The analytic reviews table is the log reduced to the highest rating per key, and the
-per-book and per-month rollups are aggregates over it. A micro-batch therefore costs work
-in proportion to its own size, not to the table's. Late rows are never dropped, so no
-watermark bounds the state; at scale the RocksDB state store provider keeps it on disk.
+Raw reviews are read as a stream with a fixed schema and cleaned like the batch job. Of equal
+reviews (same reader, book, text and date) the highest rating counts, however late it
+arrives. To keep running totals right without looking up old ratings, a rating of ``r`` stars
+is read as the steps 1 to ``r``, and each step counts once per review: a later, higher rating
+adds just the missing steps. The number of first steps is the number of reviews, and the
+number of all steps the sum of their best ratings. What was counted before is all the state
+there is: a digest per review and step, never its text.
+
+Each micro-batch appends its new steps to a change log, adds them to small running totals per
+book and per month, and becomes visible with a marker file named after the batch id. A batch
+replayed after a failure is recognised and skipped, so restarts neither lose nor repeat rows.
+Reading a total costs the same after any number of batches; the analytic reviews are the log
+reduced to the highest rating per review. Late rows are never dropped, so no watermark bounds
+the state; at scale the RocksDB state store provider keeps it on disk.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import added_month
 from ..operators import cleaning
-from ..operators.joins import hot_keys, skew_join
 from ..schemas import CLEAN_REVIEWS, REVIEWS_RAW
-from ..sources.storage import create_marker, join, list_names
+from ..sources.storage import create_marker, join, list_names, remove_folder
 
 KEY = list(cleaning.REVIEW_KEY)
+STEPS = f"review binary, step int, book_id string, month string, best struct<{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CLEAN_REVIEWS)}>"
+TOTALS = {"book_id": "book_id string, review_count long, stars long", "month": "month string, review_count long, stars long"}
 
 
 @dataclass
 class ReviewStreamOutputs:
-    """Where a review stream keeps its change log and its checkpoint."""
+    """Where a review stream keeps its change log, running totals and checkpoint."""
 
     out_dir: str
+    #: Totals that this run has written and a later batch has replaced.
+    replaced: list[str] = field(default_factory=list)
 
     @property
     def log(self) -> str:
@@ -49,34 +54,55 @@ class ReviewStreamOutputs:
     def checkpoint(self) -> str:
         return join(self.out_dir, "checkpoint")
 
+    def totals(self, attempt: str) -> str:
+        return join(self.out_dir, "totals", attempt)
 
-def best_ratings(raw_reviews: DataFrame) -> DataFrame:
-    """Clean reviews with non-blank ids reduced to the highest rating per review key."""
+
+def rating_steps(raw_reviews: DataFrame) -> DataFrame:
+    """Clean reviews with non-blank ids as one row per star; the last star carries the review."""
     kept = cleaning.require_nonblank(cleaning.clean_reviews(raw_reviews), ["user_id", "book_id"])
-    return kept.groupBy(*KEY).agg(F.max("rating").alias("rating")).select(*cleaning.REVIEW_COLUMNS)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*KEY))))
+    stars = kept.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("rating").cast("int"))))
+    return stars.select(
+        digest.alias("review"), "step", "book_id", added_month("date_added").alias("month"),
+        F.when(F.col("step") == F.col("rating"), F.struct(*cleaning.REVIEW_COLUMNS)).alias("best"),
+    )
+
+
+def _attempts(spark: SparkSession, outputs: ReviewStreamOutputs) -> list[str]:
+    """Committed batches in order, as ``<batch id>-<attempt>``."""
+    return sorted(n for n in list_names(spark, outputs.committed) if not n.startswith("."))
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"{batch_id:010d}"
+def _totals(spark: SparkSession, outputs: ReviewStreamOutputs, by: str, attempt: str | None) -> DataFrame:
+    if attempt is None:
+        return spark.createDataFrame([], TOTALS[by])
+    return spark.read.schema(TOTALS[by]).parquet(join(outputs.totals(attempt), by))
 
 
-def append_changes(spark: SparkSession, out_dir: str, changes: DataFrame, batch_id: int) -> bool:
-    """Append one micro-batch of changed keys to the log; False if that batch is already committed.
+def append_batch(spark: SparkSession, outputs: ReviewStreamOutputs, steps: DataFrame, batch_id: int) -> bool:
+    """Add one micro-batch of new steps to the log and the totals; False if it is already committed.
 
-    The rows go to a fresh folder ``batch=<id>-<attempt>`` first; the empty marker
-    ``_committed/<id>-<attempt>`` is created last, so a batch that dies half-way stays
-    invisible and its replay writes a new folder. Readers find every committed folder
-    with one listing of the markers.
+    Everything goes to fresh folders first; the empty marker ``_committed/<id>-<attempt>`` is
+    created last, so a batch that dies half-way stays invisible and its replay starts anew.
     """
-    outputs = ReviewStreamOutputs(out_dir)
-    tag = _batch_tag(batch_id)
-    if any(n.startswith(tag + "-") for n in list_names(spark, outputs.committed)):
+    tag, earlier = f"{batch_id:010d}", _attempts(spark, outputs)
+    if any(n.startswith(tag + "-") for n in earlier):
         return False
-    attempt = f"{tag}-{uuid.uuid4().hex[:12]}"
-    changes.select(*cleaning.REVIEW_COLUMNS).write.mode("errorifexists").parquet(
-        join(outputs.log, f"batch={attempt}")
-    )
-    return create_marker(spark, join(outputs.committed, attempt))
+    attempt, before = f"{tag}-{uuid.uuid4().hex[:12]}", earlier[-1] if earlier else None
+    path = join(outputs.log, f"batch={attempt}")
+    steps.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(STEPS).parquet(path)
+    for by in TOTALS:
+        counted = stored.where(F.col(by).isNotNull()).groupBy(by).agg(F.count(F.when(F.col("step") == 1, 1)).alias("review_count"), F.count(F.lit(1)).alias("stars"))
+        both = _totals(spark, outputs, by, before).unionByName(counted).groupBy(by)
+        both.agg(F.sum("review_count").alias("review_count"), F.sum("stars").alias("stars")).write.parquet(join(outputs.totals(attempt), by))
+    create_marker(spark, join(outputs.committed, attempt))
+    # Readers may still be at the totals before these, but not at older ones.
+    for path in outputs.replaced[:-1]:
+        remove_folder(spark, path)
+    outputs.replaced = [*outputs.replaced[-1:], outputs.totals(attempt)]
+    return True
 
 
 def run_review_stream(
@@ -100,11 +126,12 @@ def run_review_stream(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, out_dir, batch, batch_id)
+        append_batch(spark, outputs, batch, batch_id)
 
     writer = (
-        best_ratings(stream)
-        .writeStream.outputMode("update")
+        rating_steps(stream)
+        .dropDuplicates(["review", "step"])
+        .writeStream.outputMode("append")
         .foreachBatch(append)
         .option("checkpointLocation", outputs.checkpoint)
     )
@@ -112,37 +139,29 @@ def run_review_stream(
     return writer.start()
 
 
-def change_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every committed change row; a key appears once per batch that raised its rating."""
+def analytic_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The analytic reviews as of the last committed micro-batch: highest rating per key."""
     outputs = ReviewStreamOutputs(out_dir)
-    attempts = [n for n in list_names(spark, outputs.committed) if not n.startswith(".")]
-    if not attempts:
+    paths = [join(outputs.log, f"batch={a}") for a in _attempts(spark, outputs)]
+    if not paths:
         return spark.createDataFrame([], CLEAN_REVIEWS)
-    return spark.read.schema(CLEAN_REVIEWS).parquet(*[join(outputs.log, f"batch={a}") for a in attempts])
+    changes = spark.read.schema(STEPS).parquet(*paths).where("best is not null").select("best.*")
+    return changes.groupBy(*KEY).agg(F.max("rating").alias("rating")).select(*cleaning.REVIEW_COLUMNS)
 
 
-def analytic_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The analytic reviews as of the last committed micro-batch: highest rating per key."""
-    return change_log(spark, out_dir).groupBy(*KEY).agg(F.max("rating").alias("rating")).select(
-        *cleaning.REVIEW_COLUMNS
-    )
+def _running(spark: SparkSession, out_dir: str, by: str, mean: str) -> DataFrame:
+    """The running totals of the last committed micro-batch, with the mean rating as ``mean``."""
+    outputs = ReviewStreamOutputs(out_dir)
+    attempts = _attempts(spark, outputs)
+    totals = _totals(spark, outputs, by, attempts[-1] if attempts else None)
+    return totals.select(by, "review_count", (F.col("stars") / F.col("review_count")).alias(mean))
 
 
 def book_review_counts(spark: SparkSession, out_dir: str, books: DataFrame) -> DataFrame:
     """``(book_id, review_count, avg_user_rating)`` over reviews of books in ``books``."""
-    reviews = analytic_reviews(spark, out_dir)
-    hot = hot_keys(change_log(spark, out_dir).select("book_id"), ["book_id"])
-    enriched = skew_join(reviews, books.select("book_id").distinct(), "book_id", "left_semi", hot=hot)
-    return enriched.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_user_rating")
-    )
+    return _running(spark, out_dir, "book_id", "avg_user_rating").join(books.select("book_id").distinct(), "book_id", "left_semi")
 
 
 def monthly_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(month, review_count, average_rating)`` by the month each review was added."""
-    reviews = analytic_reviews(spark, out_dir).withColumn("month", added_month("date_added"))
-    return (
-        reviews.where(F.col("month").isNotNull())
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("average_rating"))
-    )
+    return _running(spark, out_dir, "month", "average_rating")

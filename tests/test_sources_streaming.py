@@ -95,24 +95,44 @@ def test_upsert_is_order_independent_and_idempotent(spark, small_tables, scratch
         assert canonical(spark_rows(got), got.columns) == canonical(spark_rows(want), want.columns)
 
 
-def test_change_log_keeps_late_higher_rating_and_skips_replays(spark, scratch):
-    out = scratch + "/stream"
+def test_running_totals_keep_late_higher_ratings_and_skip_replays(spark, scratch):
+    out, source = scratch + "/stream", scratch + "/landing"
     rows1 = [("u", "b", "r1", 2, "t", "2015-03-02", None), ("v", "b", "r2", 4, None, "Tue Jul 25 10:02:50 -0700 2017", None),
-             ("x", "gone", "r4", 3, "t", "2015-03-02", None)]
-    rows2 = [("u", "b", "r1", 5, "t", "2015-03-02", None), ("w", "b", "r3", 0, "t", "2015-03-02", None)]
+             ("x", "gone", "r4", 3, "t", "2015-03-02", None), ("v", "b", "r2", 1, "", "Tue Jul 25 10:02:50 -0700 2017", None)]
+    rows2 = [("u", "b", "r1", 5, "t", "2015-03-02", None), ("w", "b", "r3", 0, "t", "2015-03-02", None), ("u", "b", "r1", 3, "t", "2015-03-02", None)]
+    books = spark.createDataFrame([("b",), ("c",)], "book_id string")
+
+    def arrive(rows, name):
+        spark.createDataFrame(rows, REVIEWS_RAW).coalesce(1).write.parquet(f"{source}/part={name}")
+        review_stream.run_review_stream(spark, source + "/*", out).awaitTermination()
+
+    def check(u, mean, march):
+        got = sorted((r.user_id, r.rating) for r in review_stream.analytic_reviews(spark, out).collect())
+        assert got == [("u", u), ("v", 4.0), ("x", 3.0)]
+        counts = review_stream.book_review_counts(spark, out, books).collect()
+        assert [(r.book_id, r.review_count, r.avg_user_rating) for r in counts] == [("b", 2, mean)]
+        months = sorted((r.month, r.review_count, r.average_rating) for r in review_stream.monthly_reviews(spark, out).collect())
+        assert months == [("2015-03", 2, march), ("2017-07", 1, 4.0)]
+
+    arrive(rows1, 1)
+    check(2.0, 3.0, 2.5)
+    arrive(rows2, 2)
+    check(5.0, 4.5, 4.0)
+    # A batch under an id already committed is a replay and must be skipped.
+    replay = review_stream.rating_steps(spark.createDataFrame([("z", "b", "r9", 5, "t", "2015-03-02", None)], REVIEWS_RAW))
+    assert not review_stream.append_batch(spark, review_stream.ReviewStreamOutputs(out), replay, 1)
+    arrive(rows1, 3)
+    check(5.0, 4.5, 4.0)
+
+
+def test_totals_of_a_long_run_are_replaced(spark, scratch):
+    outputs = review_stream.ReviewStreamOutputs(scratch + "/stream")
+    for i in range(4):
+        steps = review_stream.rating_steps(spark.createDataFrame([(f"u{i}", "b", "r", 4, "t", None, None)], REVIEWS_RAW))
+        assert review_stream.append_batch(spark, outputs, steps, i)
+    assert len(os.listdir(scratch + "/stream/totals")) == 2
     books = spark.createDataFrame([("b",)], "book_id string")
-    changes = lambda rows: review_stream.best_ratings(spark.createDataFrame(rows, REVIEWS_RAW))
-    assert review_stream.append_changes(spark, out, changes(rows1), 0)
-    assert review_stream.append_changes(spark, out, changes(rows2), 1)
-    # A different batch under an id already committed is a replay and must be skipped.
-    replay = [("z", "b", "r9", 5, "t", "2015-03-02", None)]
-    assert not review_stream.append_changes(spark, out, changes(replay), 1)
-    got = sorted((r.user_id, r.rating) for r in review_stream.analytic_reviews(spark, out).collect())
-    assert got == [("u", 5.0), ("v", 4.0), ("x", 3.0)]
-    counts = review_stream.book_review_counts(spark, out, books).collect()
-    assert [(r.book_id, r.review_count, r.avg_user_rating) for r in counts] == [("b", 2, 4.5)]
-    months = sorted((r.month, r.review_count, r.average_rating) for r in review_stream.monthly_reviews(spark, out).collect())
-    assert months == [("2015-03", 2, 4.0), ("2017-07", 1, 4.0)]
+    assert [tuple(r) for r in review_stream.book_review_counts(spark, scratch + "/stream", books).collect()] == [("b", 4, 4.0)]
 
 
 def test_stream_resumes_from_its_checkpoint(spark, small_tables, scratch):
