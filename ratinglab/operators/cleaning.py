@@ -16,6 +16,7 @@ BOOK_COLUMNS = (
     "book_id", "title", "authors", "average_rating", "ratings_count", "text_reviews_count",
     "publication_year", "description", "description_clean", "description_word_count",
 )
+DESCRIPTION_COLUMNS = ("description", "description_clean", "description_word_count")
 REVIEW_COLUMNS = ("user_id", "book_id", "rating", "review_text", "date_added")
 REVIEW_KEY = ("user_id", "book_id", "review_text", "date_added")
 
@@ -116,9 +117,10 @@ def dedup_books(clean: DataFrame) -> DataFrame:
 
     The survivor is the row whose remaining columns, compared in order, are greatest
     (NULL lowest), so the choice never depends on partitioning or arrival order. The
-    maximum is aggregated map-side, so repeated copies shrink before the shuffle.
+    maximum is aggregated map-side, so repeated copies shrink before the shuffle. The
+    description columns, compared last, may be left out where they aren't needed.
     """
-    rest = [c for c in BOOK_COLUMNS if c != "book_id"]
+    rest = [c for c in BOOK_COLUMNS if c != "book_id" and (c in clean.columns or c not in DESCRIPTION_COLUMNS)]
     kept = require_nonblank(clean, ["book_id", "title"])
     best = kept.groupBy("book_id").agg(F.max(F.struct(*rest)).alias("_best"))
     return best.select("book_id", *[F.col(f"_best.{c}").alias(c) for c in rest])

@@ -14,7 +14,7 @@ ENRICHED_COLUMNS = (
 )
 
 
-def book_metadata(books: DataFrame) -> DataFrame:
+def book_metadata(books: DataFrame, description: bool = True) -> DataFrame:
     """Catalogue columns attached to reviews, renamed so they cannot clash with review columns."""
     return books.select(
         "book_id",
@@ -24,7 +24,7 @@ def book_metadata(books: DataFrame) -> DataFrame:
         "ratings_count",
         "text_reviews_count",
         "publication_year",
-        F.col("description").alias("book_description"),
+        *([F.col("description").alias("book_description")] if description else []),
     )
 
 
@@ -41,11 +41,24 @@ def enrich_reviews(reviews: DataFrame, books: DataFrame, hot: DataFrame | None =
     return joined.select(*ENRICHED_COLUMNS)
 
 
+def tally_reviews(reviews: DataFrame, books: DataFrame, by: tuple[str, ...] = ("rating",)) -> DataFrame:
+    """Reviews of catalogue books counted before they are joined: ``reviews`` per book and value of ``by``.
+
+    A blockbuster book's reviews shrink to a few rows in each map task, so the join needs no
+    salting and no text passes through it. ``by`` may hold ``rating`` and ``review_length``.
+    The reports take this table in place of the enriched reviews.
+    """
+    if "review_length" in by and "review_length" not in reviews.columns:
+        reviews = reviews.withColumn("review_length", text.word_count("review_text"))
+    counted = reviews.groupBy("book_id", *by).agg(F.count(F.lit(1)).alias("reviews"))
+    return counted.join(book_metadata(books, description=False), "book_id")
+
+
 def with_review_length(df: DataFrame, short: int = 20, medium: int = 50) -> DataFrame:
-    """Add ``review_length`` (words in ``review_text``, 0 for NULL) and its category."""
-    return df.withColumn("review_length", text.word_count("review_text")).withColumn(
-        "review_length_category", text.length_category("review_length", short, medium)
-    )
+    """Add ``review_length`` (words in ``review_text``, 0 for NULL) unless it is there, and its category."""
+    if "review_length" not in df.columns:
+        df = df.withColumn("review_length", text.word_count("review_text"))
+    return df.withColumn("review_length_category", text.length_category("review_length", short, medium))
 
 
 def review_lengths(enriched: DataFrame) -> DataFrame:

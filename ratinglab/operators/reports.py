@@ -1,5 +1,8 @@
 """Report tables over the analytic and enriched reviews.
 
+Where a report takes ``enriched``, it takes either one row per review or reviews counted
+beforehand (see :func:`~ratinglab.operators.enrich.tally_reviews`), which is far cheaper.
+
 Every report is a grouped aggregate. Spark combines each group map-side before the
 shuffle, so a blockbuster book or a heavy reader costs one partial row per map task,
 never a hot task. Top-k reports break ties by id so their rows are deterministic.
@@ -7,7 +10,7 @@ never a hot task. Top-k reports break ties by id so their rows are deterministic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import added_month
@@ -38,11 +41,26 @@ def _count():
     return F.count(F.lit(1))
 
 
+def _reviews(enriched: DataFrame) -> Column:
+    """Number of reviews in a group."""
+    return F.sum("reviews") if "reviews" in enriched.columns else _count()
+
+
+def _total(enriched: DataFrame, column: str) -> Column:
+    """Sum of ``column`` over the reviews of a group."""
+    return F.sum(F.col(column) * F.col("reviews")) if "reviews" in enriched.columns else F.sum(column)
+
+
+def _mean(enriched: DataFrame, column: str) -> Column:
+    """Mean of ``column``, never NULL itself, over the reviews of a group."""
+    return _total(enriched, column) / _reviews(enriched) if "reviews" in enriched.columns else F.avg(column)
+
+
 def book_review_stats(enriched: DataFrame) -> DataFrame:
     """Per reviewed book: catalogue metadata, ``review_count`` and unrounded ``avg_user_rating``."""
     return enriched.groupBy(
         "book_id", "book_title", "book_authors", "publication_year", "average_rating", "ratings_count"
-    ).agg(_count().alias("review_count"), F.avg("rating").alias("avg_user_rating"))
+    ).agg(_reviews(enriched).alias("review_count"), _mean(enriched, "rating").alias("avg_user_rating"))
 
 
 def top_reviewed_books(enriched: DataFrame, n: int = 10) -> DataFrame:
@@ -52,12 +70,16 @@ def top_reviewed_books(enriched: DataFrame, n: int = 10) -> DataFrame:
 
 def review_length_summary(enriched: DataFrame) -> DataFrame:
     """One row: mean, min, max and sample deviation of review length; mean and deviation to 2 places."""
-    lengths = with_review_length(enriched)
+    # One row per length, so the sums of squares below are of whole numbers and exact.
+    lengths = with_review_length(enriched).groupBy("review_length").agg(_reviews(enriched).alias("reviews"))
+    length, n = F.col("review_length").cast("decimal(20,0)"), F.sum("reviews").cast("double")
+    total, squares = F.sum(length * F.col("reviews")).cast("double"), F.sum((length * length * F.col("reviews")).cast("decimal(38,0)"))
+    spread = (squares.cast("double") - total * total / n) / F.when(n > 1, n - 1)
     return lengths.agg(
-        F.round(F.avg("review_length"), 2).alias("avg_review_length"),
+        F.round(total / n, 2).alias("avg_review_length"),
         F.min("review_length").alias("min_review_length"),
         F.max("review_length").alias("max_review_length"),
-        F.round(F.stddev_samp("review_length"), 2).alias("stddev_review_length"),
+        F.round(F.sqrt(F.greatest(spread, F.lit(0.0) * spread)), 2).alias("stddev_review_length"),
     )
 
 
@@ -66,7 +88,7 @@ def review_length_categories(enriched: DataFrame) -> DataFrame:
     lengths = with_review_length(enriched)
     return (
         lengths.groupBy("review_length_category")
-        .agg(_count().alias("count"))
+        .agg(_reviews(enriched).alias("count"))
         .orderBy(F.desc("count"), F.asc("review_length_category"))
     )
 
@@ -83,7 +105,7 @@ def review_length_histogram(enriched: DataFrame, bins: int = 30) -> DataFrame:
     per_length = (
         with_review_length(enriched)
         .groupBy(F.col("review_length").cast("double").alias("x"))
-        .agg(_count().alias("_n"))
+        .agg(_reviews(enriched).alias("_n"))
     )
     raw = per_length.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     bounds = raw.where(F.col("mn").isNotNull()).select(
@@ -112,7 +134,7 @@ def review_count_vs_rating(enriched: DataFrame, limit: int | None = None) -> Dat
     """Per reviewed book: review count and mean reader rating to 2 places, most reviewed first."""
     out = (
         enriched.groupBy("book_id", "book_title")
-        .agg(_count().alias("review_count"), F.round(F.avg("rating"), 2).alias("average_rating"))
+        .agg(_reviews(enriched).alias("review_count"), F.round(_mean(enriched, "rating"), 2).alias("average_rating"))
         .orderBy(F.desc("review_count"), F.asc("book_id"))
     )
     return out.limit(limit) if limit is not None else out
@@ -123,7 +145,7 @@ def publication_year_trends(enriched: DataFrame, lo: int = YEAR_LO, hi: int = YE
     return (
         enriched.where(F.col("publication_year").between(lo, hi))
         .groupBy("publication_year")
-        .agg(_count().alias("review_count"), F.round(F.avg("rating"), 2).alias("average_rating"))
+        .agg(_reviews(enriched).alias("review_count"), F.round(_mean(enriched, "rating"), 2).alias("average_rating"))
         .orderBy("publication_year")
     )
 
@@ -137,7 +159,7 @@ def rateability_scores(enriched: DataFrame, weights: dict[str, float] | None = N
     weights = weights or RATEABILITY_WEIGHTS
     per_book = enriched.groupBy(
         "book_id", "book_title", "book_authors", "average_rating", "ratings_count", "text_reviews_count"
-    ).agg(_count().alias("review_count"))
+    ).agg(_reviews(enriched).alias("review_count"))
     filled = per_book.fillna({"average_rating": 0.0, "ratings_count": 0, "text_reviews_count": 0})
     normalised = min_max_normalize(
         filled,
@@ -201,7 +223,7 @@ def books_by_year(books: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> Dat
 def _per_book(enriched: DataFrame) -> DataFrame:
     """Reviews and rating sum per book, so fan-out joins see one row per book, not per review."""
     return enriched.groupBy("book_id").agg(
-        _count().alias("_reviews"), F.sum("rating").alias("_rating_sum")
+        _reviews(enriched).alias("_reviews"), _total(enriched, "rating").alias("_rating_sum")
     )
 
 
@@ -251,7 +273,7 @@ def catalogue_vs_reader_rating(enriched: DataFrame) -> DataFrame:
     """Per reviewed book: catalogue rating, reader mean, review count and their gap."""
     return (
         enriched.groupBy("book_id", "average_rating")
-        .agg(F.avg("rating").alias("reader_mean"), _count().alias("review_count"))
+        .agg(_mean(enriched, "rating").alias("reader_mean"), _reviews(enriched).alias("review_count"))
         .withColumn("rating_gap", F.col("reader_mean") - F.col("average_rating"))
         .select("book_id", "average_rating", "reader_mean", "review_count", "rating_gap")
     )
@@ -262,7 +284,7 @@ def rating_by_length_category(enriched: DataFrame) -> DataFrame:
     return (
         with_review_length(enriched)
         .groupBy("review_length_category", "rating")
-        .agg(_count().alias("review_count"))
+        .agg(_reviews(enriched).alias("review_count"))
     )
 
 
@@ -273,8 +295,8 @@ def yearly_review_length(enriched: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_
         .where(F.col("publication_year").between(lo, hi))
         .groupBy("publication_year")
         .agg(
-            _count().alias("review_count"),
-            F.avg("review_length").alias("avg_review_length"),
+            _reviews(enriched).alias("review_count"),
+            _mean(enriched, "review_length").alias("avg_review_length"),
             F.max("review_length").alias("max_review_length"),
         )
     )
@@ -314,7 +336,7 @@ def review_length_quantiles(enriched: DataFrame, percentiles=QUANTILES) -> DataF
     longest review). The job counts rows per length (aggregated map-side), then runs a
     cumulative sum over that small table; no global sort of the reviews is needed.
     """
-    lengths = with_review_length(enriched).groupBy("review_length").agg(_count().alias("_n"))
+    lengths = with_review_length(enriched).groupBy("review_length").agg(_reviews(enriched).alias("_n"))
     ordered = Window.orderBy("review_length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = lengths.select(
         "review_length",
@@ -352,7 +374,7 @@ def top_books_per_genre(enriched: DataFrame, books_raw: DataFrame, n: int = 5) -
     with a partial per-genre limit before the shuffle, so even a genre holding most of the
     catalogue sends only ``n`` rows per task.
     """
-    per_book = enriched.groupBy("book_id", "book_title").agg(_count().alias("review_count"))
+    per_book = enriched.groupBy("book_id", "book_title").agg(_reviews(enriched).alias("review_count"))
     joined = per_book.join(shelf_genres(books_raw), "book_id", "inner")
     ranked = Window.partitionBy("genre").orderBy(F.desc("review_count"), F.asc("book_id"))
     return (

@@ -29,6 +29,11 @@ class AnalyticTables:
     def books(self) -> DataFrame:
         return cleaning.dedup_books(self.clean_books)
 
+    @property
+    def plain_books(self) -> DataFrame:
+        """The analytic catalogue without its descriptions."""
+        return cleaning.dedup_books(self.clean_books.drop(*cleaning.DESCRIPTION_COLUMNS))
+
     @property
     def reviews(self) -> DataFrame:
         return cleaning.dedup_reviews(self.clean_reviews)
@@ -42,6 +47,16 @@ class AnalyticTables:
     def enriched(self) -> DataFrame:
         return enrich.enrich_reviews(self.reviews, self.books, hot=self.hot_books)
 
+    @property
+    def by_book(self) -> DataFrame:
+        """Reviews counted per catalogue book and rating."""
+        return enrich.tally_reviews(self.reviews, self.plain_books)
+
+    @property
+    def by_length(self) -> DataFrame:
+        """Reviews counted per catalogue book, rating and length in words."""
+        return enrich.tally_reviews(self.reviews, self.plain_books, ("rating", "review_length"))
+
 
 def analytic_tables(spark: SparkSession, tables_dir: str) -> AnalyticTables:
     return AnalyticTables(tables.books_raw(spark, tables_dir), tables.reviews_raw(spark, tables_dir))

@@ -107,12 +107,12 @@ def _store_report(spark, tables_dir, name, df, *order):
 
 def book_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewed book: catalogue metadata, review count and unrounded mean reader rating."""
-    return reports.book_review_stats(_enriched(spark, tables_dir))
+    return reports.book_review_stats(analytic_tables(spark, tables_dir).by_book)
 
 
 def most_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most reviewed books, without writing a report table."""
-    return reports.top_reviewed_books(_enriched(spark, tables_dir))
+    return reports.top_reviewed_books(analytic_tables(spark, tables_dir).by_book)
 
 
 def top_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,50 +125,50 @@ def top_reviewed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_length_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row review length summary, written as a report table."""
     return _store_report(spark, tables_dir, "review_length_summary",
-                         reports.review_length_summary(_enriched(spark, tables_dir)))
+                         reports.review_length_summary(analytic_tables(spark, tables_dir).by_length))
 
 
 def review_length_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews per length category, written as a report table."""
     return _store_report(spark, tables_dir, "review_length_categories",
-                         reports.review_length_categories(_enriched(spark, tables_dir)),
+                         reports.review_length_categories(analytic_tables(spark, tables_dir).by_length),
                          F.desc("count"), F.asc("review_length_category"))
 
 
 def review_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-width histogram of enriched review lengths in 30 bins, empty bins included."""
-    return reports.review_length_histogram(_enriched(spark, tables_dir))
+    return reports.review_length_histogram(analytic_tables(spark, tables_dir).by_length)
 
 
 def review_count_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review count and mean reader rating per book, written as a report table."""
     return _store_report(spark, tables_dir, "review_count_vs_rating",
-                         reports.review_count_vs_rating(_enriched(spark, tables_dir)),
+                         reports.review_count_vs_rating(analytic_tables(spark, tables_dir).by_book),
                          F.desc("review_count"), F.asc("book_id"))
 
 
 def publication_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews and mean reader rating per publication year, written as a report table."""
     return _store_report(spark, tables_dir, "publication_year_trends",
-                         reports.publication_year_trends(_enriched(spark, tables_dir)),
+                         reports.publication_year_trends(analytic_tables(spark, tables_dir).by_book),
                          F.asc("publication_year"))
 
 
 def rateability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reviewed book scored by the weighted rateability formula."""
-    return reports.rateability_scores(_enriched(spark, tables_dir))
+    return reports.rateability_scores(analytic_tables(spark, tables_dir).by_book)
 
 
 def top_rateable_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest rateability scores, written as a report table."""
     return _store_report(spark, tables_dir, "top_rateable_books",
-                         reports.top_rateable_books(_enriched(spark, tables_dir)),
+                         reports.top_rateable_books(analytic_tables(spark, tables_dir).by_book),
                          F.desc("weighted_rateability_score"), F.asc("book_id"))
 
 
 def book_popularity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reviewed book scored by volume alone, in [0, 1]."""
-    return reports.book_popularity_score(_enriched(spark, tables_dir))
+    return reports.book_popularity_score(analytic_tables(spark, tables_dir).by_book)
 
 
 def most_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,28 +196,28 @@ def books_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credited author: reviewed books, reviews and mean reader rating."""
     t = analytic_tables(spark, tables_dir)
-    return reports.author_review_stats(t.enriched, t.books_raw)
+    return reports.author_review_stats(t.by_book, t.books_raw)
 
 
 def genre_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shelf genre: reviewed books, reviews and mean reader rating."""
     t = analytic_tables(spark, tables_dir)
-    return reports.genre_review_stats(t.enriched, t.books_raw)
+    return reports.genre_review_stats(t.by_book, t.books_raw)
 
 
 def catalogue_vs_reader_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewed book: catalogue rating against the mean reader rating, and their gap."""
-    return reports.catalogue_vs_reader_rating(_enriched(spark, tables_dir))
+    return reports.catalogue_vs_reader_rating(analytic_tables(spark, tables_dir).by_book)
 
 
 def rating_by_length_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched reviews cross-tabulated by length category and star rating."""
-    return reports.rating_by_length_category(_enriched(spark, tables_dir))
+    return reports.rating_by_length_category(analytic_tables(spark, tables_dir).by_length)
 
 
 def yearly_review_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publication year from 1800 to 2025: review count, mean and longest review length."""
-    return reports.yearly_review_length(_enriched(spark, tables_dir))
+    return reports.yearly_review_length(analytic_tables(spark, tables_dir).by_length)
 
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def reviews_per_user_distribution(spark: SparkSession, tables_dir: str) -> DataF
 
 def review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review length at the 25th, 50th, 75th, 90th and 99th percentiles, exactly."""
-    return reports.review_length_quantiles(_enriched(spark, tables_dir))
+    return reports.review_length_quantiles(analytic_tables(spark, tables_dir).by_length)
 
 
 def distinct_reviewers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -541,7 +541,7 @@ def csv_round_trip_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_books_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most reviewed books of each shelf genre."""
     t = analytic_tables(spark, tables_dir)
-    return reports.top_books_per_genre(t.enriched, t.books_raw, 5)
+    return reports.top_books_per_genre(t.by_book, t.books_raw, 5)
 
 
 def recommended_readers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import text
 from ..operators import cleaning, enrich, reports
 from ..schemas import CLEAN_BOOKS, CLEAN_REVIEWS, REVIEWS_RAW
 from ..sources import files
@@ -106,24 +107,21 @@ def run_analytics(
 ) -> DataFrame:
     """The whole reporting stage.
 
-    Cleans both tables, deduplicates them once into the analytic tables, writes the
-    enriched reviews once, then writes the seven report tables from that single copy
-    (replacing earlier ones). Returns ``(report, row_count)`` as read back from storage.
+    Cleans both tables, deduplicates them once, counts the reviews per book, rating and
+    length, then writes the seven report tables from these counts (replacing earlier ones). Returns ``(report, row_count)`` as read back from storage.
     """
     run_concurrently({
         "books": lambda: write_clean_books(spark, books_raw, join(out_dir, "clean_books")),
         "reviews": lambda: write_clean_reviews(spark, reviews_raw, join(out_dir, "clean_reviews")),
     })
-    books = cleaning.dedup_books(read_clean_books(spark, join(out_dir, "clean_books")))
+    books = cleaning.dedup_books(read_clean_books(spark, join(out_dir, "clean_books")).drop(*cleaning.DESCRIPTION_COLUMNS))
     reviews = cleaning.dedup_reviews(read_clean_reviews(spark, join(out_dir, "clean_reviews")))
-    run_concurrently({
-        "books": lambda: books.write.mode("overwrite").parquet(join(out_dir, "analytic_books")),
-        "reviews": lambda: reviews.write.mode("overwrite").parquet(join(out_dir, "analytic_reviews")),
-    })
-    books = spark.read.parquet(join(out_dir, "analytic_books"))
-    reviews = spark.read.parquet(join(out_dir, "analytic_reviews"))
-    enrich.enrich_reviews(reviews, books).write.mode("overwrite").parquet(join(out_dir, "enriched_reviews"))
-    enriched = spark.read.parquet(join(out_dir, "enriched_reviews"))
+    # The text of a review ends here: reports need only its length.
+    measured = reviews.select("user_id", "book_id", "rating", text.word_count("review_text").alias("review_length"))
+    measured.write.mode("overwrite").parquet(join(out_dir, "measured_reviews"))
+    reviews = spark.read.schema(measured.schema).parquet(join(out_dir, "measured_reviews"))
+    enrich.tally_reviews(reviews, books, ("rating", "review_length")).write.mode("overwrite").parquet(join(out_dir, "review_counts"))
+    enriched = spark.read.parquet(join(out_dir, "review_counts"))
 
     builders = {
         "top_reviewed_books": lambda: reports.top_reviewed_books(enriched),
