@@ -169,6 +169,21 @@ def test_leaks_are_found_whole_and_paraphrased(spark):
     assert {r.kind for r in found if r.id == 46} == {"paraphrase"}
 
 
+def test_items_with_a_third_of_their_words_exchanged_are_found(spark):
+    pick, items = random.Random(6), [prose(n, 5000 + n) for n in range(20, 60)]
+    clean = [prose(200, 6000 + i) for i in range(120)]
+    planted = []
+    for item, host in zip(items, clean, strict=False):
+        words = item.split()
+        for place in pick.sample(range(len(words)), round(0.3 * len(words))):
+            words[place] = pick.choice(VOCABULARY)
+        planted.append(f"{host} {' '.join(words)} {host[::-1]}")
+    found = decontaminate.find_leaks(table(spark, clean + planted), table(spark, items).withColumnRenamed("doc_id", "item_id")).collect()
+    right = {(r.id - len(clean), r.item_id) for r in found}
+    assert len(right & {(i, i) for i in range(len(items))}) >= 0.9 * len(items)
+    assert not [r for r in found if r.id < len(clean)]
+
+
 def test_copies_of_short_items_are_found_among_rarer_words(spark):
     # Each short item is common, and stands between words that weigh more.
     short = ["one two three", "four five six seven", "one"]
