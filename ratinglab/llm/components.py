@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys_from_counts, shuffle_partitions, skew_join
 from ..sources.storage import join, remove_folder, shared_root
+from .rows import short_list
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links ``(a, b)`` with every ``a``'s smallest ``b`` (or ``a`` itself if smaller) as ``least``."""
     nodes = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"), F.count(F.lit(1)).alias("n"))
-    hot = hot_keys_from_counts(nodes.select("a", "n"), ["a"], "n", shuffle_partitions(links))
+    hot = short_list(hot_keys_from_counts(nodes.select("a", "n"), ["a"], "n", shuffle_partitions(links)))
     return skew_join(links, nodes.select("a", "least"), "a", hot=hot)
 
 
@@ -31,8 +32,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    told = _to_smallest(down)
-    return told.select("b", "least").union(told.select("a", "least")).toDF("a", "b").where("a <> b").distinct()
+    ends = F.explode(F.array("a", "b")).alias("a")
+    return _to_smallest(down).select(ends, F.col("least").alias("b")).where("a <> b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -43,15 +44,15 @@ def components(links: DataFrame) -> DataFrame:
     spark, folder = links.sparkSession, join(shared_root(links.sparkSession), "ratinglab", "components", uuid.uuid4().hex)
     state = (F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40))))
 
-    def stored(table: DataFrame, step: int) -> tuple[DataFrame, tuple]:
+    def stored(table: DataFrame, step: int) -> DataFrame:
         # A written table, unlike a checkpoint, also has its true size for the next plan.
         table.write.parquet(join(folder, str(step)))
-        table = spark.read.schema(table.schema).parquet(join(folder, str(step)))
-        return table, tuple(table.agg(*state).first())
-
-    (links, now), before, step = stored(links.toDF("a", "b").where("a <> b").distinct(), 0), None, 0
-    while now != before and now[0]:
-        before, step = now, step + 1
-        links, now = stored(_small_star(_large_star(links)), step)
-        remove_folder(spark, join(folder, str(step - 1)))
+        return spark.read.schema(table.schema).parquet(join(folder, str(step)))
+
+    links, before, step = stored(links.toDF("a", "b").where("a <> b").distinct(), 0), None, 0
+    while (now := tuple(links.agg(*state).first())) != before and now[0]:
+        before = now
+        for star in (_large_star, _small_star):
+            links, step = stored(star(links), step + 1), step + 1
+            remove_folder(spark, join(folder, str(step - 1)))
     return links.toDF("node", "root")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys_from_counts, shuffle_partitions, skew_join
 from .components import components
-from .rows import frozen, keyed_texts, map_texts
+from .rows import frozen, keyed_texts, map_texts, short_list
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -210,11 +210,12 @@ def near_copies(
     keys = distinct.select("print").mapInArrow(_keyed, "key long, print long")
     links = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_links(max_bits), "a long, b long")
     roots = components(links).withColumnRenamed("node", "print")
-    rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = frozen(distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("m"))
     parts = shuffle_partitions(docs)
-    named = skew_join(rooted, first.drop("m"), "root", hot=hot_keys_from_counts(first.select("root", "m"), ["root"], "m", parts))
-    hot = hot_keys_from_counts(distinct.select("print", "n"), ["print"], "n", parts)
+    hot_roots = short_list(hot_keys_from_counts(first.select("root", "m"), ["root"], "m", parts))
+    named = skew_join(rooted, first.drop("m"), "root", hot=hot_roots)
+    hot = short_list(hot_keys_from_counts(distinct.select("print", "n"), ["print"], "n", parts))
     return skew_join(rows, named.select("print", "component_id"), "print", hot=hot).select("id", "print", "component_id")
 
 
