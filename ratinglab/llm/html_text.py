@@ -11,6 +11,8 @@ ignored and open elements end with the page.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -56,18 +58,22 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Node("html", {})]
+        #: Where each tag is open, outermost first, so that ending one needs no search.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _close(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
 
     def _end(self, tags: set[str], scope: set[str] | frozenset[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in scope:
-                return
+        """End the innermost of ``tags`` unless one of ``scope`` is open within it."""
+        innermost = lambda names: max((self.depths[n][-1] for n in names if self.depths[n]), default=0)
+        if 0 < (depth := innermost(tags)) >= innermost(scope):
+            self._close(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if tag in BLOCKS:
             self._end({"p"}, SCOPES)
         if tag in ENDS:
@@ -75,6 +81,7 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +92,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -171,7 +178,13 @@ def _finished(node: Node, flow: list, items: int) -> object:
 def visible_text(html: str) -> str:
     """Render one page."""
     builder = TreeBuilder()
-    builder.feed(html)
+    # No tag ends after the last ">", so the parser needn't look for one at every "<" there.
+    ended = html.rfind(">") + 1
+    builder.feed(html[:ended])
+    if builder.rawdata:
+        builder.feed(html[ended:])
+    elif ended < len(html):
+        builder.handle_data(unescape(html[ended:]))
     builder.close()
     root = builder.open[0]
     # Each open element with what is left of it, the flow it writes to, its table's rows and its list's count.
@@ -189,7 +202,9 @@ def visible_text(html: str) -> str:
                 outer.append(" ")
             elif node.tag in ("td", "th"):
                 span = node.attributes.get("colspan") or ""
-                rows[-1:] = [[*(rows[-1] if rows else []), _lines(flow), *[[]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)]]
+                if not rows:
+                    rows.append([])
+                rows[-1] += [_lines(flow), *[[]] * (min(int(span), 100) - 1 if span.isdecimal() else 0)]
             elif node.tag == "table":
                 outer += [_lines(flow), PARAGRAPH, _table(rows)]
             elif node.tag in ("li", "pre", "blockquote"):

@@ -121,6 +121,13 @@ def test_text_stays_where_tags_are_left_out(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("page", ["<div>" * 200_000, "<p>a<table><tr>" + "<td>x" * 200_000, "<a " * 300_000, "<p><table><td>" + "<div>" * 150_000, "</b>" * 250_000, "<b>" * 150_000 + "</i>" * 150_000])
+def test_large_malformed_pages_take_seconds(page):
+    start = time.perf_counter()
+    html_text.visible_text(page)
+    assert time.perf_counter() - start < 20
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from(["<", ">", "/", "td", "tr", "table", "li", "ul", "p", "pre", " ", "x", "=", '"', "&", "!--", "<td>", "<tr>"]), max_size=60).map("".join))
 def test_malformed_pages_never_fail(page):
