@@ -171,3 +171,11 @@ def similar_books(factors: DataFrame, book_map: DataFrame, n: int = 10, dim: int
         F.col("qid").alias("book_index"), F.col("rank").cast("int").alias("rank"), F.col("book_index").alias("similar_index"),
         "similar_book_id", "similar_title", F.col("score").alias("similarity"),
     )
+
+
+def recommendation_coverage(lists: DataFrame, books: DataFrame) -> DataFrame:
+    """One row: ``catalogue_books``, how many of them are in a list, and that share; NULL without books."""
+    listed = lists.select("book_id", F.lit(1).alias("listed")).distinct()
+    counts = books.select("book_id").join(listed, "book_id", "left").agg(F.count(F.lit(1)).alias("catalogue_books"), F.count("listed").alias("recommended_books"))
+    share = F.when(F.col("catalogue_books") > 0, F.col("recommended_books") / F.col("catalogue_books"))
+    return counts.withColumn("coverage", share)

@@ -400,3 +400,46 @@ def reader_rating_bias(enriched: DataFrame) -> DataFrame:
         )
         .withColumn("rating_bias", F.col("reader_mean") - F.col("catalogue_mean"))
     )
+
+
+def reader_retention(reviews: DataFrame) -> DataFrame:
+    """Per month in which readers began, and months since: how many of them were active again.
+
+    A reader's months are few, so the first one is found within the reader's own rows.
+    """
+    months = reviews.select("user_id", added_month("date_added").alias("month")).where(F.col("month").isNotNull()).distinct()
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    active = months.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
+    active = active.groupBy("first_month", (number("month") - number("first_month")).alias("months_since")).agg(_count().alias("active_readers"))
+    began = F.max(F.when(F.col("months_since") == 0, F.col("active_readers"))).over(Window.partitionBy("first_month"))
+    return active.withColumn("cohort_size", began).select(
+        "first_month", "months_since", "cohort_size", "active_readers", (F.col("active_readers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+#: The last ``(NAME, #N)`` of a title.
+SERIES_PART = r"(?s)^.*\(([^()]*), #([0-9]{1,4})\)"
+
+
+def next_in_series(reviews: DataFrame, books: DataFrame) -> DataFrame:
+    """Per reader and series: the highest volume reviewed, and the next one in the catalogue.
+
+    Each volume's next one, and the book that stands for it, are found once per series; readers
+    are joined only with the result.
+    """
+    part = lambda group: F.regexp_extract("title", SERIES_PART, group)
+    volumes = books.select("book_id", "title", F.btrim(F.lower(part(1)), F.lit(" ")).alias("series"), part(2).alias("volume")).where("series <> '' and volume <> ''")
+    volumes = volumes.withColumn("volume", F.col("volume").cast("int"))
+    by_book = reviews.groupBy("book_id").agg(_count().alias("n"))
+    best = F.min(F.struct(-F.coalesce("n", F.lit(0)), "book_id", "title")).alias("best")
+    chosen = volumes.join(by_book, "book_id", "left").groupBy("series", "volume").agg(best)
+    later = Window.partitionBy("series").orderBy("volume")
+    following = chosen.select(
+        "series", F.col("volume").alias("last_volume"), F.lead("volume").over(later).alias("next_volume"),
+        F.lead("best").over(later).alias("next"),
+    )
+    read = skew_join(reviews.select("user_id", "book_id").distinct(), volumes.select("book_id", "series", "volume"), "book_id")
+    last = read.groupBy("user_id", "series").agg(F.max("volume").alias("last_volume"))
+    return last.join(following.where("next_volume is not null"), ["series", "last_volume"]).select(
+        "user_id", "series", "last_volume", "next_volume", F.col("next.book_id").alias("next_book_id"), F.col("next.title").alias("next_title")
+    )

@@ -489,3 +489,26 @@ SELECT * FROM (
               WHEN rating < 1 OR rating > 5 THEN 'rating out of range' END
   FROM reviews_raw)
 WHERE reason IS NOT NULL"""
+
+READER_RETENTION_SQL = BASE + f""",
+months AS (SELECT DISTINCT user_id, {_MONTH} AS month FROM analytic_reviews),
+active AS (SELECT user_id, month, CAST(left(month, 4) AS INTEGER) * 12 + CAST(right(month, 2) AS INTEGER) AS n FROM months WHERE month IS NOT NULL),
+began AS (SELECT user_id, min(month) AS first_month, min(n) AS first_n FROM active GROUP BY user_id),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM began GROUP BY first_month),
+counts AS (SELECT first_month, CAST(n - first_n AS INTEGER) AS months_since, count(*) AS active_readers
+           FROM active JOIN began USING (user_id) GROUP BY first_month, n - first_n)
+SELECT first_month, months_since, cohort_size, active_readers, CAST(active_readers AS DOUBLE) / cohort_size AS retention
+FROM counts JOIN sizes USING (first_month)"""
+
+NEXT_IN_SERIES_SQL = BASE + r""",
+parts AS (SELECT book_id, title, trim(lower(regexp_extract(title, '(?s)^.*\(([^()]*), #([0-9]{1,4})\)', 1)), ' ') AS series,
+                 regexp_extract(title, '(?s)^.*\(([^()]*), #([0-9]{1,4})\)', 2) AS n FROM analytic_books),
+volumes AS (SELECT book_id, title, series, CAST(n AS INTEGER) AS volume FROM parts WHERE series <> '' AND n <> ''),
+last_read AS (SELECT user_id, series, max(volume) AS last_volume FROM analytic_reviews JOIN volumes USING (book_id) GROUP BY user_id, series),
+following AS (SELECT l.user_id, l.series, l.last_volume, min(v.volume) AS next_volume
+              FROM last_read l JOIN volumes v ON v.series = l.series AND v.volume > l.last_volume GROUP BY l.user_id, l.series, l.last_volume),
+review_counts AS (SELECT book_id, count(*) AS n FROM analytic_reviews GROUP BY book_id),
+ranked AS (SELECT series, volume, v.book_id, title, row_number() OVER (PARTITION BY series, volume ORDER BY coalesce(n, 0) DESC, v.book_id) AS place
+           FROM volumes v LEFT JOIN review_counts c ON v.book_id = c.book_id)
+SELECT f.user_id, f.series, f.last_volume, f.next_volume, r.book_id AS next_book_id, r.title AS next_title
+FROM following f JOIN ranked r ON r.series = f.series AND r.volume = f.next_volume AND r.place = 1"""

@@ -557,3 +557,19 @@ def reader_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per book: how many trained readers have it in their top 10, from the stored lists."""
     return recommend.book_recommendation_counts(all_user_recommendations(spark, tables_dir))
+
+
+def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many readers still write reviews in the months after their first one."""
+    return reports.reader_retention(analytic_tables(spark, tables_dir).reviews)
+
+
+def next_in_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The volume that comes next for every reader in each series they have reviewed."""
+    t = analytic_tables(spark, tables_dir)
+    return reports.next_in_series(t.reviews, t.plain_books)
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of the catalogue that appears in any trained reader's top 10."""
+    return recommend.recommendation_coverage(all_user_recommendations(spark, tables_dir), analytic_tables(spark, tables_dir).plain_books)

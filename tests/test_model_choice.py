@@ -69,3 +69,21 @@ def test_predictions_with_one_dominant_book(spark):
     found = training.predict_ratings(model, asked).collect()
     assert len(found) == len(rows)
     assert all(abs(r.prediction - users[r.user_index] @ books[r.book_index]) < 1e-5 for r in found)
+
+
+def test_coverage_equals_a_recount_from_the_lists(spark, small_tables):
+    row = q.recommendation_coverage(spark, small_tables).first()
+    listed = {r.book_id for r in q.all_user_recommendations(spark, small_tables).collect()}
+    books = {r.book_id for r in q.dedup_books(spark, small_tables).collect()}
+    assert (row.catalogue_books, row.recommended_books) == (len(books), len(books & listed))
+    assert row.coverage == len(books & listed) / len(books)
+
+
+def test_lists_of_single_readers_come_from_the_batch(spark, small_tables):
+    lists = q.batch_recommendations(spark, small_tables).collect()
+    readers = sorted({r.user_id for r in lists})
+    assert [r.user_id for r in q.recommended_readers(spark, small_tables).collect()] == readers
+    mine = q.recommendations_for_user(spark, small_tables, readers[0]).collect()
+    assert sorted(r.title or "" for r in mine) == sorted(r.title or "" for r in lists if r.user_id == readers[0])
+    counted = {r.book_id: r.reader_count for r in q.book_recommendation_counts(spark, small_tables).collect()}
+    assert counted == collections.Counter(r.book_id for r in q.all_user_recommendations(spark, small_tables).collect())
