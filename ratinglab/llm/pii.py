@@ -23,7 +23,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
-NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+#: No identity number has a part of zeros only, or begins with 666 or 9.
+NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 #: Characters of a bank account number by country.
 IBAN_SIZES = {
@@ -43,15 +44,17 @@ IBAN_REST[None] = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 #: Score of a confirmed span without context, and the words that raise it.
 KINDS = {
-    "email": (0.9, ("mail", "contact", "write")),
+    "email": (0.9, ("mail", "email", "contact", "write")),
     "ip": (0.7, ("ip", "address", "host", "server")),
     "card": (0.9, ("card", "visa", "mastercard", "credit", "payment")),
-    "phone": (0.8, ("phone", "tel", "call", "mobile", "fax")),
+    "phone": (0.8, ("phone", "telephone", "tel", "call", "mobile", "fax")),
     "iban": (0.8, ("iban", "account", "bank", "konto", "compte", "cuenta")),
     "national_id": (0.3, ("ssn", "social security", "identity", "tax")),
 }
 ALWAYS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS, CONTEXT_GAIN = 40, 0.3
+#: Whole words, in the singular or plural.
+CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words)})(?:e?s)?\b", re.IGNORECASE) for kind, (_, words) in KINDS.items()}
 
 
 def luhn(digits: str) -> bool:
@@ -115,9 +118,8 @@ def pii_spans(text: str, min_score: float = 0.5) -> list[dict]:
     """Spans of personal data as ``kind``, ``start``, ``end``, ``score``, by kind as in ``KINDS``, then start."""
     spans = []
     for kind, start, end in _proposed(text):
-        score, words = KINDS[kind]
-        before = text[max(0, start - CONTEXT_CHARS) : start].lower()
-        if any(re.search(rf"\b{word}", before) for word in words):
+        score, _ = KINDS[kind]
+        if CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
             score = min(1.0, score + CONTEXT_GAIN)
         if kind in ALWAYS or score >= min_score:
             spans.append({"kind": kind, "start": start, "end": end, "score": score})

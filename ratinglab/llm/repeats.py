@@ -3,18 +3,19 @@
 Every byte covered by a ``LENGTH``-byte string that also starts in a document with a smaller
 id is removed; the first document keeps it. Strings are judged on the input.
 
-Only matches of ``LENGTH`` bytes matter, so windows of that length are sorted, not whole
-suffixes, and no task needs them all. The smallest hash among the ``GRAM``-byte strings inside a
-window is the same wherever the window occurs, so consecutive windows that share it (a
-*segment*, about 14 windows) can be looked up apart from the others:
+Matches come from longest previous factors: in suffix order, the previous and the next suffix
+of a smaller document show whether an earlier match is long enough. Only ``LENGTH`` bytes
+matter, so suffixes are ordered by so many (*windows*), and no task needs them all. The
+smallest hash among the ``GRAM``-byte strings inside a window is the same wherever the window
+occurs, so consecutive windows that share it (a *segment*, about 14 windows) can be looked up
+apart from the others:
 
 1. each block of documents sends four bytes of every such hash; those in two documents or
    more come back;
 2. each block sends its distinct segments under these hashes, with the first document that
-   has them. Their windows are sorted by their bytes, so equal ones are neighbours, and the
-   smallest id among these is the first document;
-3. each block gets back, for its segments, the first document of every window, and removes
-   what belongs to an earlier one.
+   has them. Their windows are put in suffix order and matched with earlier documents;
+3. each block gets back, for its segments, the windows that an earlier document has, and the
+   segment's first document, which alone keeps the others.
 
 A passage in very many documents is sent once a block, so it never meets in one task. Around
 its edges every document has segments of its own under the same hash; once these exceed
@@ -40,7 +41,7 @@ SPLIT_BYTES, OFTEN = 1 << 20, 8
 SLICE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
-LAST = np.iinfo(np.int64).max
+EARLIEST, LAST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def _power(n: int) -> np.uint64:
@@ -234,20 +235,31 @@ def _send_segments(buckets: int):
     return run
 
 
-def first_documents(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For the windows of ``data`` starting at ``at``, the smallest id with the same ``LENGTH`` bytes."""
+def earlier_matches(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the ``LENGTH`` bytes starting at each of ``at`` also start in a document with a smaller id.
+
+    That is whether the longest previous factor there has ``LENGTH`` bytes or more: in suffix
+    order, the nearest suffix before or after it that lies in an earlier document shares as
+    many bytes with it as any earlier one does.
+    """
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     keys = [np.ascontiguousarray(words[at + shift]).view(">u8").ravel().astype(np.uint64) for shift in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
-    order = np.lexsort((ids, *reversed(keys)))
-    new = np.zeros(len(at), dtype=bool)
-    new[:1] = True
+    order = np.lexsort(keys[::-1])
+    # Neighbours in suffix order that have fewer bytes in common part it into runs.
+    parted = np.zeros(len(at), dtype=np.int64)
     for key in keys:
         key = key[order]
-        new[1:] |= key[1:] != key[:-1]
-    first = np.empty_like(ids)
-    first[order] = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    return first
+        parted[1:] |= key[1:] != key[:-1]
+    run = np.cumsum(parted)
+    rank = np.unique(ids, return_inverse=True)[1][order]
+    # Later runs count lower, then higher, so that running minima start anew with each run.
+    before, after = rank - run * len(at), rank + run * len(at)
+    previous_smaller = np.minimum.accumulate(before) < before
+    next_smaller = np.minimum.accumulate(after[::-1])[::-1] < after
+    matched = np.empty(len(at), dtype=bool)
+    matched[order] = previous_smaller | next_smaller
+    return matched
 
 
 def _match_segments(key: tuple, table: pa.Table) -> pa.Table:
@@ -261,8 +273,8 @@ def _match_segments(key: tuple, table: pa.Table) -> pa.Table:
     name, ids, windows, begin = name[order], ids[order], windows[order], begin[order]
     owner = np.repeat(np.arange(len(name)), windows)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    first = first_documents(data, begin[owner] + offset, ids[owner])
-    # Runs of windows with one first document.
+    # Windows that an earlier document has go everywhere, the others stay in the segment's first document.
+    first = np.where(earlier_matches(data, begin[owner] + offset, ids[owner]), EARLIEST, ids[owner])
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (first[1:] != first[:-1])
     runs = np.flatnonzero(new)

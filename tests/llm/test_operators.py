@@ -39,6 +39,14 @@ def test_personal_data_spans():
     assert pii.pii_spans("a@b.c@d.e") == [{"kind": "email", "start": 0, "end": 5, "score": 0.9}]
 
 
+def test_context_words_count_only_whole():
+    # All numbers here are made up for the test.
+    kinds = lambda text: [s["kind"] for s in pii.pii_spans(text)]
+    assert kinds("tax 123-45-6789") == kinds("taxes: 123-45-6789") == ["national_id"]
+    assert kinds("taxi 123-45-6789") == kinds("tax 000-45-6789") == kinds("tax 123-00-6789") == kinds("tax 123-45-0000") == []
+    assert [s["score"] for s in pii.pii_spans("ipsum 10.0.0.1")] == [0.7]
+
+
 def test_bank_accounts_end_where_their_country_says():
     # All accounts here are made up for the test or published as examples.
     german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
@@ -69,7 +77,8 @@ def without_repeats(texts):
                 removed[p : p + 50] = [True] * 50
         for window in own:
             first.setdefault(window, i)
-        expected.append((i, len(data), sum(removed), bytes(b for b, r in zip(data, removed) if not r)))
+        spans = sum(r and not before for r, before in zip(removed, [False, *removed], strict=False))
+        expected.append((i, len(data), sum(removed), spans, bytes(b for b, r in zip(data, removed) if not r)))
     return expected
 
 
@@ -79,15 +88,27 @@ def test_repeats_equal_brute_force(spark):
         own = prose(random.randint(0, 60), 100 + i)
         texts.append(own + (" " + shared[random.randint(0, 60) : random.randint(80, 200)] + " é " + own[:30]) * (i % 3))
     texts += [texts[3], shared[:50], shared[:49], ""]
-    found = repeats.remove_repeats(table(spark, texts)).select("id", "n_bytes", "n_removed", "kept").orderBy("id").collect()
-    assert [(*r[:3], bytes(r[3])) for r in found] == without_repeats(texts)
+    found = repeats.remove_repeats(table(spark, texts)).select("id", "n_bytes", "n_removed", "n_spans", "kept").orderBy("id").collect()
+    assert [(*r[:4], bytes(r[4])) for r in found] == without_repeats(texts)
+
+
+def test_earlier_matches_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 99, 3_000).astype(np.uint8)
+    data[1_000:1_400] = data[2_000:2_400] = data[100:500]
+    at, ids = np.arange(2_951), rng.integers(0, 40, 60).repeat(50)[:2_951]
+    raw, first = data.tobytes(), {}
+    for i, document in zip(at, ids, strict=True):
+        first[raw[i : i + 50]] = min(document, first.get(raw[i : i + 50], 99))
+    expected = [first[raw[i : i + 50]] < document for i, document in zip(at, ids, strict=True)]
+    assert any(expected) and repeats.earlier_matches(data, at, ids).tolist() == expected
 
 
 def test_edges_of_a_frequent_passage_spread_over_buckets(spark):
     passage = prose(30, 1)
     texts = [f"{prose(12, 100 + i % 390)} {passage} {prose(12, 600 + i % 380)}" for i in range(400)]
-    found = repeats.remove_repeats(table(spark, texts), split_bytes=2_000).select("id", "n_bytes", "n_removed", "kept").orderBy("id").collect()
-    assert [(*r[:3], bytes(r[3])) for r in found] == without_repeats(texts)
+    found = repeats.remove_repeats(table(spark, texts), split_bytes=2_000).select("id", "n_bytes", "n_removed", "n_spans", "kept").orderBy("id").collect()
+    assert [(*r[:4], bytes(r[4])) for r in found] == without_repeats(texts)
 
     def largest_share(split_bytes, buckets=64):
         block = pa.table({"order": pa.array(range(400), pa.int64()), "text": texts})
