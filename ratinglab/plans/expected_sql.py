@@ -512,3 +512,14 @@ ranked AS (SELECT series, volume, v.book_id, title, row_number() OVER (PARTITION
            FROM volumes v LEFT JOIN review_counts c ON v.book_id = c.book_id)
 SELECT f.user_id, f.series, f.last_volume, f.next_volume, r.book_id AS next_book_id, r.title AS next_title
 FROM following f JOIN ranked r ON r.series = f.series AND r.volume = f.next_volume AND r.place = 1"""
+
+MERGE_EDITIONS_SQL = BASE.replace("WITH ", "WITH RECURSIVE ", 1) + r""",
+named AS (SELECT book_id, trim(regexp_replace(lower(title), '[^\p{L}\p{M}\p{N}]+', ' ', 'g'), ' ') AS name FROM analytic_books),
+credits AS (SELECT DISTINCT book_id, a.author_id AS author_id FROM (SELECT book_id, unnest(authors) AS a FROM books_raw) WHERE a.author_id IS NOT NULL),
+credited AS (SELECT book_id, name, author_id FROM named JOIN credits USING (book_id) WHERE name <> ''),
+pairs AS (SELECT DISTINCT a.book_id AS a, b.book_id AS b FROM credited a JOIN credited b USING (name, author_id)),
+linked AS (SELECT book_id AS a, book_id AS b FROM analytic_books UNION SELECT l.a, p.b FROM linked l JOIN pairs p ON l.b = p.a),
+editions AS (SELECT a AS book_id, min(b) AS work_id FROM linked GROUP BY a),
+works AS (SELECT work_id, count(DISTINCT e.book_id) AS edition_count, count(r.book_id) AS review_count, avg(r.rating) AS average_rating
+          FROM editions e LEFT JOIN analytic_reviews r ON e.book_id = r.book_id GROUP BY work_id)
+SELECT book_id, work_id, edition_count, review_count, average_rating FROM editions JOIN works USING (work_id)"""

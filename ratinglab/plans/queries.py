@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
-from ..operators import cleaning, cold_start, descriptions, enrich, recommend, reports, title_search, training
+from ..operators import cleaning, cold_start, descriptions, editions, enrich, recommend, reports, title_search, training
 from ..operators.joins import skew_join
 from ..schemas import CLEAN_REVIEWS
 from ..sources import files, serving, tables
@@ -573,3 +573,17 @@ def next_in_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of the catalogue that appears in any trained reader's top 10."""
     return recommend.recommendation_coverage(all_user_recommendations(spark, tables_dir), analytic_tables(spark, tables_dir).plain_books)
+
+
+def merge_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue book with its work, and the reviews of all the work's editions."""
+    t = analytic_tables(spark, tables_dir)
+    return editions.merge_editions(t.plain_books, reports.credited_authors(t.books_raw), t.reviews)
+
+
+def recommend_untrained_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 books for every reader whom the saved model was not trained on."""
+    return training_plans.recommend_untrained_readers(
+        spark, _bundle(spark, tables_dir), _prepared(spark, tables_dir),
+        output_dir(spark, tables_dir, "recommender", "untrained_readers"),
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
-from ..operators import ranking, recommend, training
-from ..operators.joins import hot_keys
+from ..operators import fold_in, ranking, recommend, training
+from ..operators.joins import hot_keys, skew_join
 from ..sources.models import ModelBundle, load_model, model_exists, save_model
 from ..sources.serving import export_serving_tables
 from ..sources.storage import join
@@ -148,6 +148,29 @@ def all_user_recommendations(spark: SparkSession, bundle: ModelBundle, out_path:
     return spark.read.parquet(out_path)
 
 
+def recommend_untrained_readers(spark: SparkSession, bundle: ModelBundle, ratings: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` books they haven't rated for readers outside the training sample; written, then returned.
+
+    The saved model is used as it is: each reader's vector is fitted to their own ratings of
+    trained books. Readers who rated none of these get no list.
+    """
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(join(out_dir, name))
+        return spark.read.schema(table.schema).parquet(join(out_dir, name))
+
+    factors = bundle.model.itemFactors.withColumnRenamed("id", "book_index")
+    trained_books = bundle.book_dictionary.join(factors, "book_index").select("book_id", "book_index")
+    trained_users = bundle.user_dictionary.join(bundle.model.userFactors.select(F.col("id").alias("user_index")), "user_index").select("user_id")
+    others = skew_join(ratings, trained_users, "user_id", "left_anti")
+    rated = stored(skew_join(others, trained_books, "book_id", hot=hot_keys(ratings, ["book_id"])), "ratings")
+    readers = stored(training.frequency_dictionary(rated, "user_id", "user_index"), "readers")
+    rated = stored(training.apply_dictionary(rated, readers, "user_id").select("user_index", "book_index", "rating"), "indexed_ratings")
+    vectors = stored(fold_in.fold_in_readers(skew_join(rated, factors, "book_index"), bundle.model.rank), "vectors")
+    top = stored(recommend.top_books(vectors, bundle.model.itemFactors, n, bundle.model.rank, rated=rated), "lists")
+    named = skew_join(top, trained_books, "book_index").join(readers, "user_index")
+    return stored(named.select("user_id", "rank", "book_index", "book_id", "predicted_rating"), "recommendations")
+
+
 def _stored_parts(spark: SparkSession, rows: DataFrame, part: str, path: str) -> dict[str, DataFrame]:
     """``rows`` written once by the values of column ``part``, and each value's rows as stored."""
     rows.write.mode("overwrite").partitionBy(part).parquet(path)

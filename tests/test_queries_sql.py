@@ -61,6 +61,7 @@ CASES = {
     "quarantine_rejected_records": (q.quarantine_rejected_records, sql.QUARANTINE_REJECTED_RECORDS_SQL),
     "reader_retention": (q.reader_retention, sql.READER_RETENTION_SQL),
     "next_in_series": (q.next_in_series, sql.NEXT_IN_SERIES_SQL),
+    "merge_editions": (q.merge_editions, sql.MERGE_EDITIONS_SQL),
     "suggest_titles": (q.suggest_titles, sql.SUGGEST_TITLES_SQL),
     "stage_counts": (q.stage_counts, sql.STAGE_COUNTS_SQL),
     "csv_round_trip_reviews": (q.csv_round_trip_reviews, sql.CSV_ROUND_TRIP_REVIEWS_SQL),
