@@ -30,15 +30,6 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def short_list(df: DataFrame) -> DataFrame:
-    """A table of proven small size, such as the hot keys of a join, read once.
-
-    Plans that use it several times then don't repeat how it was made, which would let them
-    grow with every step until the driver runs out of memory.
-    """
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-
 def map_texts(texts: DataFrame, function: Callable[[str], tuple], columns: str) -> DataFrame:
     """Apply ``function`` to every text of an ``(id, text)`` table inside Arrow batches.
 

@@ -31,9 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import hot_keys_from_counts, shuffle_partitions, skew_join
-from .components import components
-from .rows import frozen, keyed_texts, map_texts, short_list
+from ..operators.components import components
+from ..operators.joins import hot_keys_from_counts, short_list, shuffle_partitions, skew_join
+from .rows import frozen, keyed_texts, map_texts
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

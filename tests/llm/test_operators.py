@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratinglab.llm import chat, decontaminate, exact_dedup, html_text, mixing, pii, queries, repeats, simhash, toxicity, warc
-from ratinglab.llm.components import components
+from ratinglab.operators.components import components
 
 random.seed(5)
 VOCABULARY = ["".join(random.choices("abcdefghij", k=random.randint(2, 8))) for _ in range(400)]
