@@ -3,9 +3,9 @@
 Every source gets a share of a token budget in proportion to its weight, up to a ceiling of
 ``max_copies`` times its own size; what a ceiling cuts off is shared again by weight. Within
 a source, documents get the rates closest in relative entropy to one copy each whose tokens
-meet the target: ``rate = min(max_copies, exp(lambda * size))``. The dual in ``lambda`` is
-convex and separates by source, so the Newton iterations of all sources run side by side,
-each over a histogram of document sizes, which is far smaller than the source itself.
+meet the target: ``rate = min(max_copies, exp(tilt * size))``. The dual in the tilts, one per
+source, is convex. Each Newton iteration is a Spark job that adds up the words at the present
+tilts, and their slopes, over a histogram of document sizes; the driver holds one row per source.
 Rates become whole copies by carrying the rounding error from size to size.
 
 The size of a document is its number of words. Draws depend only on ids, so reruns agree.
@@ -17,14 +17,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from .rows import WORD, filled, frozen
 
 #: Documents of one source and size are rounded in so many groups, so that a size shared by
 #: very many documents does not meet in one task.
 SLICES = 64
+#: Rounding errors are carried over about so many groups of a source at a time.
+ROUNDED_TOGETHER = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, max_copies: int) -> DataFrame:
@@ -52,31 +56,50 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
     return shared.select("source", "source_size", target.alias("target"))
 
 
-def tilted_rates(size: np.ndarray, count: np.ndarray, target: float, max_copies: int) -> np.ndarray:
-    """Rates ``min(max_copies, exp(lambda * size))`` whose tokens, ``sum(count * size * rate)``, meet ``target``.
+def tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Per source: the ``tilt`` whose rates ``min(max_copies, exp(tilt * size))`` meet its ``target``, and its ``lanes``.
 
-    Newton steps on the convex dual, halving the bracket where a step would leave it.
+    ``cells`` has ``n`` documents per ``source`` and ``size``. Newton steps on the convex dual
+    start at one copy each and halve the bracket where they would leave it. ``lanes`` says over
+    how many groups the source's rounding can be spread.
     """
-    tokens = (count * size).sum()
-    if tokens <= 0:
-        return np.ones(len(size))
-    if target >= max_copies * tokens * (1 - 1e-12):
-        return np.full(len(size), float(max_copies))
-    if target <= 0:
-        return np.where(size > 0, 0.0, 1.0)
-    x, top = size / size.max(), np.log(max_copies)
-    smallest = x[x > 0].min()
-    low, high, tilt = -50.0 / smallest, (top + 1e-9) / smallest, 0.0
+    same = F.col("source").eqNullSafe(F.col("aimed_source"))
+    words, top = F.col("size") * F.col("n"), float(np.log(max_copies))
+    smallest = F.min(F.when(F.col("size") > 0, F.col("size")))
+    facts = cells.groupBy("source").agg(F.count(F.lit(1)).alias("cells"), smallest.alias("smallest"), F.sum(words).alias("words"))
+    facts = facts.join(targets.select(F.col("source").alias("aimed_source"), "target"), same).drop("aimed_source").toPandas()
+    size, target = facts["smallest"].fillna(1).to_numpy(float), facts["target"].to_numpy(float)
+    low, high, tilt = -50.0 / size, (top + 1e-9) / size, np.zeros(len(facts))
+    full = target >= max_copies * facts["words"].to_numpy(float) * (1 - 1e-12)
+    tilt = np.where(full, high, np.where(target <= 0, low, tilt))
+    place = np.arange(len(facts))
+    source_type = to_arrow_schema(cells.select("source").schema).field(0).type
+
+    def table(chosen: np.ndarray, **columns: np.ndarray) -> DataFrame:
+        sources = pa.array(facts["source"][chosen], source_type, from_pandas=True)
+        return cells.sparkSession.createDataFrame(pa.table({"aimed_source": sources, **{k: pa.array(v[chosen]) for k, v in columns.items()}}))
+
+    open_ones = np.flatnonzero(~full & (target > 0))
     for _ in range(200):
-        rate = np.exp(np.minimum(tilt * x, top))
-        gap = (count * size * rate).sum() - target
-        if abs(gap) <= 1e-9 * target:
+        if not len(open_ones):
             break
-        low, high = (tilt, high) if gap < 0 else (low, tilt)
-        slope = (count * size * rate * x)[tilt * x < top].sum()
-        step = tilt - gap / slope if slope > 0 else np.nan
-        tilt = step if low < step < high else (low + high) / 2
-    return np.exp(np.minimum(tilt * x, top))
+        power = F.col("size") * F.col("tilt")
+        tilted = words * F.exp(F.least(power, F.lit(top)))
+        sums = cells.join(table(open_ones, place=place, tilt=tilt), same).groupBy("place").agg(
+            F.sum(tilted).alias("words"), F.sum(F.when(power < top, tilted * F.col("size")).otherwise(0.0)).alias("slope")
+        ).toPandas()
+        at, slope = sums["place"].to_numpy(), sums["slope"].to_numpy(float)
+        gap = sums["words"].to_numpy(float) - target[at]
+        wrong = np.abs(gap) > 1e-9 * target[at]
+        at, slope, gap = at[wrong], slope[wrong], gap[wrong]
+        low[at], high[at] = np.where(gap < 0, tilt[at], low[at]), np.where(gap < 0, high[at], tilt[at])
+        step = tilt[at] - gap / np.where(slope > 0, slope, np.nan)
+        step = np.where((low[at] < step) & (step < high[at]), step, (low[at] + high[at]) / 2)
+        # Sums differ in their last digits from run to run; the tilts should not.
+        tilt[at] = [float(f"{value:.12g}") for value in step]
+        open_ones = np.sort(at)
+    lanes = np.clip(facts["cells"].to_numpy(np.int64) // ROUNDED_TOGETHER, 1, SLICES)
+    return table(place, tilt=tilt, lanes=lanes)
 
 
 def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray, max_copies: int) -> np.ndarray:
@@ -109,17 +132,19 @@ def _planned(placed: DataFrame, weights: tuple[float, ...], budget: float, max_c
     cells = frozen(cells.agg(F.count(F.lit(1)).alias("n")))
     targets = source_targets(cells.select("source", (F.col("size") * F.col("n")).alias("size")), weights, budget, max_copies)
 
-    def balance(group: pd.DataFrame) -> pd.DataFrame:
+    def round_up(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["size", "slice"], ignore_index=True)
         size, count = group["size"].to_numpy(float), group["n"].to_numpy(np.int64)
-        rate = tilted_rates(size, count, float(group["target"].iloc[0]), max_copies)
+        rate = np.exp(np.minimum(group["tilt"].to_numpy() * size, np.log(max_copies)))
         group["total"] = whole_copies(size, count, rate, max_copies)
         return group[["source", "size", "slice", "n", "total", "source_size", "target"]]
 
-    targets = targets.withColumnRenamed("source", "aimed_source")
-    planned = cells.join(targets, F.col("source").eqNullSafe(F.col("aimed_source"))).drop("aimed_source")
+    same = F.col("source").eqNullSafe(F.col("aimed_source"))
+    targets = frozen(targets)
+    planned = cells.join(tilts(cells, targets, max_copies), same).drop("aimed_source")
+    planned = planned.join(targets.withColumnRenamed("source", "aimed_source"), same).drop("aimed_source")
     schema = f"source {dict(cells.dtypes)['source']}, size long, slice int, n long, total long, source_size long, target double"
-    return planned.groupBy("source").applyInPandas(balance, schema)
+    return planned.groupBy("source", F.col("slice") % F.col("lanes")).applyInPandas(round_up, schema)
 
 
 def _with_copies(placed: DataFrame, planned: DataFrame, ties: list[str | Column]) -> DataFrame:

@@ -308,11 +308,17 @@ def test_targets_share_again_what_ceilings_cut_off(spark):
     assert found[None] == 2000 and found["b"] == pytest.approx(1.5 * 2010 - 2020)
 
 
-def test_rates_are_tilted_to_the_target():
-    size, count = np.array([0.0, 1, 5, 100, 3000]), np.array([3, 50, 10, 4, 2])
-    for share in (0.01, 0.5, 1, 1.7, 2):
-        rate = mixing.tilted_rates(size, count, share * (size * count).sum(), 2)
-        assert (size * count * rate).sum() == pytest.approx(share * (size * count).sum(), rel=1e-6) and rate.max() <= 2 + 1e-9
+def test_rates_are_tilted_to_the_target(spark):
+    size, count = np.array([0, 1, 5, 100, 3000]), np.array([3, 50, 10, 4, 2])
+    shares = {"a": 0.01, "b": 0.5, "c": 1.0, None: 1.7, "d": 2.0}
+    cells = [(source, int(s), int(n)) for source in shares for s, n in zip(size, count, strict=True)]
+    targets = [(source, float(share * (size * count).sum())) for source, share in shares.items()]
+    found = mixing.tilts(spark.createDataFrame([*cells, ("e", 0, 5)], "source string, size long, n long"), spark.createDataFrame([*targets, ("e", 0.0)], "source string, target double"), 2)
+    found = {r.aimed_source: r.tilt for r in found.collect()}
+    assert found.keys() == {*shares, "e"}
+    for source, target in targets:
+        rate = np.minimum(2, np.exp(np.minimum(found[source] * size, 1)))
+        assert (size * count * rate).sum() == pytest.approx(target, rel=1e-6)
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):
