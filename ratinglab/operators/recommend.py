@@ -68,6 +68,20 @@ def top_books(
     )
 
 
+def top_new_books(user_factors: DataFrame, books: DataFrame, n: int, dim: int) -> DataFrame:
+    """``user_index, rank, book_id, predicted_rating``: each user's ``n`` best of ``books``, which have no index yet.
+
+    ``books`` has one row per ``book_id`` with its ``features``; ties go to the smaller ``book_id``.
+    """
+    queries = user_factors.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("vector"))
+    items = books.select(F.xxhash64("book_id").alias("book_index"), "book_id", "features")
+    top = score_blocks(queries, items, dim, k=n, unique_ids=True)
+    return top.select(
+        F.col("qid").cast("int").alias("user_index"), F.col("rank").cast("int").alias("rank"), "book_id",
+        F.col("score").cast("float").alias("predicted_rating"),
+    )
+
+
 def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring trained books for each given user, books already rated included.
 

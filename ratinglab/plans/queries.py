@@ -587,3 +587,11 @@ def recommend_untrained_readers(spark: SparkSession, tables_dir: str) -> DataFra
         spark, _bundle(spark, tables_dir), _prepared(spark, tables_dir),
         output_dir(spark, tables_dir, "recommender", "untrained_readers"),
     )
+
+
+def recommend_unrated_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 catalogue books that nobody has rated for every trained reader, judged by their descriptions."""
+    return training_plans.recommend_unrated_books(
+        spark, _bundle(spark, tables_dir), _prepared(spark, tables_dir), analytic_tables(spark, tables_dir).books,
+        output_dir(spark, tables_dir, "recommender", "unrated_books"),
+    )

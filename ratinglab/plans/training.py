@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
-from ..operators import fold_in, ranking, recommend, training
+from ..operators import descriptions, fold_in, ranking, recommend, training
 from ..operators.joins import hot_keys, skew_join
 from ..sources.models import ModelBundle, load_model, model_exists, save_model
 from ..sources.serving import export_serving_tables
@@ -148,6 +148,11 @@ def all_user_recommendations(spark: SparkSession, bundle: ModelBundle, out_path:
     return spark.read.parquet(out_path)
 
 
+def _stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def recommend_untrained_readers(spark: SparkSession, bundle: ModelBundle, ratings: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
     """Top ``n`` books they haven't rated for readers outside the training sample; written, then returned.
 
@@ -155,8 +160,7 @@ def recommend_untrained_readers(spark: SparkSession, bundle: ModelBundle, rating
     trained books. Readers who rated none of these get no list.
     """
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.mode("overwrite").parquet(join(out_dir, name))
-        return spark.read.schema(table.schema).parquet(join(out_dir, name))
+        return _stored(spark, table, join(out_dir, name))
 
     factors = bundle.model.itemFactors.withColumnRenamed("id", "book_index")
     trained_books = bundle.book_dictionary.join(factors, "book_index").select("book_id", "book_index")
@@ -171,6 +175,28 @@ def recommend_untrained_readers(spark: SparkSession, bundle: ModelBundle, rating
     return stored(named.select("user_id", "rank", "book_index", "book_id", "predicted_rating"), "recommendations")
 
 
+def recommend_unrated_books(
+    spark: SparkSession, bundle: ModelBundle, ratings: DataFrame, books: DataFrame, out_dir: str, n: int = 10, neighbours: int = 10
+) -> DataFrame:
+    """Top ``n`` catalogue books without any rating for every trained reader; written, then returned.
+
+    An unrated book takes the factors of the trained books with the most similar descriptions,
+    as a mean weighted by similarity. Books similar to no trained one are left out. The
+    neighbours are stored beside the lists.
+    """
+    words = _stored(spark, descriptions.word_vectors(books), join(out_dir, "description_words"))
+    factors = bundle.model.itemFactors.withColumnRenamed("id", "book_index")
+    trained = bundle.book_dictionary.join(factors, "book_index").select(F.col("book_id").alias("similar_id"), "features")
+    unrated = words.join(ratings.select(F.col("book_id").alias("id")).distinct(), "id", "left_anti")
+    known = words.join(trained.select(F.col("similar_id").alias("id")), "id", "left_semi")
+    near = _stored(spark, descriptions.nearest_descriptions(unrated, known, neighbours), join(out_dir, "neighbours"))
+    mean = [F.sum(F.col("similarity") * F.col("features")[i]) / F.sum("similarity") for i in range(bundle.model.rank)]
+    estimated = skew_join(near, trained, "similar_id").groupBy("id").agg(F.array(*mean).alias("features"))
+    lists = recommend.top_new_books(bundle.model.userFactors, estimated.withColumnRenamed("id", "book_id"), n, bundle.model.rank)
+    named = lists.join(bundle.user_dictionary, "user_index").select("user_id", "user_index", "rank", "book_id", "predicted_rating")
+    return _stored(spark, named, join(out_dir, "recommendations"))
+
+
 def _stored_parts(spark: SparkSession, rows: DataFrame, part: str, path: str) -> dict[str, DataFrame]:
     """``rows`` written once by the values of column ``part``, and each value's rows as stored."""
     rows.write.mode("overwrite").partitionBy(part).parquet(path)

@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs, and crash-safe versioned tables for incremental merges.
+"""Where jobs keep their outputs, and helpers for small files and folders there.
 
 Outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``, so every
 executor and a restarted driver see the same files. The setting is read from the session;
@@ -8,13 +8,11 @@ nothing here invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "ratinglab.output.dir"
 
@@ -142,110 +140,3 @@ def publish_version(spark: SparkSession, folder: str, version: int, text: str) -
             return False
         raise
     return True
-
-
-class ConcurrentCommit(RuntimeError):
-    """Another writer committed the version that this one was based before."""
-
-
-BUCKET = "_bucket"
-
-
-def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Add the hash bucket ``pmod(xxhash64(keys), buckets)`` used to lay out a versioned table."""
-    from pyspark.sql import functions as F
-
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-
-
-class VersionedTables:
-    """A set of Parquet tables changed together in committed versions, one hash bucket at a time.
-
-    Each table is either bucketed (rows carry a ``_bucket`` column, written as
-    ``_bucket=<b>`` folders) or whole. A commit writes only the buckets it changes, into a
-    fresh attempt folder, and then publishes ``_committed/<n>``: a manifest naming, for every
-    bucket of every table, the folder that holds its current rows. Of two writers that start
-    from one version, one publishes and the other gets ``ConcurrentCommit`` and has to merge
-    again. Readers take the highest committed version, so a write that dies half-way is never seen, and a
-    merge touching a few keys rewrites a few buckets rather than the whole table. Nothing
-    is ever deleted: earlier versions stay readable.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def current_version(self) -> int | None:
-        return self.manifest()["version"]
-
-    def manifest(self) -> dict:
-        latest = latest_version(self.spark, join(self.path, "_committed"))
-        return json.loads(latest[1]) if latest else {"version": None, "note": None, "tables": {}}
-
-    def note(self) -> str | None:
-        return self.manifest()["note"]
-
-    def buckets(self, name: str) -> int | None:
-        table = self.manifest()["tables"].get(name)
-        return None if table is None else table["buckets"]
-
-    def read(self, name: str, schema, buckets=None, manifest: dict | None = None) -> DataFrame | None:
-        """Rows of table ``name`` (all buckets, or only ``buckets``); None if it was never written.
-
-        ``manifest`` may name an earlier version; the default is the current one.
-        """
-        table = (manifest or self.manifest())["tables"].get(name)
-        if table is None:
-            return None
-        if table["buckets"]:
-            wanted = None if buckets is None else {int(b) for b in buckets}
-            paths = [
-                join(self.path, folder, name, f"{BUCKET}={b}")
-                for b, folder in table["parts"].items()
-                if wanted is None or int(b) in wanted
-            ]
-        else:
-            paths = [join(self.path, table["parts"]["*"], name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(
-        self, changes: dict[str, DataFrame], buckets: dict[str, int], note: str = "", based_on: dict | None = None
-    ) -> int:
-        """Write the changed tables (bucketed ones only for the buckets present) and commit.
-
-        ``buckets[name]`` is the bucket count of a bucketed table (its rows carry
-        ``_bucket``) or 0 for a table written whole. ``based_on`` is the manifest that the
-        changes were computed from, by default the current one. Returns the committed version.
-        """
-        previous = based_on or self.manifest()
-        version = 0 if previous["version"] is None else previous["version"] + 1
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        tables = {name: dict(t, parts=dict(t["parts"])) for name, t in previous["tables"].items()}
-
-        def write(name: str, df: DataFrame) -> None:
-            target = join(self.path, folder, name)
-            if buckets.get(name, 0):
-                df.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
-            else:
-                df.write.mode("errorifexists").parquet(target)
-
-        # The tables of one version are independent, so they are written as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=max(1, len(changes))) as pool:
-            for future in [pool.submit(write, name, df) for name, df in changes.items()]:
-                future.result()
-        for name in changes:
-            count = buckets.get(name, 0)
-            if count:
-                target = join(self.path, folder, name)
-                written = [n.split("=", 1)[1] for n in list_names(self.spark, target) if n.startswith(BUCKET + "=")]
-                parts = tables.get(name, {"parts": {}})["parts"]
-                parts.update({b: folder for b in written})
-                tables[name] = {"buckets": count, "parts": parts}
-            else:
-                tables[name] = {"buckets": 0, "parts": {"*": folder}}
-        manifest = {"version": version, "note": note, "tables": tables}
-        if not publish_version(self.spark, join(self.path, "_committed"), version, json.dumps(manifest)):
-            raise ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
-        return version

@@ -9,6 +9,8 @@ import pytest
 from ratinglab.operators import editions, fold_in
 from ratinglab.plans import queries as q
 
+from .test_similar import plain_vectors
+
 
 def test_editions_are_linked_by_title_and_author(spark):
     books = [("b1", "The Sea!"), ("b2", " the  sea"), ("b3", "THE SEA"), ("b4", "The Sea"), ("b5", "The Sea 2"), ("b6", "..."), ("b7", "?"), ("b8", "Sea")]
@@ -69,3 +71,29 @@ def test_readers_outside_the_sample_get_lists(spark, small_tables):
         assert [-r.predicted_rating for r in found[reader]] == pytest.approx(scores, rel=1e-3)
         assert not {r.book_index for r in found[reader]} & {b for b, _ in rated[reader]}
         assert all(books[r.book_id] == r.book_index for r in found[reader])
+
+
+def test_unrated_books_follow_from_their_neighbours(spark, small_tables):
+    lists = q.recommend_unrated_books(spark, small_tables)
+    found = collections.defaultdict(list)
+    for r in lists.orderBy("user_index", "rank").collect():
+        found[r.user_index].append(r)
+    bundle = q._bundle(spark, small_tables)
+    factors = {r.id: np.array(r.features, float) for r in bundle.model.itemFactors.collect()}
+    trained = {r.book_id: factors[r.book_index] for r in bundle.book_dictionary.collect() if r.book_index in factors}
+    rated = {r.book_id for r in q.prepare_ratings(spark, small_tables).select("book_id").distinct().collect()}
+    texts = {r.book_id: r.description_clean for r in q.dedup_books(spark, small_tables).collect()}
+    words = plain_vectors(texts)
+    estimated = {}
+    for book in words.keys() - rated:
+        close = [(-round(sum(x * words[other].get(w, 0) for w, x in words[book].items()), 9), other) for other in trained.keys() & words.keys()]
+        close = sorted(c for c in close if c[0] < 0)[:10]
+        if close:
+            estimated[book] = np.average([trained[other] for _, other in close], axis=0, weights=[-s for s, _ in close])
+    users = {r.id: np.array(r.features, float) for r in bundle.model.userFactors.collect()}
+    assert estimated and found.keys() == users.keys()
+    for user, mine in found.items():
+        scores = sorted((users[user] @ v for v in estimated.values()), reverse=True)[:10]
+        assert [r["rank"] for r in mine] == list(range(1, len(scores) + 1)) and len({r.book_id for r in mine}) == len(mine)
+        assert [r.predicted_rating for r in mine] == pytest.approx(scores, abs=1e-5)
+        assert [users[user] @ estimated[r.book_id] for r in mine] == pytest.approx(scores, abs=1e-5)

@@ -11,7 +11,7 @@ from ratinglab.plans import queries as q
 from ratinglab.plans import upsert
 from ratinglab.schemas import BOOKS_RAW, CLEAN_REVIEWS, REVIEWS_RAW
 from ratinglab.sources import files, serving, tables
-from ratinglab.sources.storage import VersionedTables, output_dir, read_text, with_bucket
+from ratinglab.sources.storage import output_dir, read_text
 from ratinglab.streaming import reviews as review_stream
 
 from .conftest import canonical, spark_rows
@@ -63,22 +63,13 @@ def test_serving_export_round_trip_and_missing_tables(spark, scratch):
         serving.load_serving_tables(spark, scratch + "/s/book_map", scratch + "/s/absent")
 
 
-def test_versioned_tables_rewrite_only_touched_buckets(spark, scratch):
-    store = VersionedTables(spark, scratch + "/t")
-    assert store.read("t", "k int, v int") is None
-    first = with_bucket(spark.createDataFrame([(k, 0) for k in range(20)], "k int, v int"), ["k"], 4)
-    store.commit({"t": first}, {"t": 4})
-    parts_before = dict(store.manifest()["tables"]["t"]["parts"])
-    change = with_bucket(spark.createDataFrame([(3, 1)], "k int, v int"), ["k"], 4)
-    touched = change.first()._bucket
-    old_rows = store.read("t", "k int, v int", [touched]).where("k != 3")
-    store.commit({"t": old_rows.unionByName(change.drop("_bucket")).transform(lambda d: with_bucket(d, ["k"], 4))}, {"t": 4})
-    parts_after = store.manifest()["tables"]["t"]["parts"]
-    assert [b for b in parts_after if parts_after[b] != parts_before[b]] == [str(touched)]
-    assert sorted(tuple(r) for r in store.read("t", "k int, v int").collect()) == sorted([(k, 1 if k == 3 else 0) for k in range(20)])
-    # An attempt that wrote data but never committed stays invisible.
-    spark.createDataFrame([(99, 9)], "k int, v int").write.parquet(scratch + "/t/v00000002-crashed/t/_bucket=0")
-    assert store.current_version() == 1 and store.read("t", "k int, v int").count() == 20
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, small_tables, scratch):
+    raw = tables.books_raw(spark, small_tables)
+    upsert.merge_books_batch(spark, scratch + "/t", raw, buckets=4)
+    files_of = lambda: {f"{folder}/{n}" for folder, _, names in os.walk(scratch + "/t/books") for n in names if n.startswith("part-")}
+    before = files_of()
+    upsert.merge_books_batch(spark, scratch + "/t", raw.where(F.col("book_id") == raw.where("title > 'A'").first().book_id))
+    assert len({os.path.dirname(f) for f in before}) == 4 and len({os.path.dirname(f) for f in before - files_of()}) == 1
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, small_tables, scratch):

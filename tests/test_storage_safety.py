@@ -1,4 +1,4 @@
-"""Writers that meet, saves that stop half-way, and text that looks like a marker."""
+"""Merges and saves that stop half-way, and text that looks like a marker."""
 
 import numpy as np
 import pytest
@@ -10,25 +10,35 @@ from ratinglab.operators import reports, training
 from ratinglab.plans import queries, upsert
 from ratinglab.sources import files, tables
 from ratinglab.sources.models import ModelBundle, load_model, save_model
-from ratinglab.sources.storage import VersionedTables
 
 
-def test_merges_from_one_version_both_survive(spark, small_tables, scratch, monkeypatch):
+def test_the_next_merge_completes_one_that_failed(spark, small_tables, scratch, monkeypatch):
     raw, path = tables.books_raw(spark, small_tables), f"{scratch}/books"
-    parts = [raw.where(F.pmod(F.xxhash64("book_id"), F.lit(3)) == i) for i in range(3)]
-    upsert.merge_books_batch(spark, path, parts[0], buckets=2)
-    commit, met = VersionedTables.commit, []
-
-    def overtaken(self, *args, **kwargs):
-        if not met:
-            met.append(True)
-            upsert.merge_books_batch(spark, path, parts[1])
-        return commit(self, *args, **kwargs)
-
-    monkeypatch.setattr(VersionedTables, "commit", overtaken)
-    assert upsert.merge_books_batch(spark, path, parts[2]) == 2
-    stored = {r.book_id for r in upsert.read_books_table(spark, path).select("book_id").collect()}
-    assert stored == {r.book_id for r in queries.dedup_books(spark, small_tables).select("book_id").collect()}
+    parts = [raw.where(F.pmod(F.xxhash64("book_id", "title"), F.lit(4)) == i) for i in range(4)]
+    ids = lambda: sorted(r.book_id for r in upsert.read_books_table(spark, path).select("book_id").collect())
+    upsert.merge_books_batch(spark, path, parts[0], buckets=3)
+    before = ids()
+
+    class Broken(Exception):
+        pass
+
+    def fail(*args):
+        raise Broken
+
+    # While the merged rows are made: the table stays as it was, and the batch is merged again.
+    unreadable = parts[1].withColumn("title", F.when(F.col("title").isNotNull(), F.raise_error(F.lit("unreadable"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        upsert.merge_books_batch(spark, path, unreadable)
+    assert ids() == before
+    upsert.merge_books_batch(spark, path, parts[1])
+    # While buckets are replaced: the merged rows wait for the next merge.
+    replace, calls = upsert.replace_buckets, []
+    monkeypatch.setattr(upsert, "replace_buckets", lambda *a: fail() if calls else calls.append(replace(*a)))
+    with pytest.raises(Broken):
+        upsert.merge_books_batch(spark, path, parts[2])
+    monkeypatch.setattr(upsert, "replace_buckets", replace)
+    upsert.merge_books_batch(spark, path, parts[3], buckets=5)
+    assert ids() == sorted(r.book_id for r in queries.dedup_books(spark, small_tables).select("book_id").collect())
 
 
 def ratings(spark):
