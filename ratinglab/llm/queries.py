@@ -80,7 +80,7 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = frozen(
         warc.read_responses(records).select(
             "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-        )
+        ).distinct()
     )
     pages = records.where("kind <> 'continuation'").select("record_id", "kind", "refers_to", F.coalesce("refers_to", "record_id").alias("content_id"))
     page_number = lambda urn: F.regexp_extract(urn, r":(-?\d+)>$", 1).cast("long")

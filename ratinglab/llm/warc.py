@@ -31,6 +31,7 @@ RECORDS_PER_FILE = 500
 BATCH_BYTES = 1 << 20
 VERSION, END = "WARC/1.1", "\r\n\r\n"
 URN = "<urn:page:%s>"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
@@ -67,7 +68,7 @@ def page_records(page_id: int, url: str, html: str, digest: str, refers_to: int
     """The records of one page: a revisit, or a response with its continuations."""
     common = {"WARC_Date": date, "WARC_Target_URI": re.sub(r"\s", "%20", url) or None, "WARC_Payload_Digest": f"sha1:{digest}"}
     if refers_to is not None:
-        return [_record("revisit", "HTTP/1.1 200 OK\r\n\r\n", WARC_Record_ID=URN % page_id, WARC_Refers_To=URN % refers_to, **common)]
+        return [_record("revisit", "HTTP/1.1 200 OK\r\n\r\n", WARC_Record_ID=URN % page_id, WARC_Refers_To=URN % refers_to, WARC_Profile=SAME_PAYLOAD, **common)]
     block = HTTP_HEAD + chunked(html)
     parts = [block[i : i + SEGMENT_CHARS] for i in range(0, len(block), SEGMENT_CHARS)]
     if len(parts) == 1:
@@ -85,7 +86,8 @@ def write_archives(
 ) -> None:
     """Write every page to archives in the new folder ``path``; of equal payloads the largest id is the response.
 
-    Rows without an id are left out, as a record needs one; ids must be unique.
+    Rows without an id are left out, as a record needs one. A row that is repeated gives as many
+    equal records; different pages need different ids.
     """
     html = filled(html_col)
     rows = pages.where(F.col(id_col).isNotNull()).select(
@@ -94,7 +96,7 @@ def write_archives(
     long = frozen(rows.where(F.octet_length("html") >= REVISIT_BYTES).select("id", "digest"))
     same = long.groupBy("digest").agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
     hot = hot_keys_from_counts(same.select("digest", "n"), ["digest"], "n", shuffle_partitions(pages))
-    revisits = skew_join(long, same.select("digest", "last"), "digest", hot=hot).where("id <> last").select("id", F.col("last").alias("refers_to"))
+    revisits = skew_join(long, same.select("digest", "last"), "digest", hot=hot).where("id <> last").select("id", "digest", F.col("last").alias("refers_to")).distinct()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +108,7 @@ def write_archives(
                     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["value"])
                     found, size = [], 0
 
-    written = rows.join(revisits, "id", "left").select("id", "url", "html", "digest", "refers_to").mapInArrow(records, "value string")
+    written = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "html", "digest", "refers_to").mapInArrow(records, "value string")
     archives = written.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE)
     archives.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
@@ -159,11 +161,13 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _reassemble(key: tuple, segments: pa.Table) -> pa.Table:
     segments = segments.sort_by("segment")
-    block = b"".join(segments.column("block").to_pylist())
-    total = segments.column("total")[-1].as_py()
-    if segments.column("segment").to_pylist() != list(range(1, len(segments) + 1)) or len(block) != total:
-        raise ValueError(f"record {key[0].as_py()} has {len(block)} bytes in {len(segments)} segments; its total length is {total}")
-    return pa.table({"record_id": [key[0].as_py()], "payload": pa.array([payload_of(block)], pa.binary())})
+    numbers, blocks = segments.column("segment").to_pylist(), segments.column("block").to_pylist()
+    copies = max(1, numbers.count(1))  # a repeated page has all its segments so many times
+    block, total = b"".join(blocks[::copies]), segments.column("total")[-1].as_py()
+    complete = numbers == [1 + i // copies for i in range(len(numbers))] and len(numbers) % copies == 0
+    if not complete or len(block) != total or any(b"".join(blocks[i::copies]) != block for i in range(1, copies)):
+        raise ValueError(f"record {key[0].as_py()} has {len(block)} bytes in {len(numbers)} segments; its total length is {total}")
+    return pa.table({"record_id": [key[0].as_py()] * copies, "payload": pa.array([payload_of(block)] * copies, pa.binary())})
 
 
 def read_responses(records: DataFrame) -> DataFrame:

@@ -48,12 +48,15 @@ def test_archives_of_all_pages(spark, data_root):
     assert len(found) == len(expected) and set(found) == expected
 
 
-def test_repeated_rows_of_a_long_page_can_be_read_back(spark, scratch):
-    long = prose(40_000, 3)
-    pages = spark.createDataFrame([(1, "http://a", long), (1, "http://a", long), (2, "http://b", None)], "page_id long, url string, html string")
-    warc.write_archives(pages, f"{scratch}/w")
-    found = {(r.record_id, bytes(r.payload).decode()) for r in warc.read_responses(warc.read_archives(spark, f"{scratch}/w")).collect()}
-    assert found == {("<urn:page:1>", long), ("<urn:page:2>", "")}
+def test_repeated_pages_are_read_back_as_often(spark, scratch):
+    long, short = prose(40_000, 3), prose(300, 4)
+    pages = [(1, "http://a", long)] * 2 + [(2, "http://b", None)] * 2 + [(3, "http://c", short)] * 3 + [(4, "http://d", short)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    warc.write_archives(spark.read.parquet(f"{scratch}/pages.parquet"), f"{scratch}/w")
+    found = [(r.record_id, bytes(r.payload).decode()) for r in warc.read_responses(warc.read_archives(spark, f"{scratch}/w")).collect()]
+    assert sorted(found) == [("<urn:page:1>", long)] * 2 + [("<urn:page:2>", "")] * 2 + [("<urn:page:4>", short)]
+    listed = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in queries.web_archives(spark, scratch).collect())
+    assert listed == [(1, len(long), "response", None)] * 2 + [(2, 0, "response", None)] * 2 + [(3, len(short), "revisit", 4)] * 3 + [(4, len(short), "response", None)]
 
 
 def test_all_conversations(spark, data_root):
