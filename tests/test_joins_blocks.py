@@ -69,3 +69,24 @@ def test_blocked_all_scores_match_numpy(spark):
     assert len(got) == 9 * 23
     want = q_vecs @ vecs.astype(float).T
     assert all(abs(got[(q, i)] - want[q, i]) <= 1e-12 for q in range(9) for i in range(23))
+
+
+def test_best_lists_do_not_pair_every_two_partitions(spark):
+    vectors = spark.createDataFrame([(i, f"{i:03}", [float(i % 7), 1.0]) for i in range(60)], "book_index long, book_id string, features array<double>")
+    queries = vectors.selectExpr("book_index qid", "features vector")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = blocks.score_blocks(queries, vectors, 2, k=3, unique_ids=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "CartesianProduct" not in plan
+
+
+def test_short_vectors_are_passed_over_without_loss():
+    lists = blocks.TopLists(2, 2, names=np.array([0, 0, 1, 2]))
+    scores = np.array([[5.0, 5.0, 4.0, 4.0], [1.0, 2.0, -np.inf, 0.5]])
+    for tile in ([2, 3], [0, 1]):
+        own = scores[:, tile]
+        lists.add(np.arange(2), np.array(tile), own.astype(np.float32), 1e-5, lambda row, column, own=own: own[row, column])
+    query, item, score = lists.listed()
+    assert list(zip(query.tolist(), item.tolist(), score.tolist())) == [(0, 0, 5.0), (0, 2, 4.0), (1, 1, 2.0), (1, 3, 0.5)]
