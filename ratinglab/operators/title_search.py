@@ -1,21 +1,24 @@
 """Suggestions for typed titles that match no served title exactly.
 
 Titles are compared by the three-character parts they share, after case, punctuation and
-spacing are evened out. Comparing every typed title with every served one would grow with
-their product. Instead each title's parts are ordered from rare to frequent over all served
-titles, and only its first parts are looked up: two titles that are similar enough must share
-one of those. Titles far apart in length are passed over as well. What is left is compared in
-full, so the suggestions are those of a complete comparison.
+spacing are evened out. Blocks of typed titles meet blocks of served ones, and each pair of
+blocks passes on only the best few for each typed title. Pairs of titles are never stored or
+shuffled, however many parts are common, and the suggestions are those of a complete comparison.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..sources.storage import ensure_checkpoint_dir
-from .joins import skew_join
+from .blocks import match_blocks, whole
+from .sparse import best_overlaps
 
+TYPED_BLOCK, SERVED_BLOCK = 65_536, 262_144
 NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -30,15 +33,17 @@ def title_parts(title: str | Column) -> Column:
     return F.when(words != "", F.array_distinct(parts)).otherwise(F.array().cast("array<string>"))
 
 
-def _search_parts(titles: DataFrame, rarity: DataFrame, least: float) -> DataFrame:
-    """``typed``, ``title``, its number of parts, and the first ``part``s of which a similar title must share one."""
-    parts = titles.select("typed", "title", F.size("parts").alias("size"), F.explode("parts").alias("part"))
-    ranked = skew_join(parts, rarity, "part", "left").fillna(0, ["titles"])
-    ranked = ranked.groupBy("typed", "title", "size").agg(F.array_sort(F.collect_list(F.struct("titles", "part"))).alias("ordered"))
-    # Titles this similar share at least ``least * size`` parts, so one of them is not among the last few.
-    shared = F.ceil(F.col("size") * least - 1e-9)
-    first = F.slice("ordered", F.lit(1), (F.col("size") - shared + 1).cast("int"))
-    return ranked.select("typed", "title", "size", F.explode(first).alias("found")).select("typed", "title", "size", "found.part")
+def _closest(n: int, least: float, schema: pa.Schema):
+    """For a block of typed and one of served titles: the ``n`` closest served ones of each typed title."""
+
+    def match(typed: pa.Table, served: pa.Table) -> pa.Table:
+        if not typed.num_rows or not served.num_rows:
+            return schema.empty_table()
+        served = served.sort_by("title")
+        query, item, share = best_overlaps(whole(typed, "parts"), whole(served, "parts"), n, least)
+        return pa.table([typed.column("title").take(pa.array(query)), served.column("title").take(pa.array(item)), pa.array(share)], schema=schema)
+
+    return match
 
 
 def suggest_titles(typed: DataFrame, served: DataFrame, n: int = 5, least: float = 0.3) -> DataFrame:
@@ -48,20 +53,13 @@ def suggest_titles(typed: DataFrame, served: DataFrame, n: int = 5, least: float
     the number of parts two titles share over the number of parts in either, at least
     ``least``; ties go to the title that comes first by code point.
     """
-    ensure_checkpoint_dir(typed.sparkSession)
     both = typed.select("title", F.lit(True).alias("typed")).unionByName(served.select("title", F.lit(False).alias("typed")))
     titles = both.where("title is not null").groupBy("title").agg(F.min("typed").alias("typed"))
-    titles = titles.select("typed", "title", title_parts("title").alias("parts")).where(F.size("parts") > 0).checkpoint()
-    rarity = titles.where("not typed").select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("titles"))
-    search = _search_parts(titles, rarity, least).checkpoint()
-    asked, listed = search.where("typed").drop("typed"), search.where("not typed").drop("typed")
-    near = (F.col("size") >= F.col("typed_size") * least - 1e-9) & (F.col("typed_size") >= F.col("size") * least - 1e-9)
-    pairs = skew_join(listed.toDF("suggested_title", "size", "part"), asked.toDF("typed_title", "typed_size", "part"), "part")
-    pairs = pairs.where(near).select("typed_title", "suggested_title").distinct()
-    parts_of = lambda side, *names: titles.where(side).select("title", "parts").toDF(*names)
-    pairs = pairs.join(parts_of("typed", "typed_title", "typed_parts"), "typed_title").join(parts_of("not typed", "suggested_title", "parts"), "suggested_title")
-    shared = F.size(F.array_intersect("typed_parts", "parts"))
-    compared = pairs.select("typed_title", "suggested_title", (shared / (F.size("typed_parts") + F.size("parts") - shared)).alias("similarity"))
+    ensure_checkpoint_dir(typed.sparkSession)
+    titles = titles.select("typed", "title", F.transform(title_parts("title"), lambda part: F.xxhash64(part)).alias("parts")).where(F.size("parts") > 0).checkpoint()
+    schema = T.StructType().add("typed_title", T.StringType()).add("suggested_title", T.StringType()).add("similarity", T.DoubleType())
+    asked, listed = titles.where("typed").drop("typed"), titles.where("not typed").drop("typed")
+    found = match_blocks(asked, listed, "title", "title", _closest(n, least, to_arrow_schema(schema)), schema, TYPED_BLOCK, SERVED_BLOCK)
     best = Window.partitionBy("typed_title").orderBy(F.desc("similarity"), "suggested_title")
-    ranked = compared.where(F.col("similarity") >= least).withColumn("rank", F.row_number().over(best))
+    ranked = found.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= n).select("typed_title", "rank", "suggested_title", "similarity")

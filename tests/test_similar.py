@@ -6,9 +6,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratinglab.operators import descriptions, recommend, title_search
+from ratinglab.operators import descriptions, recommend, sparse, title_search
 from ratinglab.plans import queries as q
 
 
@@ -119,3 +120,23 @@ def test_similar_books_of_the_served_tables(spark, small_tables):
     assert len(found) == sum(map(len, expected.values()))
     for r in found:
         assert abs(r.similarity + expected[r.book_index][r["rank"] - 1][0]) < 2e-6
+
+
+def test_common_entries_do_not_make_pairs_leave_a_block():
+    pick = np.random.default_rng(5)
+    sets = [sorted({0, 1, *pick.integers(2, 400, 12).tolist()}) for _ in range(300)]  # all share two entries
+    lists = pa.array(sets, pa.list_(pa.int64()))
+    query, item, share = sparse.best_overlaps(lists, lists, 3, 0.05)
+    assert len(query) == 900
+    exact = np.array([[len({*a} & {*b}) / len({*a} | {*b}) for b in sets] for a in sets])
+    order = np.lexsort((np.arange(300)[None].repeat(300, 0), -exact), axis=1)[:, :3]
+    assert item.reshape(300, 3).tolist() == order.tolist() and np.allclose(share, np.take_along_axis(exact, order, 1).ravel())
+
+
+def test_best_cosines_equal_those_of_dense_vectors():
+    pick = np.random.default_rng(6)
+    dense = pick.random((250, 300)) * (pick.random((250, 300)) < np.append(np.full(20, 0.6), np.full(280, 0.01)))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = pa.array([[{"word": w, "weight": row[w]} for w in np.flatnonzero(row).tolist()] for row in dense])
+    query, _, score = sparse.best_cosines(vectors, vectors, 4, 9)
+    assert len(query) == 1000 and np.allclose(score.reshape(250, 4), -np.sort(-(dense @ dense.T), axis=1)[:, :4])
