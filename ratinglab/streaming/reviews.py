@@ -109,19 +109,20 @@ def run_review_stream(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 1 << 30,
     available_now: bool = True,
 ):
     """Start the stream over the Parquet files arriving in ``source_dir``; returns the query.
 
     With ``available_now`` the query processes everything present, in micro-batches of
-    ``max_files_per_trigger`` files, and stops; rerunning it later resumes from the
-    checkpoint, state included.
+    about ``max_bytes_per_trigger`` of files, and stops; rerunning it later resumes from the
+    checkpoint, state included. Every micro-batch adds to all totals, so their number must
+    not grow with the number of files.
     """
     outputs = ReviewStreamOutputs(out_dir)
     stream = (
         spark.readStream.schema(REVIEWS_RAW)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(source_dir)
     )
 

@@ -116,6 +116,14 @@ def test_running_totals_keep_late_higher_ratings_and_skip_replays(spark, scratch
     check(5.0, 4.5, 4.0)
 
 
+def test_many_small_files_make_one_batch(spark, scratch):
+    rows = [(f"u{i}", "b", f"r{i}", 3, "t", "2015-03-02", None) for i in range(12)]
+    spark.createDataFrame(rows, REVIEWS_RAW).repartition(6).write.parquet(f"{scratch}/landing/part=1")
+    review_stream.run_review_stream(spark, f"{scratch}/landing/*", f"{scratch}/out").awaitTermination()
+    assert [n for n in os.listdir(f"{scratch}/out/changes/_committed") if not n.startswith(".")][1:] == []
+    assert [tuple(r) for r in review_stream.monthly_reviews(spark, f"{scratch}/out").collect()] == [("2015-03", 12, 3.0)]
+
+
 def test_totals_of_a_long_run_are_replaced(spark, scratch):
     outputs = review_stream.ReviewStreamOutputs(scratch + "/stream")
     for i in range(4):
