@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, paraphrases included.
 
 Passages and items are TF-IDF vectors over the items' words, with document frequencies
-counted over the whole corpus. A randomised singular value decomposition, computed by Spark
-over a sample of passages, gives a latent space in which a passage stays close to an item
-though words were exchanged. Every window of every text is compared with the items of its
+counted over the whole corpus. A randomised singular value decomposition of all passages,
+computed by Spark from what each two words have in common, gives a latent space in which a
+passage stays close to an item though words were exchanged. Every window of every text is compared with the items of its
 length by cosine; a candidate counts as a leak when the longest common subsequence of words
 covers nearly the whole item, or, for a paraphrase, a good part of it and of its answer.
 Word-for-word copies are looked up directly, so they are found however short the item is.
@@ -25,14 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import keyed_texts
+from .rows import frozen, keyed_texts
 
 #: Lower-cases ASCII letters and turns other ASCII characters than letters and digits into spaces.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 32 for c in range(256))
 ITEMS_AT_ONCE = 2_000
 RANK, SPARE = 48, 16
-#: The decomposition is fitted on about so many documents.
-FIT_DOCUMENTS = 2_000
+#: Words of a passage, how many words are taken apart at once, and how many pairs of words a task holds.
+PASSAGE, WORDS_AT_ONCE, PAIRS_AT_ONCE = 32, 1 << 20, 1 << 23
+#: First words of the pairs in a block.
+BLOCK = 256
 SHORTEST_WINDOW = 8
 #: Copies are looked up by so many of their first words.
 FIRST_WORDS = 8
@@ -85,9 +87,86 @@ def _document_frequency(texts: DataFrame, items: Items) -> np.ndarray:
     return found
 
 
-def _passages(numbers: np.ndarray, size: int) -> list[np.ndarray]:
-    parts = (numbers[i : i + size] for i in range(0, len(numbers), size))
-    return [own for part in parts if len(own := part[part >= 0])]
+def _summed(pairs: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, in order, with the sum of its weights."""
+    table = pa.table({"pair": np.concatenate(pairs), "weight": np.concatenate(weights)})
+    table = table.group_by("pair", use_threads=False).aggregate([("weight", "sum")]).sort_by("pair")
+    return table.column("pair").to_numpy(), table.column("weight_sum").to_numpy()
+
+
+def _word_pairs(texts: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each two words have in common in the passages of some texts, given by the places of their words.
+
+    That is the sum, over passages, of the products of both words' entries in the passage's unit
+    TF-IDF vector: the upper triangle of the normal matrix ``A'A``. A pair is one number, the
+    first word's place times the number of words plus the second one's.
+    """
+    sizes = np.array([len(numbers) for numbers in texts])
+    passages, words = -(-sizes // PASSAGE), np.concatenate(texts)
+    passage = (np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // PASSAGE + np.repeat(np.cumsum(passages) - passages, sizes)
+    known = words >= 0
+    entries, n = np.unique(passage[known] * len(idf) + words[known], return_counts=True)
+    passage, word = np.divmod(entries, len(idf))
+    value = n * idf[word]
+    value /= np.sqrt(np.bincount(passage, value * value))[passage]
+    # Entries of a passage follow each other, so its pairs are found by moving all entries along.
+    pairs, weights = [], []
+    for apart in range(max(1, min(PASSAGE, len(passage)))):
+        one = np.flatnonzero(passage[apart:] == passage[: len(passage) - apart])
+        pairs.append(word[one] * len(idf) + word[one + apart])
+        weights.append(value[one] * value[one + apart])
+    return _summed(pairs, weights)
+
+
+def _in_blocks(pairs: np.ndarray, weights: np.ndarray, words: int) -> pa.Table:
+    """Pairs in order as one row per block of first words."""
+    first, second = np.divmod(pairs, words)
+    starts = np.searchsorted(first, np.arange(0, words + BLOCK, BLOCK)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(starts, pa.array(values)) for values in (first.astype(np.int32), second.astype(np.int32), weights.astype(np.float32))]
+    return pa.table([pa.array(range(len(starts) - 1), pa.int32()), *lists], names=["block", "first", "second", "weight"])
+
+
+def word_products(texts: DataFrame, items: Items, idf: np.ndarray) -> DataFrame:
+    """What each two of the items' words have in common in all passages, both ways round.
+
+    The lists ``first``, ``second`` and ``weight`` hold the entries of a block of first words, of
+    which there can be several rows. The table is bounded by the square of the items' words.
+    """
+    schema, size = "block int, first array<int>, second array<int>, weight array<float>", len(idf)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        waiting, held = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                numbers = items.numbers(text.as_py())
+                for start in range(0, len(numbers), WORDS_AT_ONCE):
+                    waiting.append(numbers[start : start + WORDS_AT_ONCE])
+                    held += len(waiting[-1])
+                    if held >= WORDS_AT_ONCE:
+                        yield waiting
+                        waiting, held = [], 0
+        if waiting:
+            yield waiting
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for chunk in chunks(batches):
+            found = _word_pairs(chunk, idf)
+            total = _summed(*zip(total, found, strict=True)) if total else found
+            if len(total[0]) >= PAIRS_AT_ONCE:
+                yield from _in_blocks(*total, size).to_batches()
+                total = None
+        if total:
+            yield from _in_blocks(*total, size).to_batches()
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        first, second, weight = (parts.column(name).combine_chunks().flatten().to_numpy() for name in ("first", "second", "weight"))
+        pairs, sums = _summed([first.astype(np.int64) * size + second], [weight.astype(np.float64)])
+        first, second = np.divmod(pairs, size)
+        apart = first != second
+        return _in_blocks(*_summed([pairs, second[apart] * size + first[apart]], [sums, sums[apart]]), size)
+
+    return texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
 
 
 def _normal_product(passages: list[np.ndarray], idf: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -101,41 +180,40 @@ def _normal_product(passages: list[np.ndarray], idf: np.ndarray, start: np.ndarr
     return out
 
 
-def latent_space(texts: DataFrame, items: Items, idf: np.ndarray, share: float, rank: int = RANK, rounds: int = 3) -> np.ndarray:
+def latent_space(texts: DataFrame, items: Items, idf: np.ndarray, rank: int = RANK, rounds: int = 3) -> np.ndarray:
     """The leading right singular vectors over the roots of their singular values, one row per word.
 
-    A randomised range finder: each round multiplies the passages' normal matrix with a thin
-    one. Tasks add up what their passages contribute, and Spark adds up the sums of word
-    blocks. The items count as much as the passages do together. Dividing by the roots
-    keeps the most frequent words from making all passages alike.
+    All texts are read once, for their :func:`word_products`. A randomised range finder then
+    multiplies these with a thin matrix in each round; all entries of a word are in one task,
+    which gives the word's row of the product. The items count as much as the passages do
+    together. Dividing by the roots keeps the most frequent words from making all passages
+    alike.
     """
     width = min(rank + SPARE, len(idf))
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(idf), width)))[0]
-    sample = texts.where(F.pmod(F.xxhash64(F.lit("fit"), "id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    rows = 256  # of a word block
-
-    def add_up(key: tuple, parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(p.as_buffer(), np.float64) for p in parts.column("part"))
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([total.tobytes()], pa.binary())})
+    common = frozen(word_products(texts, items, idf).repartition("block"))
+    own = [w for w in items.words if len(w)]
+    # Every passage has a vector of unit length, so the diagonal adds up to their number.
+    diagonal = F.filter(F.arrays_zip("first", "second", "weight"), lambda e: e["first"] == e["second"])
+    passages = common.select(F.explode(diagonal).alias("e")).agg(F.sum("e.weight")).first()[0] or 1.0
 
     for _ in range(rounds):
 
         def multiply(batches: Iterator[pa.RecordBatch], start: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(start) + 1, start.shape[1]))  # the last row counts passages
+            total, seen = np.zeros_like(start), np.zeros(len(start), bool)
             for batch in batches:
-                passages = [p for text in batch.column(0) for p in _passages(items.numbers(text.as_py()), 32)]
-                total[:-1] += _normal_product(passages, idf, start)
-                total[-1] += len(passages)
-            blocks = [total[i : i + rows].tobytes() for i in range(0, len(total), rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "part"])
-
-        parts = sample.mapInArrow(multiply, "block int, part binary").groupBy("block").applyInArrow(add_up, "block int, part binary")
-        summed = np.zeros((len(idf) + 1, width))
-        for row in parts.collect():  # a matrix of the items' words by the rank
-            own = np.frombuffer(row.part, np.float64).reshape(-1, width)
-            summed[row.block * rows : row.block * rows + len(own)] = own
-        own = [w for w in items.words if len(w)]
-        product = _normal_product(own, idf, basis) + summed[:-1] * (len(own) / max(summed[-1, 0], 1))
+                first, second, weight = (batch.column(name).flatten().to_numpy() for name in ("first", "second", "weight"))
+                begins = np.flatnonzero(np.diff(first, prepend=-1))
+                for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(first)], strict=False):
+                    total[first[begin]] += weight[begin:end] @ start[second[begin:end]]
+                seen[first] = True
+            word = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(word, pa.int64()), pa.array([row.tobytes() for row in total[word]], pa.binary())], names=["word", "row"])
+
+        summed = np.zeros_like(basis)
+        for row in common.mapInArrow(multiply, "word long, row binary").collect():  # a matrix of the items' words by the rank
+            summed[row["word"]] = np.frombuffer(row["row"], np.float64)
+        product = _normal_product(own, idf, basis) + summed * (len(own) / passages)
         previous, (basis, _) = basis, np.linalg.qr(product)
     left, squares, _ = np.linalg.svd(previous.T @ product)
     strong = np.flatnonzero(squares > 1e-9 * squares[0])[:rank]
@@ -267,7 +345,7 @@ def find_leaks(
     if not items.places or not total:
         return docs.sparkSession.createDataFrame([], schema)
     idf = np.log((1 + total) / (1 + _document_frequency(texts, items))) + 1e-3
-    space = latent_space(texts, items, idf, min(1.0, FIT_DOCUMENTS / total))
+    space = latent_space(texts, items, idf)
     return texts.mapInArrow(_leak_rows(items, space, idf, min_cosine, items_at_once), schema)
 
 
