@@ -18,19 +18,28 @@ from pyspark.sql import functions as F
 def nonnegative_solutions(products: np.ndarray, targets: np.ndarray, tolerance: float = 1e-10, rounds: int = 20_000) -> np.ndarray:
     """For each positive definite matrix ``A`` and vector ``b``, the ``x >= 0`` with the least ``x'Ax / 2 - b'x``.
 
-    Coordinate descent on all of them at once, until no entry moves by more than ``tolerance``.
+    Coordinate descent on all of them at once. Each is done when none of its entries moves by
+    more than ``tolerance`` and is then left out, so a few slow ones don't hold up the others.
     """
-    x = np.zeros_like(targets)
+    found, left, x = np.zeros_like(targets), np.arange(len(targets)), np.zeros_like(targets)
+    waiting = np.ones(len(left), bool)
     for _ in range(rounds):
-        moved = 0.0
+        moved = np.zeros(len(left))
         for i in range(x.shape[1]):
             slope = np.einsum("rj,rj->r", products[:, i], x) - targets[:, i]
             new = np.maximum(0.0, x[:, i] - slope / products[:, i, i])
-            moved = max(moved, np.abs(new - x[:, i]).max(initial=0.0))
+            np.maximum(moved, np.abs(new - x[:, i]), out=moved)
             x[:, i] = new
-        if moved <= tolerance:
+        done = waiting & (moved <= tolerance)
+        found[left[done]] = x[done]
+        waiting &= ~done
+        if 2 * waiting.sum() <= len(left):
+            products, targets, x, left = products[waiting], targets[waiting], x[waiting], left[waiting]
+            waiting = np.ones(len(left), bool)
+        if not len(left):
             break
-    return x
+    found[left[waiting]] = x[waiting]
+    return found
 
 
 def fold_in_readers(ratings: DataFrame, dim: int, penalty: float = 0.1) -> DataFrame:

@@ -97,3 +97,18 @@ def test_unrated_books_follow_from_their_neighbours(spark, small_tables):
         assert [r["rank"] for r in mine] == list(range(1, len(scores) + 1)) and len({r.book_id for r in mine}) == len(mine)
         assert [r.predicted_rating for r in mine] == pytest.approx(scores, abs=1e-5)
         assert [users[user] @ estimated[r.book_id] for r in mine] == pytest.approx(scores, abs=1e-5)
+
+
+def test_a_solution_does_not_depend_on_slower_ones_beside_it():
+    draw = np.random.default_rng(3)
+    rows = draw.random((40, 8, 5))
+    products = np.einsum("nrj,nrk->njk", rows, rows) + 0.5 * np.eye(5)
+    products[::10] = 0.99 + 0.01 * np.eye(5)  # these take far more steps
+    targets = draw.random((40, 5)) * 4
+    targets[::10] = 4000
+    quick = np.arange(40) % 10 != 0
+    together = fold_in.nonnegative_solutions(products, targets, 1e-3)
+    assert (together[quick] == fold_in.nonnegative_solutions(products[quick], targets[quick], 1e-3)).all()
+    together = fold_in.nonnegative_solutions(products, targets)
+    slope = np.einsum("njk,nk->nj", products, together) - targets
+    assert (np.abs(np.minimum(together, slope)) < 1e-5).all()
