@@ -3,6 +3,8 @@
 Only the counts leave the Python workers. Texts go to the tokenizer in calls of about equal
 size, and a long text is cut first where the tokenizer would start a new word anyway, so the
 memory of a call is bounded and the counts of the pieces add up to the count of the text.
+Where texts may be cut, each task remembers the counts of words, so a word that comes again
+is looked up instead of tokenized.
 
 Every row is counted, repeated ones too; a null or empty text has no tokens, and an empty
 table gives an empty result. Other columns may have any name.
@@ -25,10 +27,14 @@ from .rows import keyed_texts
 #: Characters given to the tokenizer at once, and the length from which a text is cut.
 CALL_CHARS = 1 << 20
 PIECE_CHARS = 1 << 16
+#: Characters of the words whose counts a task remembers.
+KNOWN_CHARS = 1 << 22
 
 #: Byte-level tokenizers never join what stands before white space to what follows, nor an
 #: ideograph to the punctuation after it; their special strings hold neither.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[一-鿿ぁ-ゖ])(?=[，。、！？])")
+#: The safe places before white space alone, which are found faster.
+WORD_CUT = re.compile(r"(?=[ \n])(?<=\S)")
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -62,7 +68,30 @@ def load_counter(name: str, content: bytes) -> tuple[Callable[[list[str]], list[
     tokenizer.no_padding()
     splitter = layout.get("pre_tokenizer") or {}
     cuttable = layout.get("normalizer") is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], cuttable
+    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], cuttable
+
+
+def word_by_word(count: Callable[[list[str]], list[int]], limit: int = KNOWN_CHARS) -> Callable[[list[str]], list[int]]:
+    """``count`` for texts that may be cut at safe places: words counted before are not counted again.
+
+    Once the remembered words have more than ``limit`` characters, they are forgotten.
+    """
+    known: dict[str, int] = {}
+    held = 0
+
+    def run(texts: list[str]) -> list[int]:
+        nonlocal held
+        parts = [WORD_CUT.split(text) for text in texts]
+        new = list(set().union(*parts).difference(known))
+        known.update(zip(new, count(new), strict=True))
+        totals = [sum(map(known.__getitem__, words)) for words in parts]
+        held += sum(map(len, new))
+        if held > limit:
+            known.clear()
+            held = 0
+        return totals
+
+    return run
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,6 +108,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, cuttable = load_counter(*shared.value)
+        if cuttable:
+            count = word_by_word(count)
         for batch in batches:
             totals, waiting, owners, held = [0] * batch.num_rows, [], [], 0
 

@@ -36,6 +36,15 @@ def test_pieces_have_as_many_tokens_as_the_text(parts):
     assert sum(count(cut)) == count([text])[0]
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_repeated_words_are_tokenized_once(limit):
+    asked, count = [], byte_level_counter()[0]
+    known = token_counts.word_by_word(lambda texts: asked.extend(texts) or count(texts), limit)
+    texts = ["one two  two", "", "It's <|endoftext|> two\t\n two two two\n\n", "two!\x1c! two \n"]
+    assert [known(texts), known(texts[::-1])] == [count(texts), count(texts[::-1])]
+    assert asked.count(" two") == (1 if limit else 2)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_library(spark, name):
     path = os.path.join(TOKENIZERS, name)
