@@ -287,12 +287,16 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float,
 
     positions = [(word_positions(words), len(words)) for words in items.words]
     answers = [(word_positions(words), len(words)) for words in items.answers]
+    distinct = [frozenset(where) for where, _ in positions]
     copies = copy_search(items.words)
 
-    def judged(numbers: np.ndarray, item: int, start: int, size: int) -> tuple[float, str] | None:
+    def judged(numbers: list[int], item: int, start: int, size: int) -> tuple[float, str] | None:
         region = numbers[max(0, start - size // 2) : start + size + size // 2]
-        region = region[region >= 0].tolist()
-        share = common_subsequence(*positions[item], region) / positions[item][1]
+        (where, length), own = positions[item], distinct[item]
+        # No subsequence is longer than the item without its words that are missing here.
+        if (len(own.intersection(region)) + length - len(own)) / length < PARAPHRASE_SHARE:
+            return None
+        share = common_subsequence(where, length, region) / length
         if share >= COPY_SHARE:
             return share, "copy"
         if share >= PARAPHRASE_SHARE and common_subsequence(*answers[item], region) >= ANSWER_SHARE * answers[item][1]:
@@ -301,7 +305,7 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float,
 
     def leaks(text: str) -> list[tuple[int, float, float, str]]:
         numbers = items.numbers(text)
-        best = {item: (1.0, 1.0, "copy") for item in copies(numbers)}
+        best, listed = {item: (1.0, 1.0, "copy") for item in copies(numbers)}, numbers.tolist()
         for part in range(0, len(numbers), 1 << 16):  # long texts in pieces that overlap by the longest window
             piece = numbers[part : part + (1 << 16) + longest]
             sums = np.zeros((len(piece) + 1 + longest, weighted.shape[1]), dtype=np.float32)
@@ -316,7 +320,7 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float,
                 near = np.flatnonzero(product >= np.maximum(min_cosine * length, 1e-6))
                 for at, column in zip(*(places.tolist() for places in np.divmod(near, len(members))), strict=True):
                     item, value = int(members[column]), float(product[at, column] / length[at, 0])
-                    if (item not in best or best[item][1] < 1) and (found := judged(numbers, item, part + at * step, size)):
+                    if (item not in best or best[item][1] < 1) and (found := judged(listed, item, part + at * step, size)):
                         if item not in best or found[0] > best[item][1]:
                             best[item] = (value, *found)
         return [(item, *found) for item, found in sorted(best.items())]

@@ -40,3 +40,14 @@ def test_every_text_counts_in_the_word_space(spark, monkeypatch):
     values, vectors = np.linalg.eigh(own + expected * (len(items.words) / np.trace(expected)))
     space = decontaminate.latent_space(table, items, idf)
     np.testing.assert_allclose(space @ space.T, vectors @ np.diag(values**-0.5) @ vectors.T, atol=1e-5)
+
+
+def test_windows_without_enough_of_an_items_words_are_not_compared_in_order(monkeypatch):
+    compared, plain = [], decontaminate.common_subsequence
+    monkeypatch.setattr(decontaminate, "common_subsequence", lambda *args: compared.append(args) or plain(*args))
+    words = [f"w{i}" for i in range(20)]
+    items = decontaminate._read_items([SimpleNamespace(id=0, text=" ".join(words), answer=None)])
+    leaks = decontaminate._search(items, np.eye(20, dtype=np.float32), np.ones(20), 0.5, 10)
+    assert leaks(" ".join(words[:11] * 2)) == [] and not compared
+    (found,) = leaks(" ".join([*words[:10], "other", *words[10:]]))
+    assert compared and found[0] == 0 and found[2:] == (1.0, "copy")
