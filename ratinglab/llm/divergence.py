@@ -19,25 +19,27 @@ from __future__ import annotations
 import functools
 import itertools
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import join, shared_root
-from .rows import filled
+from .rows import bytes_of, filled, in_slices, words_in
 
 #: Bytes of the shortest prefixes.
 FIRST_LEVEL = 8
 #: The filter takes 16 bits for each kept prefix, up to this many (32 MB).
 FILTER_BITS = 1 << 28
 CHUNK_BITS = 1 << 16
-#: Distinct counts that a task holds before it passes them on.
-HELD_COUNTS = 400_000
+#: Bytes of text that a task takes apart at once.
+SLICE_BYTES = 8 << 20
+#: Distinct counts that a task holds before it passes them on, and how many it passes on at once.
+HELD_COUNTS, ROWS_AT_ONCE = 2_000_000, 50_000
 #: Terms compared at once between all sources of a language.
 BLOCK_TERMS = 1024
 
@@ -52,99 +54,125 @@ def _stored(df: DataFrame, *names: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _count_prefixes(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per language and prefix: the documents that hold it."""
+def _hashes(items: pa.Array) -> np.ndarray:
+    """A 64-bit number for each of some byte strings."""
+    starts, data = bytes_of(items)
+    sizes = np.diff(starts)
+    powers = np.multiply.accumulate(np.full(sizes.max(initial=0), 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * powers[np.arange(len(data)) - np.repeat(starts[:-1], sizes)], out=sums[1:])
+    return np.diff(sums[starts])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = defaultdict(Counter)
 
-        def told() -> Iterator[pa.RecordBatch]:
-            for lang, counts in documents.items():
-                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "item", "documents"])
-            documents.clear()
+def _places(langs: np.ndarray, items: np.ndarray, bits: int) -> np.ndarray:
+    """Where a filter of ``bits`` bits marks items of languages, both given by their hashes."""
+    mixed = (langs * np.uint64(0xD6E8FEB86659FD93) ^ items) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return ((mixed ^ mixed >> np.uint64(32)) & np.uint64(bits - 1)).astype(np.int64)
 
-        for batch in batches:
-            for lang, words in zip(batch.column("lang").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                documents[lang].update({word[:level] for word in words.translate(TERM_BYTES).split()})
-            if sum(map(len, documents.values())) > HELD_COUNTS:
-                yield from told()
-        yield from told()
 
-    return run
+class _Slice:
+    """The words of some rows as numbers: for each, its row and the place of the word in ``words``."""
 
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.row, words = words_in(batch.column("words"), TERM_BYTES)
+        encoded = words.dictionary_encode()
+        self.word, self.words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+        langs = batch.column("lang").dictionary_encode()
+        self.lang, self.langs = langs.indices.to_numpy().astype(np.int64), langs.dictionary
 
-def _count_terms(kept: Callable[[str, bytes], bool]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per language, source and kept term: its occurrences."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        occurrences, known = defaultdict(Counter), {}
-
-        def told() -> Iterator[pa.RecordBatch]:
-            if len(known) > HELD_COUNTS:
-                known.clear()
-            for (lang, source), counts in occurrences.items():
-                stay = []
-                for term in counts:
-                    if (lang, term) not in known:
-                        known[lang, term] = kept(lang, term)
-                    if known[lang, term]:
-                        stay.append(term)
-                columns = [pa.array([lang] * len(stay), pa.string()), pa.array([source] * len(stay), pa.string()),
-                           pa.array(stay, pa.binary()), pa.array([counts[term] for term in stay], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "item", "occurrences"])
-            occurrences.clear()
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    """Rows with equal values in all columns but the last, ``n``, as one row with the sum."""
+    table = pa.concat_tables(tables)
+    return table.group_by(table.column_names[:-1], use_threads=False).aggregate([("n", "sum")]).rename_columns(table.column_names)
 
-        for batch in batches:
-            for lang, source, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                occurrences[lang, source].update(words.translate(TERM_BYTES).split())
-            if sum(map(len, occurrences.values())) > HELD_COUNTS:
-                yield from told()
-        yield from told()
+
+def _added_up_in_tasks(count: Callable[[pa.RecordBatch], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The counts of all slices of a task, added up while there are few enough to hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for part in in_slices(batches, "words", SLICE_BYTES):
+            held.append(count(part))
+            if sum(map(len, held)) > HELD_COUNTS:
+                held = [_added_up(held)]
+                if len(held[0]) > HELD_COUNTS // 2:
+                    yield from held.pop().to_batches(ROWS_AT_ONCE)
+        if held:
+            yield from _added_up(held).to_batches(ROWS_AT_ONCE)
 
     return run
 
 
-def _keep_words(level: int, kept: Callable[[str, bytes], bool]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_prefixes(level: int) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Per language and prefix: the documents that hold it."""
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        part = _Slice(batch)
+        prefixes = pc.binary_slice(part.words, 0, level).dictionary_encode()
+        size = max(len(prefixes.dictionary), 1)
+        held = pc.unique(pa.array(part.row * size + prefixes.indices.to_numpy()[part.word])).to_numpy()
+        row, prefix = np.divmod(held, size)
+        cells = pc.value_counts(pa.array(part.lang[row] * size + prefix))
+        lang, prefix = np.divmod(cells.field(0).to_numpy(), size)
+        return pa.table({"lang": part.langs.take(pa.array(lang)), "item": prefixes.dictionary.take(pa.array(prefix)), "n": cells.field(1)})
+
+    return count
+
+
+def _count_terms(kept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[pa.RecordBatch], pa.Table]:
+    """Per language, source and kept term: its occurrences."""
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        part, sources = _Slice(batch), batch.column("source").dictionary_encode()
+        size, names = max(len(part.words), 1), len(sources.dictionary)
+        group = part.lang * names + sources.indices.to_numpy()
+        cells = pc.value_counts(pa.array(group[part.row] * size + part.word))
+        group, word = np.divmod(cells.field(0).to_numpy(), size)
+        lang, source = np.divmod(group, names)
+        stay = kept(_hashes(part.langs)[lang], _hashes(part.words)[word])
+        taken = {"lang": (part.langs, lang), "source": (sources.dictionary, source), "item": (part.words, word)}
+        columns = {name: values.take(pa.array(places[stay])) for name, (values, places) in taken.items()}
+        return pa.table(columns | {"n": cells.field(1).filter(pa.array(stay))})
+
+    return count
+
+
+def _keep_words(level: int, kept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Documents reduced to their words whose prefix of ``level`` bytes was kept; those without any leave."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str, bytes], bool] = {}
-        for batch in batches:
-            if len(known) > HELD_COUNTS:
-                known.clear()
-            rows = []
-            for lang, source, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                stay = []
-                for word in words.translate(TERM_BYTES).split():
-                    if len(word) >= level:
-                        key = (lang, word[:level])
-                        if key not in known:
-                            known[key] = kept(*key)
-                        if known[key]:
-                            stay.append(word)
-                if stay:
-                    rows.append((lang, source, b" ".join(stay)))
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary()))], names=batch.schema.names)
+        for batch in in_slices(batches, "words", SLICE_BYTES):
+            part = _Slice(batch)
+            long = pc.greater_equal(pc.binary_length(part.words), level).to_numpy(zero_copy_only=False)[part.word]
+            row, word = part.row[long], part.word[long]
+            stay = kept(_hashes(part.langs)[part.lang[row]], _hashes(pc.binary_slice(part.words, 0, level))[word])
+            row, word = row[stay], word[stay]
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(row)), pa.int32()), part.words.take(pa.array(word)))
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row[starts])), pc.binary_join(lists, b" ")], names=["lang", "words"])
 
     return run
 
 
-def _item_filter(items: DataFrame) -> Callable[[str, bytes], bool] | None:
-    """Tells of a language and prefix or term whether it can be among ``items``; None if there are none."""
+def _item_filter(items: DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray] | None:
+    """Tells by the hashes of languages and prefixes or terms which can be among ``items``; None if there are none."""
     size = items.count()
     if not size:
         return None
     bits = min(max(1 << (16 * size - 1).bit_length(), CHUNK_BITS), FILTER_BITS)
-    place = F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "item")).bitwiseAND(F.lit(bits - 1))
-    placed = items.select(F.floor(place / CHUNK_BITS).cast("long").alias("chunk"), (place % CHUNK_BITS).alias("bit"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = _places(*(_hashes(batch.column(name)) for name in ("lang", "item")), bits)
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.divmod(places, CHUNK_BITS)], names=["chunk", "bit"])
 
     def pack(key: tuple, chunk: pa.Table) -> pa.Table:
         marks = np.zeros(CHUNK_BITS, bool)
         marks[chunk.column("bit").to_numpy()] = True
         return pa.table({"chunk": pa.array([key[0].as_py()], pa.int64()), "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()])})
 
+    placed = items.select("lang", "item").mapInArrow(place, "chunk long, bit long")
     chunks = placed.groupBy("chunk").applyInArrow(pack, "chunk long, marks binary").collect()
     marks = bytearray(bits // 8)
     for row in chunks:
@@ -152,11 +180,9 @@ def _item_filter(items: DataFrame) -> Callable[[str, bytes], bool] | None:
         marks[start : start + CHUNK_BITS // 8] = row.marks
     shared = items.sparkSession.sparkContext.broadcast(bytes(marks))
 
-    def kept(lang: str, item: bytes) -> bool:
-        import xxhash
-
-        at = xxhash.xxh64_intdigest(lang.encode() + b"\0" + item, 42) & (bits - 1)
-        return bool(shared.value[at >> 3] >> (at & 7) & 1)
+    def kept(langs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        at = _places(langs, hashes, bits)
+        return (np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7) & 1).astype(bool)
 
     return kept
 
@@ -168,11 +194,11 @@ def frequent_terms(texts: DataFrame, min_documents: int = 30) -> DataFrame:
     """
     run, complete = uuid.uuid4().hex, []
     whole_texts = texts.select("lang", "source", F.col("text").cast("binary").alias("words"))
-    words = whole_texts
+    words = whole_texts.select("lang", "words")
     for step in itertools.count():
         level = FIRST_LEVEL << step
-        found = words.mapInArrow(_count_prefixes(level), "lang string, item binary, documents long").groupBy("lang", "item")
-        often = found.agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+        found = words.mapInArrow(_added_up_in_tasks(_count_prefixes(level)), "lang string, item binary, n long").groupBy("lang", "item")
+        often = found.agg(F.sum("n").alias("documents")).where(F.col("documents") >= min_documents)
         often = _stored(often.select("lang", "item"), run, f"prefixes-{level}")
         complete.append(often.where(F.octet_length("item") < level))
         kept = _item_filter(often.where(F.octet_length("item") == level))
@@ -180,8 +206,9 @@ def frequent_terms(texts: DataFrame, min_documents: int = 30) -> DataFrame:
             break
         words = _stored(words.mapInArrow(_keep_words(level, kept), words.schema), run, f"words-{level}")
     terms = functools.reduce(DataFrame.unionByName, complete)
-    counted = whole_texts.mapInArrow(_count_terms(_item_filter(terms) or (lambda lang, term: False)), "lang string, source string, item binary, occurrences long")
-    counted = counted.groupBy("lang", "source", "item").agg(F.sum("occurrences").alias("occurrences")).join(terms, ["lang", "item"])
+    kept = _item_filter(terms) or (lambda langs, terms: np.zeros(len(terms), bool))
+    counted = whole_texts.mapInArrow(_added_up_in_tasks(_count_terms(kept)), "lang string, source string, item binary, n long")
+    counted = counted.groupBy("lang", "source", "item").agg(F.sum("n").alias("occurrences")).join(terms, ["lang", "item"])
     return _stored(counted.select("lang", "source", F.col("item").cast("string").alias("term"), "occurrences"), run, "terms")
 
 

@@ -7,12 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ratinglab.llm import divergence, queries, token_counts, whitening
+from ratinglab.llm.rows import in_slices, words_in
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -125,6 +127,15 @@ def test_many_terms_are_compared_in_blocks(spark, monkeypatch):
     assert {tuple(r) for r in divergence.source_divergence(docs, min_documents=3).collect()} == plain_divergence(rows, min_documents=3)
 
 
+def test_words_of_many_texts_at_once():
+    texts = pa.array(["skipped", "Ab,ab  Ça-va", None, "", "?!", "x" * 40 + " y"]).slice(1)
+    row, words = words_in(texts, divergence.TERM_BYTES)
+    assert row.tolist() == [0, 0, 0, 0, 4, 4]
+    assert words.to_pylist() == [b"ab", b"ab", "Ça".encode(), b"va", b"x" * 40, b"y"]
+    batch = pa.record_batch({"words": texts.cast(pa.binary())})
+    assert [part.num_rows for part in in_slices(iter([batch]), "words", 20)] == [4, 1]
+
+
 def plain_whitening(vectors, components=4):
     """Eigenvectors of the distinct fixed-point vectors' covariance, and exact deviations, in memory."""
     points = {i: tuple(int(np.floor(256 * float(c))) for c in v) for i, v in vectors.items()}
