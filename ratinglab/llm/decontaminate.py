@@ -15,21 +15,23 @@ subsequence alone, a short one by its last words too. Items without words match
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import frozen, keyed_texts
+from .rows import frozen, in_slices, keyed_texts, words_in
 
 #: Lower-cases ASCII letters and turns other ASCII characters than letters and digits into spaces.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 32 for c in range(256))
 ITEMS_AT_ONCE = 2_000
+#: Bytes of text whose words are looked up at once.
+SLICE_BYTES = 8 << 20
 RANK, SPARE = 48, 16
 #: Words of a passage, how many words are taken apart at once, and how many pairs of words a task holds.
 PASSAGE, WORDS_AT_ONCE, PAIRS_AT_ONCE = 32, 1 << 20, 1 << 23
@@ -63,6 +65,12 @@ class Items:
         found = words_of(text)
         return np.fromiter(map(self.places.get, found, repeat(-1)), np.int64, len(found))
 
+    def numbers_of_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The numbers of every text, looked up at once."""
+        row, words = words_in(texts, PLAIN)
+        found = pc.fill_null(pc.index_in(words, value_set=pa.array(list(self.places), pa.binary())), -1).to_numpy().astype(np.int64)
+        return np.split(found, np.searchsorted(row, np.arange(1, len(texts)))) if len(texts) else []
+
 
 def _read_items(rows: list) -> Items:
     words = [words_of(r.text or "") for r in rows]
@@ -74,11 +82,14 @@ def _read_items(rows: list) -> Items:
 
 def _document_frequency(texts: DataFrame, items: Items) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = Counter(), frozenset(items.places)
-        for batch in batches:
-            for text in batch.column(0):
-                total.update(known.intersection(words_of(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array([items.places[w] for w in total], pa.int64()), pa.array(total.values(), pa.int64())], names=["word", "n"])
+        total = np.zeros(len(items.places), np.int64)
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            texts = items.numbers_of_all(batch.column("text"))
+            numbers, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            held = pc.unique(pa.array((text * len(total) + numbers)[numbers >= 0])).to_numpy()
+            total += np.bincount(held % len(total), minlength=len(total))
+        word = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[word])], names=["word", "n"])
 
     counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     found = np.zeros(len(items.places), dtype=np.int64)
@@ -94,12 +105,12 @@ def _summed(pairs: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndar
     return table.column("pair").to_numpy(), table.column("weight_sum").to_numpy()
 
 
-def _word_pairs(texts: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_pairs(texts: list[np.ndarray], idf: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """What each two words have in common in the passages of some texts, given by the places of their words.
 
     That is the sum, over passages, of the products of both words' entries in the passage's unit
     TF-IDF vector: the upper triangle of the normal matrix ``A'A``. A pair is one number, the
-    first word's place times the number of words plus the second one's.
+    first word's place times the number of words plus the second one's. It comes once per passage.
     """
     sizes = np.array([len(numbers) for numbers in texts])
     passages, words = -(-sizes // PASSAGE), np.concatenate(texts)
@@ -115,7 +126,7 @@ def _word_pairs(texts: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, n
         one = np.flatnonzero(passage[apart:] == passage[: len(passage) - apart])
         pairs.append(word[one] * len(idf) + word[one + apart])
         weights.append(value[one] * value[one + apart])
-    return _summed(pairs, weights)
+    return pairs, weights
 
 
 def _in_blocks(pairs: np.ndarray, weights: np.ndarray, words: int) -> pa.Table:
@@ -136,9 +147,8 @@ def word_products(texts: DataFrame, items: Items, idf: np.ndarray) -> DataFrame:
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         waiting, held = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                numbers = items.numbers(text.as_py())
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            for numbers in items.numbers_of_all(batch.column("text")):
                 for start in range(0, len(numbers), WORDS_AT_ONCE):
                     waiting.append(numbers[start : start + WORDS_AT_ONCE])
                     held += len(waiting[-1])
@@ -149,9 +159,17 @@ def word_products(texts: DataFrame, items: Items, idf: np.ndarray) -> DataFrame:
             yield waiting
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if size * size <= 2 * PAIRS_AT_ONCE:  # a sum for every pair takes no more room than so many pairs found
+            sums = np.zeros(size * size)
+            for chunk in chunks(batches):
+                for pairs, weights in zip(*_word_pairs(chunk, idf), strict=True):
+                    np.add.at(sums, pairs, weights)
+            pairs = np.flatnonzero(sums)
+            yield from _in_blocks(pairs, sums[pairs], size).to_batches()
+            return
         total = None
         for chunk in chunks(batches):
-            found = _word_pairs(chunk, idf)
+            found = _summed(*_word_pairs(chunk, idf))
             total = _summed(*zip(total, found, strict=True)) if total else found
             if len(total[0]) >= PAIRS_AT_ONCE:
                 yield from _in_blocks(*total, size).to_batches()
@@ -242,12 +260,13 @@ def _hashes(numbers: np.ndarray, size: int) -> np.ndarray:
     count = max(0, len(numbers) - size + 1)
     found = np.zeros(count, dtype=np.uint64)
     for i in range(size):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + numbers[i : i + count].astype(np.uint64)
+        found *= np.uint64(0x9E3779B97F4A7C15)
+        found += numbers[i : i + count].view(np.uint64)
     return found
 
 
 def copy_search(parts: list[np.ndarray]):
-    """A function from the words of a text to the places in ``parts`` of those it holds word for word."""
+    """A function from the words of some texts to the places in ``parts`` of those that each holds word for word."""
     whole: dict[bytes, list[int]] = {}
     sizes: dict[bytes, set[int]] = {}
     hashes: dict[int, set[int]] = {}
@@ -259,22 +278,27 @@ def copy_search(parts: list[np.ndarray]):
             hashes.setdefault(len(first), set()).add(int(_hashes(first, len(first))[0]))
     wanted = {size: np.array(sorted(own), dtype=np.uint64) for size, own in hashes.items()}
 
-    def copies(numbers: np.ndarray) -> set[int]:
-        found: set[int] = set()
+    def copies(texts: list[np.ndarray]) -> list[set[int]]:
+        found: list[set[int]] = [set() for _ in texts]
+        numbers, ends = np.concatenate(texts), np.cumsum([len(text) for text in texts])
         for first, own in wanted.items():
             here = _hashes(numbers, first)
             near = np.flatnonzero(own[np.minimum(np.searchsorted(own, here), len(own) - 1)] == here)
-            for at in near.tolist():
+            for at, text in zip(near.tolist(), np.searchsorted(ends, near, "right").tolist(), strict=True):
                 for size in sizes.get(numbers[at : at + first].tobytes(), ()):
-                    found.update(whole.get(numbers[at : at + size].tobytes(), ()))
+                    if at + size <= ends[text]:
+                        found[text].update(whole.get(numbers[at : at + size].tobytes(), ()))
         return found
 
     return copies
 
 
 def _search(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float, at_once: int):
-    """A function from a text to its leaks ``(item, cosine, share, kind)``."""
-    weighted = np.vstack((space * idf[:, None].astype(np.float32), np.zeros((1, space.shape[1]), np.float32)))  # the last row is for other words
+    """A function from a text to its leaks ``(item, cosine, share, kind)``.
+
+    It also takes the numbers of the text's words, with the items that the text holds word for word.
+    """
+    weighted = space * idf[:, None].astype(np.float32)
     # Window lengths grow by the root of two, so one is within a fifth of each longer item's length.
     steps = np.round(2 * np.log2([max(len(words), SHORTEST_WINDOW) / SHORTEST_WINDOW for words in items.words]))
     sizes = np.round(SHORTEST_WINDOW * 2 ** (steps / 2)).astype(int)
@@ -303,18 +327,21 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float,
             return share, "paraphrase"
         return None
 
-    def leaks(text: str) -> list[tuple[int, float, float, str]]:
-        numbers = items.numbers(text)
-        best, listed = {item: (1.0, 1.0, "copy") for item in copies(numbers)}, numbers.tolist()
+    def leaks(text: str | np.ndarray, copied: set[int] | None = None) -> list[tuple[int, float, float, str]]:
+        numbers = items.numbers(text) if isinstance(text, str) else text
+        copied = copies([numbers])[0] if copied is None else copied
+        best, listed = {item: (1.0, 1.0, "copy") for item in copied}, numbers.tolist()
         for part in range(0, len(numbers), 1 << 16):  # long texts in pieces that overlap by the longest window
             piece = numbers[part : part + (1 << 16) + longest]
-            sums = np.zeros((len(piece) + 1 + longest, weighted.shape[1]), dtype=np.float32)
-            np.cumsum(weighted.take(piece, axis=0, mode="wrap"), axis=0, out=sums[1 : len(piece) + 1])
-            sums[len(piece) + 1 :] = sums[len(piece)]  # a window may end after the text
+            known = piece >= 0
+            before = np.concatenate(([0], np.cumsum(known)))  # only words of the items have a vector
+            sums = np.zeros((before[-1] + 1, weighted.shape[1]), dtype=np.float32)
+            np.cumsum(weighted.take(piece[known], axis=0), axis=0, out=sums[1:])
             for size, members, vectors in groups:
                 step = size // 3
-                count = len(range(0, max(1, len(piece) - size + step), step))
-                windows = sums[size::step][:count] - sums[::step][:count]
+                starts = np.arange(0, max(1, len(piece) - size + step), step)
+                ends = np.minimum(starts + size, len(piece))  # a window may end after the text
+                windows = sums.take(before[ends], axis=0) - sums.take(before[starts], axis=0)
                 length = np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
                 product = windows @ vectors
                 near = np.flatnonzero(product >= np.maximum(min_cosine * length, 1e-6))
@@ -355,9 +382,10 @@ def find_leaks(
 
 def _leak_rows(items: Items, space: np.ndarray, idf: np.ndarray, min_cosine: float, at_once: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search, item_ids = _search(items, space, idf, min_cosine, at_once), pa.array(items.ids)
-        for batch in batches:
-            found = [(row, *leak) for row, text in enumerate(batch.column(1)) for leak in search(text.as_py())]
+        search, copies, item_ids = _search(items, space, idf, min_cosine, at_once), copy_search(items.words), pa.array(items.ids)
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            texts = items.numbers_of_all(batch.column("text"))
+            found = [(row, *leak) for row, known in enumerate(zip(texts, copies(texts), strict=True)) for leak in search(*known)]
             rows, item, cosine, share, kind = zip(*found, strict=True) if found else [[]] * 5
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), item_ids.take(pa.array(item, pa.int64()))]
             columns += [pa.array(cosine, pa.float64()), pa.array(share, pa.float64()), pa.array(kind, pa.string())]

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from ratinglab.llm import decontaminate
 
@@ -42,6 +43,24 @@ def test_every_text_counts_in_the_word_space(spark, monkeypatch):
     np.testing.assert_allclose(space @ space.T, vectors @ np.diag(values**-0.5) @ vectors.T, atol=1e-5)
 
 
+def test_words_and_copies_of_many_texts_at_once():
+    items = decontaminate._read_items([SimpleNamespace(id=i, text=t, answer=None) for i, t in enumerate(["a b c", "b c", "c d", ""])])
+    texts = ["x A, b c", None, "", "b", "c d a b", "c"]
+    numbers = items.numbers_of_all(pa.array(texts))
+    assert [n.tolist() for n in numbers] == [items.numbers(t or "").tolist() for t in texts]
+    # No copy reaches from one text into the next.
+    assert decontaminate.copy_search(items.words)(numbers) == [{0, 1}, set(), set(), set(), {2}, set()]
+
+
+def test_pairs_of_few_words_are_added_up_in_place(spark):
+    items = decontaminate._read_items([SimpleNamespace(id=0, text="a b c d", answer=None)])
+    texts, idf = ["a b b x", "", "c", "x", "d a " * 40], np.linspace(0.5, 2, 4)
+    table, found = spark.createDataFrame(list(enumerate(texts)), "id long, text string"), np.zeros((4, 4))
+    for row in decontaminate.word_products(table, items, idf).collect():
+        np.add.at(found, (row["first"], row["second"]), row["weight"])
+    np.testing.assert_allclose(found, plain_products(texts, items, idf), rtol=1e-5)
+
+
 def test_windows_without_enough_of_an_items_words_are_not_compared_in_order(monkeypatch):
     compared, plain = [], decontaminate.common_subsequence
     monkeypatch.setattr(decontaminate, "common_subsequence", lambda *args: compared.append(args) or plain(*args))
